@@ -233,16 +233,19 @@ def annotated_table(raw: DataFrame, spec: FeedSpec) -> DataFrame:
 
 
 def latest_table(raw: DataFrame, spec: FeedSpec) -> DataFrame:
-    """One row per key (NULL is one key): the newest version, its fault and its version count."""
-    annotated = annotated_with_ids(raw, spec).select(*spec.columns, QUALITY_REASON, ROW_ID)
-    latest = latest_per_key(annotated, [spec.key], spec.order, tiebreak=spec.tiebreak, count_as="version_count")
+    """One row per key (NULL is one key): the newest version, its fault and its version count.
+
+    Rows tied on every column are interchangeable here, so no row id is needed.
+    """
+    annotated = spec.annotate(raw).select(*spec.columns, QUALITY_REASON)
+    latest = latest_per_key(annotated, [spec.key], spec.order, tiebreak=spec.tiebreak[:-1], count_as="version_count")
     return latest.select(*spec.columns, QUALITY_REASON, "version_count")
 
 
 def clean_table(raw: DataFrame, spec: FeedSpec) -> DataFrame:
-    """The newest version of each key, if it breaks no rule."""
-    annotated = annotated_with_ids(raw, spec).select(*spec.columns, QUALITY_REASON, ROW_ID)
-    latest = latest_per_key(annotated, [spec.key], spec.order, tiebreak=spec.tiebreak)
+    """The newest version of each key, if it breaks no rule (one aggregate, no join)."""
+    annotated = spec.annotate(raw).select(*spec.columns, QUALITY_REASON)
+    latest = latest_per_key(annotated, [spec.key], spec.order, tiebreak=spec.tiebreak[:-1])
     return latest.where(F.col(QUALITY_REASON).isNull()).select(*spec.columns)
 
 

@@ -36,9 +36,31 @@ def source_path(source_dir: str, file_name: str) -> str:
     return posixpath.join(source_dir.rstrip("/"), file_name)
 
 
+# A fact table arriving in fewer read splits than the cluster has task slots
+# (a few large files with few row groups) is spread round-robin before the
+# per-row typing work, if it is at least this large. A table with enough
+# splits, the normal case for large inputs, is left as read.
+MIN_SPREAD_BYTES = 4 * 1024 * 1024
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over all task slots when it is large but read in too few splits."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    splits = df.rdd.getNumPartitions()
+    if splits >= slots:
+        return df
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return df.repartition(slots) if size >= MIN_SPREAD_BYTES else df
+
+
 def read_source(spark: SparkSession, source_dir: str, dataset: str) -> DataFrame:
-    """Read one of the four source datasets by its dataset name (``search`` is ``flight_search.parquet``)."""
-    return spark.read.parquet(source_path(source_dir, SOURCE_BY_DATASET[dataset].file_name))
+    """Read one of the four source datasets by its dataset name (``search`` is ``flight_search.parquet``).
+
+    Fact tables are spread over the task slots when they arrive in too few splits.
+    """
+    source = SOURCE_BY_DATASET[dataset]
+    df = spark.read.parquet(source_path(source_dir, source.file_name))
+    return spread(df) if source.domain == "fact" else df
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
