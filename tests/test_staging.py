@@ -47,3 +47,18 @@ def test_clean_plus_reject_is_raw(spark, sf01, spec):
     # The split agrees with the aggregate-only clean table.
     standalone = staging.clean_table(raw, spec)
     assert clean.exceptAll(standalone).count() == 0 and standalone.exceptAll(clean).count() == 0
+
+
+def test_rebalanced_inputs_give_the_same_tables(spark, sf01, monkeypatch):
+    from tripweave.sources import catalog
+
+    # Force the rebalancing shuffle, which small test tables never trigger.
+    monkeypatch.setattr(catalog, "MIN_SPREAD_BYTES", 0)
+    for spec, clean_sql in ((staging.BOOKING, staging_sql.BOOKING_CLEAN_SQL), (staging.SEARCH, staging_sql.SEARCH_CLEAN_SQL)):
+        raw = staging.read_source(spark, sf01, spec.name)
+        assert catalog.spread(raw).rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+        flagged = staging.flagged_table(raw, spec)
+        clean = staging.split_clean(flagged, spec)
+        assert clean.count() + staging.split_reject(flagged, spec).count() == raw.count()
+        assert_matches_sql(clean, clean_sql, sf01)
+        assert_matches_sql(staging.clean_table(raw, spec), clean_sql, sf01)

@@ -1,8 +1,8 @@
 """The whole flow as one Spark application: profile, land, load, transform, gate.
 
 ``transform`` rebuilds the six staging tables and the mart from the raw
-tables. Each fact feed is ranked once; the ranked frame is persisted and both
-halves of its clean/reject split are written from it. The mart is then built
+tables. Each fact feed is typed and ranked once; the typed and ranked frames are
+persisted and both halves of its clean/reject split are written from them. The mart is then built
 from the *stored* clean tables, which cuts the lineage back to the raw scans.
 
 ``run_all`` runs the five steps in order, stops at the first failure and
@@ -68,12 +68,16 @@ def transform(
     store_table(STAGING, "provider_clean", staging.provider_clean(raw["provider"]))
     store_table(STAGING, "airport_reference_clean", staging.airport_reference_clean(raw["airport_reference"]))
     for spec in (staging.BOOKING, staging.SEARCH):
-        flagged = staging.flagged_table(raw[spec.name], spec).persist(StorageLevel.MEMORY_AND_DISK)
+        # Type once: the ranking aggregate and the join back both read the
+        # persisted rows, and both halves of the split read the flagged rows.
+        annotated = staging.annotated_with_ids(raw[spec.name], spec).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        flagged = staging.flag_annotated(annotated, spec).persist(StorageLevel.MEMORY_AND_DISK_DESER)
         try:
             store_table(STAGING, f"{spec.name}_clean", staging.split_clean(flagged, spec))
             store_table(STAGING, f"{spec.name}_reject", staging.split_reject(flagged, spec, stamp))
         finally:
             flagged.unpersist()
+            annotated.unpersist()
     clean = {t: store.read(STAGING, t) for t in ("booking_clean", "search_clean", "provider_clean", "airport_reference_clean")}
     fresh_mart = mart.booking_enriched_from(clean)
     if mode == UPSERT:

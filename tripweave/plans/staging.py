@@ -39,7 +39,7 @@ from tripweave.operators.curate import (
     reject_rows,
     with_row_id,
 )
-from tripweave.sources.catalog import read_source
+from tripweave.sources.catalog import read_source, spread
 
 QUALITY_REASON = "quality_reason"
 REJECT_REASON = "reject_reason"
@@ -222,8 +222,12 @@ SEARCH = FeedSpec("search", SEARCH_KEY, SEARCH_ORDER, SEARCH_COLUMNS, annotate_s
 
 
 def annotated_with_ids(raw: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Typed, annotated rows carrying a row id taken right at the scan."""
-    return spec.annotate(with_row_id(raw))
+    """Typed, annotated rows carrying a row id.
+
+    The id is taken on the scan itself, before any rebalancing shuffle, so a
+    recomputed partition always hands out the same ids.
+    """
+    return spec.annotate(spread(with_row_id(raw), ROW_ID))
 
 
 def annotated_table(raw: DataFrame, spec: FeedSpec) -> DataFrame:
@@ -237,24 +241,29 @@ def latest_table(raw: DataFrame, spec: FeedSpec) -> DataFrame:
 
     Rows tied on every column are interchangeable here, so no row id is needed.
     """
-    annotated = spec.annotate(raw).select(*spec.columns, QUALITY_REASON)
+    annotated = spec.annotate(spread(raw)).select(*spec.columns, QUALITY_REASON)
     latest = latest_per_key(annotated, [spec.key], spec.order, tiebreak=spec.tiebreak[:-1], count_as="version_count")
     return latest.select(*spec.columns, QUALITY_REASON, "version_count")
 
 
 def clean_table(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     """The newest version of each key, if it breaks no rule (one aggregate, no join)."""
-    annotated = spec.annotate(raw).select(*spec.columns, QUALITY_REASON)
+    annotated = spec.annotate(spread(raw)).select(*spec.columns, QUALITY_REASON)
     latest = latest_per_key(annotated, [spec.key], spec.order, tiebreak=spec.tiebreak[:-1])
     return latest.where(F.col(QUALITY_REASON).isNull()).select(*spec.columns)
 
 
+def flag_annotated(annotated: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Rows of ``annotated_with_ids`` flagged as their key's newest version or not."""
+    return flag_latest(annotated, [spec.key], spec.order, spec.tiebreak[:-1])
+
+
 def flagged_table(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     """Every typed row with its rule and whether it is its key's newest version.
 
     Both halves of the split come from this one ranking.
     """
-    return flag_latest(annotated_with_ids(raw, spec), [spec.key], spec.order, spec.tiebreak[:-1])
+    return flag_annotated(annotated_with_ids(raw, spec), spec)
 
 
 def split_clean(flagged: DataFrame, spec: FeedSpec) -> DataFrame:

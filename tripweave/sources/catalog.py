@@ -10,6 +10,7 @@ import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -43,24 +44,27 @@ def source_path(source_dir: str, file_name: str) -> str:
 MIN_SPREAD_BYTES = 4 * 1024 * 1024
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over all task slots when it is large but read in too few splits."""
+def spread(df: DataFrame, by: str | None = None) -> DataFrame:
+    """``df`` spread over all task slots when it is large but read in too few splits.
+
+    With ``by`` (a unique id taken on the scan) rows are hash-partitioned on
+    it, so a recomputed partition receives exactly the same rows. Without it
+    they are dealt round-robin, which Spark keeps repeatable by sorting each
+    input partition first.
+    """
     slots = df.sparkSession.sparkContext.defaultParallelism
     splits = df.rdd.getNumPartitions()
     if splits >= slots:
         return df
     size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return df.repartition(slots) if size >= MIN_SPREAD_BYTES else df
+    if size < MIN_SPREAD_BYTES:
+        return df
+    return df.repartition(slots, F.col(by)) if by else df.repartition(slots)
 
 
 def read_source(spark: SparkSession, source_dir: str, dataset: str) -> DataFrame:
-    """Read one of the four source datasets by its dataset name (``search`` is ``flight_search.parquet``).
-
-    Fact tables are spread over the task slots when they arrive in too few splits.
-    """
-    source = SOURCE_BY_DATASET[dataset]
-    df = spark.read.parquet(source_path(source_dir, source.file_name))
-    return spread(df) if source.domain == "fact" else df
+    """Read one of the four source datasets by its dataset name (``search`` is ``flight_search.parquet``)."""
+    return spark.read.parquet(source_path(source_dir, SOURCE_BY_DATASET[dataset].file_name))
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
