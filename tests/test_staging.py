@@ -62,3 +62,27 @@ def test_rebalanced_inputs_give_the_same_tables(spark, sf01, monkeypatch):
         assert clean.count() + staging.split_reject(flagged, spec).count() == raw.count()
         assert_matches_sql(clean, clean_sql, sf01)
         assert_matches_sql(staging.clean_table(raw, spec), clean_sql, sf01)
+
+
+@pytest.mark.parametrize("spec,sql", [
+    (staging.BOOKING, staging_sql.BOOKING_ANNOTATED_SQL),
+    (staging.SEARCH, staging_sql.SEARCH_ANNOTATED_SQL),
+], ids=["booking", "search"])
+def test_hot_keys_ranked_through_global_sort(spark, odd, monkeypatch, spec, sql):
+    from tripweave.operators import curate
+
+    # A tiny threshold sends every repeated key down the global-sort path.
+    monkeypatch.setattr(curate, "HOT_KEY_ROWS", 1)
+    annotated = staging.annotated_table(staging.read_source(spark, odd, spec.name), spec)
+    assert_matches_sql(annotated, sql, odd)
+
+
+def test_global_sort_ranks_one_huge_key_across_partitions(spark):
+    from tripweave.operators.curate import rank_versions_split_hot
+
+    rows = [("hot", i, i) for i in range(5000)] + [("cold", 1, 0), ("cold", 2, 1), (None, 5, 2)]
+    df = spark.createDataFrame(rows, "k string, t long, rid long").repartition(7)
+    ranked = rank_versions_split_hot(df, "k", ["t"], tiebreak=["rid"], hot_rows=10)
+    got = {(r["k"], r["t"]): r["version_rank"] for r in ranked.collect()}
+    assert all(got[("hot", i)] == 5000 - i for i in range(5000))
+    assert got[("cold", 2)] == 1 and got[("cold", 1)] == 2 and got[(None, 5)] == 1

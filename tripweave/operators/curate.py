@@ -112,6 +112,56 @@ def rank_versions(
     return df.withColumn(rank_as, F.row_number().over(window).cast("long"))
 
 
+# Keys with more rows than this are ranked through a global sort instead of a
+# window, so no single task has to sort one key's rows.
+HOT_KEY_ROWS = 2_000_000
+_POSITION_BITS = 33
+
+
+def rank_versions_split_hot(
+    df: DataFrame,
+    key: str,
+    order: Sequence[str],
+    rank_as: str = "version_rank",
+    tiebreak: Sequence[str] = (),
+    hot_rows: int | None = None,
+) -> DataFrame:
+    """``rank_versions`` that stays parallel when one key holds a large share of the rows.
+
+    Keys with at most ``hot_rows`` rows are ranked with a window as usual.
+    The few keys above it (at most ``rows / hot_rows`` of them, so their list
+    is small) are ranked through a range-partitioned global sort, which
+    spreads one key over many tasks: a row's rank is its position in its sort
+    partition plus the rows of the same key in earlier partitions. The ``order``
+    and ``tiebreak`` columns must order each key's rows totally.
+    """
+    hot_rows = HOT_KEY_ROWS if hot_rows is None else hot_rows
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_key_rows"))
+    hot = F.broadcast(counts.where(F.col("_key_rows") > hot_rows).select(F.col(key).alias("_hot_key")))
+    is_hot = df[key].eqNullSafe(hot["_hot_key"])
+    normal = rank_versions(df.join(hot, is_hot, "left_anti"), [key], order, rank_as, tiebreak)
+    hot_rows_df = df.join(hot, is_hot, "left_semi")
+    sort_cols = [F.col(key).asc_nulls_first()] + [F.col(c).desc_nulls_last() for c in [*order, *tiebreak]]
+    located = hot_rows_df.orderBy(*sort_cols).withColumn("_mid", F.monotonically_increasing_id())
+    located = located.withColumn("_part", F.shiftright("_mid", _POSITION_BITS)).withColumn(
+        "_pos", F.col("_mid") - F.shiftleft(F.col("_part"), _POSITION_BITS)
+    )
+    per_part = located.groupBy(key, "_part").agg(
+        F.min("_pos").alias("_first_pos"), F.count(F.lit(1)).alias("_part_rows")
+    )
+    earlier = F.coalesce(
+        F.sum("_part_rows").over(Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0),
+    )
+    offsets = F.broadcast(
+        per_part.select(F.col(key).alias("_ok"), F.col("_part").alias("_op"), "_first_pos", earlier.alias("_before"))
+    )
+    ranked_hot = located.join(
+        offsets, located[key].eqNullSafe(offsets["_ok"]) & (located["_part"] == offsets["_op"])
+    ).withColumn(rank_as, (F.col("_pos") - F.col("_first_pos") + 1 + F.col("_before")).cast("long"))
+    return normal.unionByName(ranked_hot.select(*df.columns, rank_as))
+
+
 def clean_rows(flagged: DataFrame, reason: str, flag: str = IS_LATEST) -> DataFrame:
     """Rows that are their key's newest version and break no rule."""
     return flagged.where(F.col(flag) & F.col(reason).isNull())

@@ -33,15 +33,19 @@ def lookup(
     dim_key: str,
     columns: Mapping[str, str],
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    small: bool | None = None,
 ) -> DataFrame:
     """Left-join ``dimension`` on ``fact_key = dim_key`` and add ``columns`` (dimension name -> new name).
 
     A NULL key never matches, and a key with several dimension rows yields one
-    output row per match, as a plain left join does.
+    output row per match, as a plain left join does. ``small`` passes an
+    already proven size check; without it the dimension is counted here.
     """
     probe = f"__lookup_{fact_key}"
     side = dimension.select(
         F.col(dim_key).alias(probe), *[F.col(src).alias(dst) for src, dst in columns.items()]
     )
-    side = guarded_broadcast(side, max_broadcast_rows)
+    if small is None:
+        small = has_at_most(dimension, max_broadcast_rows)
+    side = F.broadcast(side) if small else side
     return facts.join(side, facts[fact_key] == side[probe], "left").drop(probe)

@@ -13,6 +13,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripweave.operators.tables import _hadoop_path
 from tripweave.operators.quality import GrainCheck, RowCheck, evaluate_checks, check_metrics, violation_rows, with_status
 from tripweave.plans import mart, staging
 from tripweave.session import fresh_workspace
@@ -127,15 +128,31 @@ def quality_gate(
 
 
 def write_report(spark: SparkSession, report_dir: str, name: str, report: dict) -> str:
-    """Store one JSON report document as ``<report_dir>/<name>`` through Spark's file system layer."""
-    path = posixpath.join(report_dir, name)
-    doc = json.dumps(report, default=str, sort_keys=True)
-    spark.createDataFrame([(doc,)], "report string").coalesce(1).write.mode("overwrite").text(path)
+    """Store one small JSON report as ``<report_dir>/<name>.json`` through Hadoop's file system.
+
+    Reports are a few kilobytes written by the driver; no Spark job is needed.
+    """
+    path = posixpath.join(report_dir, f"{name}.json")
+    fs, hpath = _hadoop_path(spark, path)
+    stream = fs.create(hpath, True)
+    try:
+        stream.write(bytearray(json.dumps(report, default=str, sort_keys=True).encode("utf-8")))
+    finally:
+        stream.close()
     return path
 
 
 def read_report(spark: SparkSession, report_dir: str, name: str) -> dict:
-    return json.loads(spark.read.text(posixpath.join(report_dir, name)).first()[0])
+    path = posixpath.join(report_dir, f"{name}.json")
+    fs, hpath = _hadoop_path(spark, path)
+    length = fs.getFileStatus(hpath).getLen()
+    stream = fs.open(hpath)
+    try:
+        buffer = spark.sparkContext._gateway.new_array(spark.sparkContext._jvm.byte, length)
+        stream.readFully(0, buffer)
+    finally:
+        stream.close()
+    return json.loads(bytes(buffer).decode("utf-8"))
 
 
 # -------------------------------------------------------------- query jobs

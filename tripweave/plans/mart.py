@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripweave.operators.enrich import lookup
+from tripweave.operators.enrich import has_at_most, lookup, DEFAULT_MAX_BROADCAST_ROWS
 from tripweave.plans import staging
 from tripweave.sources.catalog import read_source
 
@@ -86,9 +86,13 @@ def booking_enriched(
         "updated_at", "booking_updated_at"
     )
     joined = bookings.join(searches, bookings["request_id"] == searches["_search_request_id"], "left")
-    joined = lookup(joined, provider_clean, "provider_id", "provider_id", PROVIDER_MART_COLUMNS)
-    joined = lookup(joined, airport_reference_clean, "origin", "airport_code", airport_columns("origin"))
-    joined = lookup(joined, airport_reference_clean, "destination", "airport_code", airport_columns("destination"))
+    provider_small = has_at_most(provider_clean, DEFAULT_MAX_BROADCAST_ROWS)
+    airport_small = has_at_most(airport_reference_clean, DEFAULT_MAX_BROADCAST_ROWS)
+    joined = lookup(joined, provider_clean, "provider_id", "provider_id", PROVIDER_MART_COLUMNS, small=provider_small)
+    joined = lookup(joined, airport_reference_clean, "origin", "airport_code", airport_columns("origin"), small=airport_small)
+    joined = lookup(
+        joined, airport_reference_clean, "destination", "airport_code", airport_columns("destination"), small=airport_small
+    )
     joined = joined.withColumn("origin_airport_code", F.col("origin")).withColumn(
         "destination_airport_code", F.col("destination")
     )
