@@ -145,14 +145,12 @@ def write_report(spark: SparkSession, report_dir: str, name: str, report: dict)
 def read_report(spark: SparkSession, report_dir: str, name: str) -> dict:
     path = posixpath.join(report_dir, f"{name}.json")
     fs, hpath = _hadoop_path(spark, path)
-    length = fs.getFileStatus(hpath).getLen()
     stream = fs.open(hpath)
     try:
-        buffer = spark.sparkContext._gateway.new_array(spark.sparkContext._jvm.byte, length)
-        stream.readFully(0, buffer)
+        text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
-    return json.loads(bytes(buffer).decode("utf-8"))
+    return json.loads(text)
 
 
 # -------------------------------------------------------------- query jobs
