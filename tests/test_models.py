@@ -16,9 +16,9 @@ def test_propensity_beats_chance_on_held_out_searches(spark, sf01):
     assert auc > 0.5
 
 
-def test_propensity_scores_every_clean_search_once(spark, sf001):
+def test_propensity_scores_every_clean_search_once(spark, sf001, scratch_dir):
     t = mart.clean_inputs(spark, sf001)
-    scored = models.conversion_propensity(t["search_clean"], t["booking_clean"])
+    scored = models.conversion_propensity(t["search_clean"], t["booking_clean"], scratch_dir)
     assert scored.count() == t["search_clean"].count()
     assert scored.select("request_id").distinct().count() == scored.count()
     bounds = scored.agg(F.min("booking_probability"), F.max("booking_probability")).first()

@@ -19,6 +19,7 @@ from tripweave.functions import utc_date
 from tripweave.operators.enrich import guarded_broadcast
 from tripweave.plans import mart
 from tripweave.plans.analytics import with_booked_flag
+from tripweave.session import fresh_workspace
 
 CATEGORICAL_FEATURES = ("market", "direction_type", "environment", "price_currency")
 NUMERIC_FEATURES = (
@@ -68,8 +69,17 @@ def propensity_pipeline(max_iter: int = 50, reg: float = 0.01) -> Pipeline:
     return Pipeline(stages=[*indexers, encoder, assembler, model])
 
 
-def train_propensity(training: DataFrame) -> PipelineModel:
-    return propensity_pipeline().fit(training)
+def train_propensity(training: DataFrame, model_dir: str | None = None) -> PipelineModel:
+    """Fit the pipeline; with ``model_dir`` the model is saved there and loaded back.
+
+    A loaded model carries no training summary, so scoring closures hold
+    only the fitted coefficients and vocabularies.
+    """
+    model = propensity_pipeline().fit(training)
+    if model_dir is None:
+        return model
+    model.write().overwrite().save(model_dir)
+    return PipelineModel.load(model_dir)
 
 
 def score_searches(model: PipelineModel, labelled: DataFrame) -> DataFrame:
@@ -81,10 +91,10 @@ def score_searches(model: PipelineModel, labelled: DataFrame) -> DataFrame:
     )
 
 
-def conversion_propensity(search_clean: DataFrame, booking_clean: DataFrame) -> DataFrame:
-    """Train on every clean search and score each one with its booking probability."""
+def conversion_propensity(search_clean: DataFrame, booking_clean: DataFrame, model_dir: str) -> DataFrame:
+    """Train on every clean search, store the model in ``model_dir`` and score each search."""
     labelled = labelled_searches(search_clean, booking_clean).cache()
-    model = train_propensity(labelled)
+    model = train_propensity(labelled, model_dir)
     return score_searches(model, labelled)
 
 
@@ -168,7 +178,7 @@ def booking_demand_forecast(booking_enriched: DataFrame, provider_clean: DataFra
 def conversion_propensity_model_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Booking probability of every clean search, from a model trained on clean searches."""
     t = mart.clean_inputs(spark, source_dir)
-    return conversion_propensity(t["search_clean"], t["booking_clean"])
+    return conversion_propensity(t["search_clean"], t["booking_clean"], fresh_workspace(spark, "propensity-model"))
 
 
 def booking_demand_forecast_query(spark: SparkSession, source_dir: str) -> DataFrame:
