@@ -8,7 +8,10 @@ lost executor recomputes at most a few rounds and plans stay small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import posixpath
+import uuid
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tripweave.operators.enrich import guarded_broadcast
@@ -17,9 +20,19 @@ from tripweave.session import checkpoint_dir
 CHECKPOINT_EVERY = 4
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def _cut(df: DataFrame, observe: Column | None = None) -> DataFrame | tuple[DataFrame, int]:
+    """Write ``df`` as a table in the checkpoint folder and read it back.
+
+    One pass computes the round; the read-back starts a fresh lineage. With
+    ``observe`` (an aggregate), its value is measured during the same write.
+    """
+    path = posixpath.join(checkpoint_dir(df.sparkSession), "tripweave-rounds", uuid.uuid4().hex)
+    if observe is None:
+        df.write.parquet(path)
+        return df.sparkSession.read.parquet(path)
+    obs = Observation()
+    df.observe(obs, observe.alias("value")).write.parquet(path)
+    return df.sparkSession.read.parquet(path), int(obs.get["value"] or 0)
 
 
 def shortest_hops(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
@@ -42,8 +55,11 @@ def shortest_hops(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
             .where(F.col("src") != F.col("dst"))
             .distinct()
         )
-        frontier = _cut(candidates.join(reached, ["src", "dst"], "left_anti").withColumn("hops", F.lit(hops)))
-        if frontier.isEmpty():
+        frontier, size = _cut(
+            candidates.join(reached, ["src", "dst"], "left_anti").withColumn("hops", F.lit(hops)),
+            F.count(F.lit(1)),
+        )
+        if size == 0:
             break
         reached = _cut(reached.unionByName(frontier))
     return reached.select("src", "dst", F.col("hops").cast("int"))
@@ -105,25 +121,37 @@ def connected_components(memberships: DataFrame, max_rounds: int = 10_000) -> Da
 
     ``memberships`` holds ``node, grp`` pairs; ``grp`` may be NULL for a node
     that belongs to no group (it becomes its own component). Each round gives
-    every group the least label among its nodes, then every node the least
-    label among its groups, until no label changes.
+    every group the least label among its nodes, every node the least label
+    among its groups, then every node its label's label (pointer jumping),
+    until no label changes.
     """
-    pairs = _cut(memberships.where(F.col("grp").isNotNull()).select("node", "grp").distinct())
-    labels = _cut(memberships.select("node").distinct().withColumn("label", F.col("node")))
+    pairs = memberships.where(F.col("grp").isNotNull()).select("node", "grp").distinct()
+    # Only groups with two or more nodes link anything; nodes outside them
+    # stay their own component and skip the rounds entirely.
+    linking = pairs.groupBy("grp").agg(F.count(F.lit(1)).alias("_size")).where(F.col("_size") > 1).select("grp")
+    pairs = _cut(pairs.join(linking, "grp", "left_semi"))
+    everyone = memberships.select("node").distinct()
+    linked = pairs.select("node").distinct()
+    labels = _cut(linked.withColumn("label", F.col("node")))
     for _ in range(max_rounds):
-        group_label = (
-            pairs.join(labels, "node").groupBy("grp").agg(F.min("label").alias("_glabel"))
-        )
+        group_label = pairs.join(labels, "node").groupBy("grp").agg(F.min("label").alias("_glabel"))
         offered = pairs.join(group_label, "grp").groupBy("node").agg(F.min("_glabel").alias("_offer"))
-        updated = _cut(
-            labels.join(offered, "node", "left").select(
-                "node",
-                F.least(F.col("label"), F.coalesce(F.col("_offer"), F.col("label"))).alias("label"),
-                (F.coalesce(F.col("_offer"), F.col("label")) < F.col("label")).alias("_changed"),
-            )
+        stepped = labels.join(offered, "node", "left").select(
+            "node", F.least(F.col("label"), F.coalesce(F.col("_offer"), F.col("label"))).alias("label")
+        )
+        # Pointer jumping: a node's label is a node of the same component, so
+        # taking that node's label too halves the remaining distance.
+        parents = stepped.select(F.col("node").alias("_parent"), F.col("label").alias("_parent_label"))
+        jumped = stepped.join(parents, F.col("label") == F.col("_parent"), "left").select(
+            "node", F.least(F.col("label"), F.coalesce(F.col("_parent_label"), F.col("label"))).alias("label")
         )
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
+        labels, changed = _cut(
+            jumped.join(labels.select("node", F.col("label").alias("_before")), "node"),
+            F.count_if(F.col("label") < F.col("_before")),
+        )
+        labels = labels.drop("_before")
         if changed == 0:
             break
-    return labels.select("node", F.col("label").alias("component"))
+    return everyone.join(labels, "node", "left").select(
+        "node", F.coalesce(F.col("label"), F.col("node")).alias("component")
+    )
