@@ -1,4 +1,6 @@
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_matches_sql
@@ -86,3 +88,16 @@ def test_global_sort_ranks_one_huge_key_across_partitions(spark):
     got = {(r["k"], r["t"]): r["version_rank"] for r in ranked.collect()}
     assert all(got[("hot", i)] == 5000 - i for i in range(5000))
     assert got[("cold", 2)] == 1 and got[("cold", 1)] == 2 and got[(None, 5)] == 1
+
+
+@settings(max_examples=5, deadline=None)
+@given(st_partitions=st.integers(min_value=1, max_value=13), seed=st.integers(min_value=0, max_value=1000))
+def test_results_do_not_depend_on_partitioning(spark, st_partitions, seed):
+    import os
+
+    odd_dir = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    raw = staging.read_source(spark, odd_dir, "booking")
+    shuffled = raw.withColumn("_r", F.rand(seed)).repartition(st_partitions, "_r").drop("_r")
+    base = staging.clean_table(raw, staging.BOOKING)
+    other = staging.split_clean(staging.flagged_table(shuffled, staging.BOOKING), staging.BOOKING)
+    assert base.exceptAll(other).count() == 0 and other.exceptAll(base).count() == 0

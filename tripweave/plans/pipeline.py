@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tripweave.operators.tables import TableStore, upsert
 from tripweave.plans import checks, mart, staging
 from tripweave.plans.checks import QualityGateError, quality_gate, write_report
-from tripweave.session import fresh_workspace
+from tripweave.session import fresh_workspace, run_concurrently
 from tripweave.sources.catalog import REQUIRED_SOURCES
 from tripweave.sources.ingest import land_run, load_raw, new_run_id, profile, scan_sources
 
@@ -60,24 +60,40 @@ def transform(
     if missing:
         raise MissingRawTablesError("raw tables missing: " + ", ".join(missing))
     stamp = F.lit(rejected_at or datetime.now(timezone.utc)).cast("timestamp")
-    report: list[tuple[str, str, int]] = []
 
-    def store_table(layer: str, table: str, df: DataFrame) -> None:
-        report.append((layer, table, store.replace(layer, table, df)))
-
-    store_table(STAGING, "provider_clean", staging.provider_clean(raw["provider"]))
-    store_table(STAGING, "airport_reference_clean", staging.airport_reference_clean(raw["airport_reference"]))
-    for spec in (staging.BOOKING, staging.SEARCH):
+    def split(spec) -> list[tuple[str, str, int]]:
         # Type once: the ranking aggregate and the join back both read the
         # persisted rows, and both halves of the split read the flagged rows.
         annotated = staging.annotated_with_ids(raw[spec.name], spec).persist(StorageLevel.MEMORY_AND_DISK_DESER)
         flagged = staging.flag_annotated(annotated, spec).persist(StorageLevel.MEMORY_AND_DISK_DESER)
         try:
-            store_table(STAGING, f"{spec.name}_clean", staging.split_clean(flagged, spec))
-            store_table(STAGING, f"{spec.name}_reject", staging.split_reject(flagged, spec, stamp))
+            clean_rows = store.replace(STAGING, f"{spec.name}_clean", staging.split_clean(flagged, spec))
+            reject_rows = store.replace(STAGING, f"{spec.name}_reject", staging.split_reject(flagged, spec, stamp))
         finally:
             flagged.unpersist()
             annotated.unpersist()
+        return [(STAGING, f"{spec.name}_clean", clean_rows), (STAGING, f"{spec.name}_reject", reject_rows)]
+
+    # The four staging builds are independent Spark jobs and run side by side.
+    built = run_concurrently(
+        {
+            "provider": lambda: [(STAGING, "provider_clean", store.replace(STAGING, "provider_clean", staging.provider_clean(raw["provider"])))],
+            "airport": lambda: [
+                (
+                    STAGING,
+                    "airport_reference_clean",
+                    store.replace(STAGING, "airport_reference_clean", staging.airport_reference_clean(raw["airport_reference"])),
+                )
+            ],
+            "booking": lambda: split(staging.BOOKING),
+            "search": lambda: split(staging.SEARCH),
+        }
+    )
+    report: list[tuple[str, str, int]] = [row for name in ("provider", "airport", "booking", "search") for row in built[name]]
+
+    def store_table(layer: str, table: str, df: DataFrame) -> None:
+        report.append((layer, table, store.replace(layer, table, df)))
+
     clean = {t: store.read(STAGING, t) for t in ("booking_clean", "search_clean", "provider_clean", "airport_reference_clean")}
     fresh_mart = mart.booking_enriched_from(clean)
     if mode == UPSERT:

@@ -42,3 +42,26 @@ def fresh_workspace(spark: SparkSession, kind: str) -> str:
     """A new, unique folder under the workspace for one job run."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
     return workspace(spark, kind, f"{stamp}-{uuid.uuid4().hex[:8]}")
+
+
+def run_concurrently(tasks: dict, max_workers: int = 4) -> dict:
+    """Run independent Spark actions from separate driver threads and return their results by name.
+
+    Spark schedules jobs from several threads side by side, so independent
+    table writes share the cluster instead of queueing. The first failure is
+    raised after every task has finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    results: dict = {}
+    errors: list[BaseException] = []
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        for name, future in futures.items():
+            try:
+                results[name] = future.result()
+            except BaseException as exc:
+                errors.append(exc)
+    if errors:
+        raise errors[0]
+    return results

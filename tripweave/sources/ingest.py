@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from tripweave.operators.enrich import guarded_broadcast
 from tripweave.operators.tables import TableStore, list_names, path_exists, write_counted
+from tripweave.session import run_concurrently
 from tripweave.sources.catalog import REQUIRED_SOURCES, UNKNOWN_DOMAIN, SourceDataset, source_path
 
 RUN_ID_FORMAT = "%Y%m%dT%H%M%SZ"
@@ -145,12 +146,15 @@ def land_run(
     run_dir = posixpath.join(landing_root.rstrip("/"), run_id)
     if path_exists(spark, run_dir):
         raise LandingError(f"run directory exists already: {run_dir}")
-    rows = []
-    for s in REQUIRED_SOURCES:
+
+    def land(s: SourceDataset) -> tuple:
         relative = posixpath.join(run_id, s.dataset, s.file_name)
         landed = write_counted(frames[s.dataset], posixpath.join(landing_root.rstrip("/"), relative))
         leaves = leaf_columns(frames[s.dataset].schema)
-        rows.append((s.file_name, s.dataset, s.domain, landed, len(leaves), leaves, run_id, relative))
+        return (s.file_name, s.dataset, s.domain, landed, len(leaves), leaves, run_id, relative)
+
+    landed = run_concurrently({s.dataset: (lambda s=s: land(s)) for s in REQUIRED_SOURCES})
+    rows = [landed[s.dataset] for s in REQUIRED_SOURCES]
     manifest = spark.createDataFrame(
         rows,
         "file_name string, dataset string, domain string, row_count long, column_count long, "
@@ -171,8 +175,8 @@ def load_raw(spark: SparkSession, manifest: list[dict], landing_root: str, store
     absent = sorted(p for p in paths.values() if not path_exists(spark, p))
     if absent:
         raise LandingError("landed paths missing: " + ", ".join(absent))
-    rows = []
-    for m in manifest:
-        loaded = store.replace(RAW_LAYER, m["dataset"], spark.read.parquet(paths[m["dataset"]]))
-        rows.append((m["dataset"], loaded, m["run_id"]))
+    loaded = run_concurrently(
+        {m["dataset"]: (lambda m=m: store.replace(RAW_LAYER, m["dataset"], spark.read.parquet(paths[m["dataset"]]))) for m in manifest}
+    )
+    rows = [(m["dataset"], loaded[m["dataset"]], m["run_id"]) for m in manifest]
     return spark.createDataFrame(rows, "dataset string, rows_loaded long, run_id string")
