@@ -137,6 +137,7 @@ def rank_versions_split_hot(
     """
     hot_rows = HOT_KEY_ROWS if hot_rows is None else hot_rows
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_key_rows"))
+    # At most rows / hot_rows keys can exceed the threshold: a bounded list.
     hot = F.broadcast(counts.where(F.col("_key_rows") > hot_rows).select(F.col(key).alias("_hot_key")))
     is_hot = df[key].eqNullSafe(hot["_hot_key"])
     normal = rank_versions(df.join(hot, is_hot, "left_anti"), [key], order, rank_as, tiebreak)
@@ -153,6 +154,8 @@ def rank_versions_split_hot(
         F.sum("_part_rows").over(Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
         F.lit(0),
     )
+    # Keys are contiguous in the sort, so there are at most (hot keys + sort
+    # partitions) key/partition pairs: a small table, safe to broadcast.
     offsets = F.broadcast(
         per_part.select(F.col(key).alias("_ok"), F.col("_part").alias("_op"), "_first_pos", earlier.alias("_before"))
     )
