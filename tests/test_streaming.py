@@ -45,6 +45,27 @@ def feed_dir(spark, sf001):
     return shuffled_feed(spark, sf001, tempfile.mkdtemp(prefix="tripweave-feed-"))
 
 
+@pytest.fixture(scope="module")
+def odd_feed_dir(spark, odd):
+    import tempfile
+
+    return shuffled_feed(spark, odd, tempfile.mkdtemp(prefix="tripweave-odd-feed-"), parts=3, seed=3)
+
+
+@pytest.mark.parametrize("spec,ddl,sql", [
+    (staging.SEARCH, clean.SEARCH_CLEAN_DDL, staging_sql.SEARCH_CLEAN_SQL),
+    (staging.BOOKING, clean.BOOKING_CLEAN_DDL, staging_sql.BOOKING_CLEAN_SQL),
+], ids=["search", "booking"])
+def test_clean_stream_handles_null_keys_and_repeats(spark, odd_feed_dir, odd, scratch_dir, spec, ddl, sql):
+    result = clean.clean_stream_job(spark, odd_feed_dir, spec, ddl, scratch_dir)
+    assert_matches_sql(result, sql, odd)
+
+
+def test_monitors_on_odd_rows(spark, odd_feed_dir, odd):
+    assert_matches_sql(monitors.reject_monitor_stream_query(spark, odd_feed_dir), monitors_sql.REJECT_MONITOR_SQL, odd)
+    assert_matches_sql(monitors.user_session_windows_stream_query(spark, odd_feed_dir), monitors_sql.USER_SESSION_WINDOWS_SQL, odd)
+
+
 @pytest.mark.parametrize("spec,ddl,sql", [
     (staging.SEARCH, clean.SEARCH_CLEAN_DDL, staging_sql.SEARCH_CLEAN_SQL),
     (staging.BOOKING, clean.BOOKING_CLEAN_DDL, staging_sql.BOOKING_CLEAN_SQL),
