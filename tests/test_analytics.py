@@ -22,6 +22,7 @@ CASES = [
     (analytics.user_daily_activity_query, analytics_sql.USER_DAILY_ACTIVITY_SQL),
     (analytics.heavy_hitter_routes_query, analytics_sql.HEAVY_HITTER_ROUTES_SQL),
     (analytics.price_anomaly_flags_query, analytics_sql.PRICE_ANOMALY_FLAGS_SQL),
+    (analytics.route_conversion_funnel_query, analytics_sql.ROUTE_CONVERSION_FUNNEL_SQL),
 ]
 
 

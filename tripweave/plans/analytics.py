@@ -312,6 +312,36 @@ def _route_join(route: list[str], prefix: str):
     return cond
 
 
+def route_conversion_funnel(raw_search: DataFrame, search_clean: DataFrame, booking_clean: DataFrame) -> DataFrame:
+    """Per route: raw searches, clean searches, clean searches that led to a booking, clean bookings.
+
+    Each source contributes partial counts to one grouped aggregate, so the
+    route key is never joined and a busy route is pre-aggregated map-side.
+    """
+    zero = F.lit(0).cast("long")
+    raw = raw_search.select(
+        normalize_code("origin").alias("origin"), normalize_code("destination").alias("destination"),
+        F.lit(1).cast("long").alias("raw_searches"), zero.alias("clean_searches"), zero.alias("booked_searches"),
+        zero.alias("clean_bookings"),
+    )
+    clean = with_booked_flag(search_clean, booking_clean).select(
+        "origin", "destination", zero.alias("raw_searches"), F.lit(1).cast("long").alias("clean_searches"),
+        F.col("_booked").cast("long").alias("booked_searches"), zero.alias("clean_bookings"),
+    )
+    bookings = booking_clean.select(
+        "origin", "destination", zero.alias("raw_searches"), zero.alias("clean_searches"),
+        zero.alias("booked_searches"), F.lit(1).cast("long").alias("clean_bookings"),
+    )
+    counts = ("raw_searches", "clean_searches", "booked_searches", "clean_bookings")
+    funnel = raw.unionByName(clean).unionByName(bookings).groupBy("origin", "destination").agg(
+        *[F.sum(c).cast("long").alias(c) for c in counts]
+    )
+    return funnel.withColumn(
+        "search_to_booking_rate",
+        F.when(F.col("clean_searches") > 0, F.col("booked_searches") / F.col("clean_searches")),
+    )
+
+
 # -------------------------------------------------------------- query jobs
 
 
@@ -402,3 +432,10 @@ def sampled_rejects_query(spark: SparkSession, source_dir: str) -> DataFrame:
 def price_anomaly_flags_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean searches priced far from their route's median."""
     return price_anomaly_flags(staging.search_clean_query(spark, source_dir))
+
+
+def route_conversion_funnel_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per route, how raw searches thin out to clean searches, booked searches and clean bookings."""
+    raw_search = read_source(spark, source_dir, "search")
+    t = _clean(spark, source_dir)
+    return route_conversion_funnel(raw_search, t["search_clean"], t["booking_clean"])

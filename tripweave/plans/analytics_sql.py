@@ -115,3 +115,19 @@ FROM dev d JOIN mad ON d.origin IS NOT DISTINCT FROM mad.origin AND d.destinatio
   AND d.price_currency IS NOT DISTINCT FROM mad.price_currency
 WHERE abs(d.cheapest_price - d.route_median) / (1.4826 * mad.mad) > 3.5
 """
+
+ROUTE_CONVERSION_FUNNEL_SQL = CLEAN_TABLES_CTE + f"""
+, f AS (
+  SELECT {code_sql('origin')} AS origin, {code_sql('destination')} AS destination,
+    1 AS raw_searches, 0 AS clean_searches, 0 AS booked_searches, 0 AS clean_bookings FROM flight_search
+  UNION ALL
+  SELECT origin, destination, 0, 1,
+    CASE WHEN request_id IN (SELECT request_id FROM b WHERE request_id IS NOT NULL) THEN 1 ELSE 0 END, 0 FROM s
+  UNION ALL
+  SELECT origin, destination, 0, 0, 0, 1 FROM b)
+SELECT origin, destination, CAST(sum(raw_searches) AS BIGINT) AS raw_searches,
+  CAST(sum(clean_searches) AS BIGINT) AS clean_searches, CAST(sum(booked_searches) AS BIGINT) AS booked_searches,
+  CAST(sum(clean_bookings) AS BIGINT) AS clean_bookings,
+  CASE WHEN sum(clean_searches) > 0 THEN sum(booked_searches) / sum(clean_searches) END AS search_to_booking_rate
+FROM f GROUP BY origin, destination
+"""
