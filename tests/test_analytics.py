@@ -80,3 +80,11 @@ def test_sampled_rejects_are_real_rejects_with_fixed_group_sizes(spark, odd):
         )
         real = rejects.select("reject_reason", F.col(spec.key).alias("record_key"), "created_at")
         assert drawn.exceptAll(real).count() == 0
+
+
+@pytest.mark.parametrize("query", [analytics.sampled_rejects_query, analytics.top_routes_per_market_query])
+def test_top_k_plans_limit_before_the_shuffle(spark, sf001, query):
+    plan = query(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    # One limit per partition before the exchange, one after it.
+    assert plan.count("WindowGroupLimit") >= 2
+    assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
