@@ -2,7 +2,6 @@ import os
 import posixpath
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.oracle import assert_matches_sql
 from tripweave.operators.tables import TableStore

@@ -142,11 +142,17 @@ def upsert(store: TableStore, layer: str, table: str, source: DataFrame, key: st
     target row matches several source rows. Returns the merged row count.
     """
     target = store.ensure(layer, table, schema)
-    conflicts = matched_conflicts(target, source, key).limit(20).collect()
-    if conflicts:
-        keys = ", ".join(str(r[key]) for r in conflicts)
-        raise UpsertConflictError(f"{layer}.{table}: target rows match several source rows for {key} {keys}")
-    return store.replace(layer, table, merge_by_key(target, source, key))
+    # The source is usually a whole pipeline; keep it for both the conflict
+    # check and the merge instead of computing it twice.
+    source = source.persist()
+    try:
+        conflicts = matched_conflicts(target, source, key).limit(20).collect()
+        if conflicts:
+            keys = ", ".join(str(r[key]) for r in conflicts)
+            raise UpsertConflictError(f"{layer}.{table}: target rows match several source rows for {key} {keys}")
+        return store.replace(layer, table, merge_by_key(target, source, key))
+    finally:
+        source.unpersist()
 
 
 def side_by_side(target: DataFrame, source: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
