@@ -96,8 +96,16 @@ def test_run_all_records_every_step(spark, scratch_dir, sf001):
         (audit.quality_gate_history_query, audit_sql.QUALITY_GATE_HISTORY_SQL),
         (mart_changes.upsert_preview_query, mart_changes_sql.UPSERT_PREVIEW_SQL),
         (mart_changes.mart_diff_query, mart_changes_sql.MART_DIFF_SQL),
+        (audit.reports_present_query, audit_sql.REPORTS_PRESENT_SQL),
+        (audit.step_order_query, audit_sql.STEP_ORDER_SQL),
+        (audit.run_id_consistency_query, audit_sql.RUN_ID_CONSISTENCY_SQL),
+        (audit.step_count_consistency_query, audit_sql.STEP_COUNT_CONSISTENCY_SQL),
+        (audit.quality_status_query, audit_sql.QUALITY_STATUS_SQL),
+    ],
+    ids=[
+        "audit_runs", "audit_summary", "runs_to_resume", "quality_gate_history", "upsert_preview", "mart_diff",
+        "reports_present", "step_order", "run_id_consistency", "step_count_consistency", "quality_status",
     ],
-    ids=["audit_runs", "audit_summary", "runs_to_resume", "quality_gate_history", "upsert_preview", "mart_diff"],
 )
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_ledger_and_mart_change_queries_match_sql(spark, request, folder, query, sql):

@@ -31,7 +31,8 @@ CONSISTENCY_CHECKS = (
     "transform_step_count_consistency",
     "dq_overall_status_pass",
 )
-# Checks that only make sense once the warehouse steps were asked for.
+# Checks that need the load, transform and quality steps, which a
+# landing-only run never asked for; such runs get 'pending' for them.
 PENDING_WHEN_LANDING = {
     "load_raw_report_exists", "transform_report_exists", "dq_report_exists",
     "run_id_consistency_across_reports", "load_raw_step_count_consistency",
@@ -189,6 +190,21 @@ def quality_gate_history(ledger: DataFrame) -> DataFrame:
     )
 
 
+# Audit checks grouped by the question they answer.
+AUDIT_GROUPS = {
+    "reports_present": tuple(n for n, _ in REPORT_CHECKS),
+    "step_order": ("run_all_step_order_consistency",),
+    "run_id_consistency": ("run_id_consistency_across_reports",),
+    "step_count_consistency": ("load_raw_step_count_consistency", "transform_step_count_consistency"),
+    "quality_status": ("dq_overall_status_pass",),
+}
+
+
+def audit_group(ledger: DataFrame, group: str) -> DataFrame:
+    """The audit rows of one group of checks, for every run."""
+    return audit_runs(ledger).where(F.col("check_name").isin(*AUDIT_GROUPS[group]))
+
+
 def read_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "run_ledger")
 
@@ -211,3 +227,28 @@ def runs_to_resume_query(spark: SparkSession, source_dir: str) -> DataFrame:
 def quality_gate_history_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily counts of completed, stopped and gate-failed runs."""
     return quality_gate_history(read_ledger(spark, source_dir))
+
+
+def reports_present_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each run left its profile, landing, load, transform, quality and whole-run reports."""
+    return audit_group(read_ledger(spark, source_dir), "reports_present")
+
+
+def step_order_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each run executed its steps in the declared order."""
+    return audit_group(read_ledger(spark, source_dir), "step_order")
+
+
+def run_id_consistency_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each run's landing, load and whole-run reports saw one run id."""
+    return audit_group(read_ledger(spark, source_dir), "run_id_consistency")
+
+
+def step_count_consistency_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each run's load and transform listed as many tables as they claimed."""
+    return audit_group(read_ledger(spark, source_dir), "step_count_consistency")
+
+
+def quality_status_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each run's quality report exists and passed."""
+    return audit_group(read_ledger(spark, source_dir), "quality_status")

@@ -103,3 +103,18 @@ SELECT run_date, count(*) AS runs, count(*) FILTER (WHERE scope = 'full') AS ful
   count(*) FILTER (WHERE scope = 'full' AND ok1 AND ok2 AND ok3 AND ok4 AND ok5) AS passed
 FROM r WHERE has_run_all AND run_date IS NOT NULL GROUP BY run_date
 """
+
+
+def _audit_group_sql(*names: str) -> str:
+    listed = ", ".join(f"'{n}'" for n in names)
+    return f"SELECT * FROM ({AUDIT_RUNS_SQL}) a WHERE check_name IN ({listed})"
+
+
+REPORTS_PRESENT_SQL = _audit_group_sql(
+    "profile_summary_exists", "extract_upload_manifest_exists", "run_all_report_exists",
+    "load_raw_report_exists", "transform_report_exists", "dq_report_exists",
+)
+STEP_ORDER_SQL = _audit_group_sql("run_all_step_order_consistency")
+RUN_ID_CONSISTENCY_SQL = _audit_group_sql("run_id_consistency_across_reports")
+STEP_COUNT_CONSISTENCY_SQL = _audit_group_sql("load_raw_step_count_consistency", "transform_step_count_consistency")
+QUALITY_STATUS_SQL = _audit_group_sql("dq_overall_status_pass")
