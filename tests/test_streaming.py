@@ -38,6 +38,14 @@ def shuffled_feed(spark, source_dir, target, parts=4, seed=7):
     return target
 
 
+@pytest.fixture(autouse=True)
+def one_file_per_batch(monkeypatch):
+    # One file per micro-batch, so every test sees several out-of-order batches.
+    from tripweave.streaming import feeds
+
+    monkeypatch.setattr(feeds, "MAX_FILES_PER_TRIGGER", 1)
+
+
 @pytest.fixture(scope="module")
 def feed_dir(spark, sf001):
     import tempfile
