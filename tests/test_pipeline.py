@@ -127,3 +127,18 @@ def test_audit_marks_landing_runs_pending(spark):
     assert statuses["dq_overall_status_pass"] == "pending"
     assert audit.audit_summary(ledger).first()["overall_status"] == "pending"
     assert audit.runs_to_resume(ledger).count() == 0
+
+
+def test_run_all_stops_at_first_failure_and_still_records(spark, scratch_dir, sf001):
+    # A source folder missing two of the four required files.
+    source = posixpath.join(scratch_dir, "source")
+    for name in ("provider", "booking"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(posixpath.join(source, f"{name}.parquet"))
+    root = posixpath.join(scratch_dir, "run")
+    steps = [(r["step"], r["seq"], r["status"]) for r in pipeline.run_all(spark, source, root).collect()]
+    assert steps == [("profile", 1, "failed"), ("run-all", 6, "failed")]
+    ledger = spark.read.parquet(posixpath.join(root, "ledger"))
+    row = ledger.where("step = 'profile'").first()
+    assert "airport_reference.parquet, flight_search.parquet" in row["error"]
+    assert ledger.where("step = 'run-all'").first()["executed_order"] == ["profile"]
+    assert {r["resume_step"] for r in audit.runs_to_resume(ledger).collect()} == {"profile"}
