@@ -68,14 +68,15 @@ def shortest_hops(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-10,
+    tolerance: float = 1e-8,
     max_rounds: int = 500,
 ) -> DataFrame:
     """``node, rank`` for a weighted directed graph given as ``src, dst, weight``.
 
     Rank mass of nodes without out-edges (sinks) is spread evenly over all
     nodes, so ranks sum to 1. Rounds stop once no rank moves by more than
-    ``tolerance`` relative to its value.
+    ``tolerance`` relative to its value; the distance left to the fixed point
+    is then at most ``damping / (1 - damping)`` times that (about 5.7x).
     """
     weights = edges.groupBy("src", "dst").agg(F.sum("weight").alias("w"))
     out = weights.groupBy("src").agg(F.sum("w").alias("_out"))
