@@ -142,3 +142,18 @@ def test_run_all_stops_at_first_failure_and_still_records(spark, scratch_dir, sf
     assert "airport_reference.parquet, flight_search.parquet" in row["error"]
     assert ledger.where("step = 'run-all'").first()["executed_order"] == ["profile"]
     assert {r["resume_step"] for r in audit.runs_to_resume(ledger).collect()} == {"profile"}
+
+
+def test_classify_files_matches_names_exactly(spark):
+    names = spark.createDataFrame(
+        [("booking.parquet",), ("Booking.parquet",), ("flight_search.parquet",), ("events.2026.parquet",), ("notes",)],
+        "file_name string",
+    )
+    got = {r["file_name"]: (r["dataset"], r["domain"]) for r in ingest.classify_files(names).collect()}
+    assert got == {
+        "booking.parquet": ("booking", "fact"),
+        "Booking.parquet": ("Booking", "unknown"),
+        "flight_search.parquet": ("search", "fact"),
+        "events.2026.parquet": ("events.2026", "unknown"),
+        "notes": ("notes", "unknown"),
+    }
