@@ -8,6 +8,7 @@ lost executor recomputes at most a few rounds and plans stay small.
 
 from __future__ import annotations
 
+import itertools
 import posixpath
 import uuid
 
@@ -35,7 +36,7 @@ def _cut(df: DataFrame, observe: Column | None = None) -> DataFrame | tuple[Data
     return df.sparkSession.read.parquet(path), int(obs.get["value"] or 0)
 
 
-def shortest_hops(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def shortest_hops(edges: DataFrame) -> DataFrame:
     """``src, dst, hops``: least number of edges from ``src`` to each reachable ``dst != src``.
 
     Breadth-first search from every node at once: each round extends the
@@ -47,7 +48,7 @@ def shortest_hops(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     reached = arcs.withColumn("hops", F.lit(1))
     frontier = reached
     hops = 1
-    while hops < max_rounds:
+    while True:
         hops += 1
         candidates = (
             frontier.join(step, frontier["dst"] == step["_via"])
@@ -69,7 +70,6 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-8,
-    max_rounds: int = 500,
 ) -> DataFrame:
     """``node, rank`` for a weighted directed graph given as ``src, dst, weight``.
 
@@ -94,7 +94,7 @@ def pagerank(
         weights.join(out, "src").select(F.col("src"), F.col("dst"), (F.col("w") / F.col("_out")).alias("p"))
     )
     ranks = _cut(nodes.select("node", "sink", F.lit(1.0 / n).alias("rank")))
-    for round_no in range(1, max_rounds + 1):
+    for round_no in itertools.count(1):
         sink_mass = ranks.where("sink").agg(F.sum("rank")).first()[0] or 0.0
         inflow = (
             share.join(ranks.select(F.col("node").alias("src"), F.col("rank").alias("_r")), "src")
@@ -117,7 +117,7 @@ def pagerank(
     return ranks.select("node", "rank")
 
 
-def connected_components(memberships: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(memberships: DataFrame) -> DataFrame:
     """``node, component``: nodes linked through shared groups, labelled by their smallest node.
 
     ``memberships`` holds ``node, grp`` pairs; ``grp`` may be NULL for a node
@@ -134,7 +134,7 @@ def connected_components(memberships: DataFrame, max_rounds: int = 10_000) -> Da
     everyone = memberships.select("node").distinct()
     linked = pairs.select("node").distinct()
     labels = _cut(linked.withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
+    while True:
         group_label = pairs.join(labels, "node").groupBy("grp").agg(F.min("label").alias("_glabel"))
         offered = pairs.join(group_label, "grp").groupBy("node").agg(F.min("_glabel").alias("_offer"))
         stepped = labels.join(offered, "node", "left").select(
