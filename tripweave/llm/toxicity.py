@@ -169,19 +169,19 @@ def fit_toxicity(
     return fit_machine(buckets, [[index[b] for b in r["buckets"]] for r in sample], np.array([r["label"] for r in sample], float))
 
 
-def toxicity_scores(documents: DataFrame, machine: FactorizationMachine) -> DataFrame:
-    """``doc_id, score`` per row, from 0 to 1, higher for likelier toxic texts.
-
-    NULL and empty texts get the score of a text without any telling term.
-    Only the text enters a score; repeated rows stay repeated and other columns
-    are ignored.
-    """
+def toxicity_score(text: Column, machine: FactorizationMachine) -> Column:
+    """Score of a text from 0 to 1, higher for likelier toxic ones; NULL and empty texts have no telling term."""
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(machine.scores(texts.to_pylist()), pa.float64())
 
-    return documents.select("doc_id", score(F.coalesce("text", F.lit(""))).alias("score"))
+    return score(F.coalesce(text, F.lit("")))
+
+
+def toxicity_scores(documents: DataFrame, machine: FactorizationMachine) -> DataFrame:
+    """``doc_id, score`` per row. Only the text enters a score; repeated rows stay repeated, other columns are ignored."""
+    return documents.select("doc_id", toxicity_score(F.col("text"), machine).alias("score"))
 
 
 def toxicity_query(spark: SparkSession, source_dir: str) -> DataFrame:
