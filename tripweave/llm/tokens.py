@@ -12,10 +12,12 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +28,10 @@ MARKER = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 
 # A task starts a new table of marked words once it holds this many.
-MAX_TABLE_WORDS = 1_000_000
+MAX_TABLE_WORDS = 500_000
+
+# Characters or ids of several texts that are handled at once, to bound memory.
+PIECE_SIZE = 1_000_000
 
 _RUNS = re.compile(" ( *[^ ]*)")
 
@@ -83,6 +88,16 @@ def splits_at_markers(proto: bytes) -> bool:
 _tables: dict[int, MarkedWords] = {}
 
 
+def _pieces(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ranges of neighbouring texts of about ``PIECE_SIZE`` characters or ids each."""
+    edges = np.flatnonzero(np.diff(np.cumsum(sizes) // PIECE_SIZE)) + 1
+    yield from zip([0, *edges.tolist()], [*edges.tolist(), len(sizes)])
+
+
+def _joined(arrays: list[pa.Array], kind: pa.DataType) -> pa.Array:
+    return pa.concat_arrays(arrays) if arrays else pa.array([], kind)
+
+
 def _encode_batch(texts: list[str], proto: bytes) -> pa.Array:
     if not splits_at_markers(proto):
         return pa.array(load_model(proto).encode(texts, num_threads=1), pa.list_(pa.int32()))
@@ -126,7 +141,8 @@ def encode(text: Column, proto: bytes) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids_of(texts: pa.Array) -> pa.Array:
-        return _encode_batch(texts.to_pylist(), proto)
+        sizes = pc.utf8_length(texts).to_numpy(zero_copy_only=False)
+        return _joined([_encode_batch(texts[a:b].to_pylist(), proto) for a, b in _pieces(sizes)], pa.list_(pa.int32()))
 
     return ids_of(F.coalesce(text, F.lit("")))
 
@@ -136,7 +152,8 @@ def decode(ids: Column, proto: bytes) -> Column:
 
     @F.arrow_udf("string")
     def text_of(lists: pa.Array) -> pa.Array:
-        return _decode_batch(lists, proto)
+        sizes = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+        return _joined([_decode_batch(lists[a:b], proto) for a, b in _pieces(sizes)], pa.string())
 
     return text_of(ids)
 
