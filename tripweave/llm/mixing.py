@@ -27,7 +27,7 @@ WEIGHTS = (5.0, 2.0, 1.0)
 MAX_COPIES = 3
 
 # Documents rounded within one group; also the fan-in of the reduction tree.
-GROUP_ROWS = 10_000
+GROUP_ROWS = 2_000
 
 _WORD = r"[^\x20\x09-\x0D]+"
 
