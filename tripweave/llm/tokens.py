@@ -28,10 +28,10 @@ MARKER = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 
 # A task starts a new table of marked words once it holds this many.
-MAX_TABLE_WORDS = 500_000
+MAX_TABLE_WORDS = 250_000
 
 # Characters or ids of several texts that are handled at once, to bound memory.
-PIECE_SIZE = 1_000_000
+PIECE_SIZE = 500_000
 
 _RUNS = re.compile(" ( *[^ ]*)")
 

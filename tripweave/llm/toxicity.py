@@ -87,7 +87,7 @@ class FactorizationMachine:
         for word in set(_WORD.findall(text.lower())):
             rows = self.known.get(word)
             if rows is None:
-                if len(self.known) > 500_000:
+                if len(self.known) > 200_000:
                     self.known.clear()
                 rows = self.known[word] = tuple(self.index[b] for b in word_buckets(word) if b in self.index)
             found.update(rows)
