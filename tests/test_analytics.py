@@ -88,3 +88,11 @@ def test_top_k_plans_limit_before_the_shuffle(spark, sf001, query):
     # One limit per partition before the exchange, one after it.
     assert plan.count("WindowGroupLimit") >= 2
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_market_with_only_null_directions_has_share_zero(spark):
+    from tripweave.plans.analytics import roundtrip_share_by_market
+
+    searches = spark.createDataFrame([("TR", None)], "market string, direction_type string")
+    row = roundtrip_share_by_market(searches, searches.limit(0)).first()
+    assert row["search_roundtrip_share"] == 0 and row["booking_roundtrip_share"] is None

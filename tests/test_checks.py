@@ -74,3 +74,13 @@ def test_gate_writes_report_before_failing(spark, odd, scratch_dir):
 def test_gate_refuses_missing_tables(spark, scratch_dir):
     with pytest.raises(checks.QualityGateError, match="booking_enriched"):
         checks.quality_gate(spark, {"booking_clean": None, "search_clean": None}, scratch_dir)
+
+
+def test_gate_reports_missing_tables_before_it_fails(spark, scratch_dir):
+    from tripweave.plans.checks import MANDATORY_CHECKS, QualityGateError, quality_gate, read_report
+
+    with pytest.raises(QualityGateError):
+        quality_gate(spark, {"booking_clean": spark.range(1)}, scratch_dir)
+    report = read_report(spark, scratch_dir, "dq_report")
+    assert report["missing_tables"] == ["booking_enriched", "search_clean"] and report["status"] == "fail"
+    assert [c["status"] for c in report["checks"]] == ["skipped"] * len(MANDATORY_CHECKS)

@@ -42,3 +42,11 @@ def test_demand_forecast_has_four_weeks_per_series(spark, sf001):
     per_series = out.groupBy("provider_id", "market").count().select("count").distinct().collect()
     assert [r[0] for r in per_series] == [models.FORECAST_DAYS]
     assert out.where(F.col("forecast_bookings") < 0).count() == 0
+
+
+def test_propensity_scores_a_search_without_request_id(spark, odd):
+    t = mart.clean_inputs(spark, odd)
+    labelled = models.labelled_searches(t["search_clean"], t["booking_clean"])
+    assert t["search_clean"].where("request_id IS NULL").count() == 1
+    assert labelled.where("request_id IS NULL").count() == 1
+    assert labelled.count() == t["search_clean"].count()

@@ -157,3 +157,26 @@ def test_classify_files_matches_names_exactly(spark):
         "events.2026.parquet": ("events.2026", "unknown"),
         "notes": ("notes", "unknown"),
     }
+
+
+def test_queries_leave_their_table_and_reports(spark, sf001):
+    from tripweave.plans import pipeline, staging
+    from tripweave.plans.checks import read_report
+
+    stored = pipeline.store_booking_clean(spark, sf001)
+    assert "booking_clean" in stored.inputFiles()[0]
+    assert stored.count() == staging.booking_clean_query(spark, sf001).count()
+    before = _reports(spark)
+    landed, loaded = pipeline.land_run_query(spark, sf001).count(), pipeline.load_raw_query(spark, sf001).count()
+    new = {name: folder for folder, name in _reports(spark) - before}
+    assert len(read_report(spark, new["extract_upload_manifest"], "extract_upload_manifest")["files"]) == landed
+    assert len(read_report(spark, new["raw_table_manifest"], "raw_table_manifest")["tables"]) == loaded
+
+
+def _reports(spark):
+    import pathlib
+
+    from tripweave.session import workspace
+
+    root = pathlib.Path(workspace(spark).removeprefix("file:"))
+    return {(str(p.parent), p.stem) for p in root.rglob("*_manifest.json")}

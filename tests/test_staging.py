@@ -1,9 +1,12 @@
+import tempfile
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_matches_sql
+from tripweave.operators.curate import rank_versions_by_slice
 from tripweave.plans import staging, staging_sql
 
 CASES = [
@@ -66,28 +69,32 @@ def test_rebalanced_inputs_give_the_same_tables(spark, sf01, monkeypatch):
         assert_matches_sql(staging.clean_table(raw, spec), clean_sql, sf01)
 
 
-@pytest.mark.parametrize("spec,sql", [
-    (staging.BOOKING, staging_sql.BOOKING_ANNOTATED_SQL),
-    (staging.SEARCH, staging_sql.SEARCH_ANNOTATED_SQL),
-], ids=["booking", "search"])
-def test_hot_keys_ranked_through_global_sort(spark, odd, monkeypatch, spec, sql):
-    from tripweave.operators import curate
-
-    # A tiny threshold sends every repeated key down the global-sort path.
-    monkeypatch.setattr(curate, "HOT_KEY_ROWS", 1)
-    annotated = staging.annotated_table(staging.read_source(spark, odd, spec.name), spec)
-    assert_matches_sql(annotated, sql, odd)
-
-
-def test_global_sort_ranks_one_huge_key_across_partitions(spark):
-    from tripweave.operators.curate import rank_versions_split_hot
-
-    rows = [("hot", i, i) for i in range(5000)] + [("cold", 1, 0), ("cold", 2, 1), (None, 5, 2)]
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_versions_of_one_huge_key_get_every_rank_once(spark, sf01, adaptive):
+    # Made for the test: every search of the table ten times, all under the placeholder id.
+    raw = staging.read_source(spark, sf01, "search").withColumn("request_id", F.lit("00000000-0000-0000-0000-000000000000"))
+    raw = raw.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(10)))).drop("copy")
+    path = tempfile.mkdtemp(prefix="tripweave-hot-") + "/search"
+    raw.write.parquet(path)
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    try:
+        ranks = staging.annotated_table(spark.read.parquet(path), staging.SEARCH).select("version_rank")
+        n = spark.read.parquet(path).count()
+        assert n >= 150_000
+        got = ranks.agg(F.count("*"), F.countDistinct("version_rank"), F.min("version_rank"), F.max("version_rank")).first()
+        assert tuple(got) == (n, n, 1, n)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+
+
+def test_ranks_add_up_over_slices_and_null_times(spark):
+    rows = [("hot", i, i) for i in range(500)] + [("hot", None, 7), ("cold", 1, 0), ("cold", 2, 1), (None, 5, 2), (None, None, 3)]
     df = spark.createDataFrame(rows, "k string, t long, rid long").repartition(7)
-    ranked = rank_versions_split_hot(df, "k", ["t"], tiebreak=["rid"], hot_rows=10)
+    ranked = rank_versions_by_slice(df, "k", ["t"], F.floor(F.col("t") / 100), tiebreak=["rid"])
     got = {(r["k"], r["t"]): r["version_rank"] for r in ranked.collect()}
-    assert all(got[("hot", i)] == 5000 - i for i in range(5000))
-    assert got[("cold", 2)] == 1 and got[("cold", 1)] == 2 and got[(None, 5)] == 1
+    assert all(got[("hot", i)] == 500 - i for i in range(500)) and got[("hot", None)] == 501
+    assert (got[("cold", 2)], got[("cold", 1)], got[(None, 5)], got[(None, None)]) == (1, 2, 1, 2)
 
 
 @settings(max_examples=5, deadline=None)

@@ -64,11 +64,13 @@ def latest_per_key(
     """One row per key (NULL is a key): the newest version, plus its version count.
 
     Columns keep ``df``'s order. ``tiebreak`` columns settle rows tied on
-    ``order``; without them fully tied rows resolve arbitrarily.
+    ``order``, then the remaining columns do.
     """
-    payload = [c for c in df.columns if c not in keys]
-    winner = F.max_by(F.struct(*[F.col(c) for c in payload]), newest_first_key(order, tiebreak))
-    aggs = [winner.alias("_winner")]
+    # Columns after the version order only matter between tied rows, so the newest
+    # row is the maximum of one struct that holds every column once.
+    first = [*order, *tiebreak]
+    payload = [*first, *(c for c in df.columns if c not in keys and c not in first)]
+    aggs = [F.max(newest_first_key(payload)).alias("_winner")]
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
     out = df.groupBy(*keys).agg(*aggs)
@@ -112,57 +114,33 @@ def rank_versions(
     return df.withColumn(rank_as, F.row_number().over(window).cast("long"))
 
 
-# Keys with more rows than this are ranked through a global sort instead of a
-# window, so no single task has to sort one key's rows.
-HOT_KEY_ROWS = 2_000_000
-_POSITION_BITS = 33
-
-
-def rank_versions_split_hot(
+def rank_versions_by_slice(
     df: DataFrame,
     key: str,
     order: Sequence[str],
+    slice_of: Column,
     rank_as: str = "version_rank",
     tiebreak: Sequence[str] = (),
-    hot_rows: int | None = None,
 ) -> DataFrame:
-    """``rank_versions`` that stays parallel when one key holds a large share of the rows.
-
-    Keys with at most ``hot_rows`` rows are ranked with a window as usual.
-    The few keys above it (at most ``rows / hot_rows`` of them, so their list
-    is small) are ranked through a range-partitioned global sort, which
-    spreads one key over many tasks: a row's rank is its position in its sort
-    partition plus the rows of the same key in earlier partitions. The ``order``
-    and ``tiebreak`` columns must order each key's rows totally.
+    """``rank_versions`` for one key column, parallel within a key.
+
+    ``slice_of`` cuts the range of the first ``order`` column into slices, such
+    as hours; it must grow with that column and be NULL where it is. A row's
+    rank is its position within its key's slice plus the key's rows in newer
+    slices, so a key that holds a large share of all rows is ranked by as many
+    tasks as it has slices. Only counts are needed of the other slices.
     """
-    hot_rows = HOT_KEY_ROWS if hot_rows is None else hot_rows
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_key_rows"))
-    # At most rows / hot_rows keys can exceed the threshold: a bounded list.
-    hot = F.broadcast(counts.where(F.col("_key_rows") > hot_rows).select(F.col(key).alias("_hot_key")))
-    is_hot = df[key].eqNullSafe(hot["_hot_key"])
-    normal = rank_versions(df.join(hot, is_hot, "left_anti"), [key], order, rank_as, tiebreak)
-    hot_rows_df = df.join(hot, is_hot, "left_semi")
-    sort_cols = [F.col(key).asc_nulls_first()] + [F.col(c).desc_nulls_last() for c in [*order, *tiebreak]]
-    located = hot_rows_df.orderBy(*sort_cols).withColumn("_mid", F.monotonically_increasing_id())
-    located = located.withColumn("_part", F.shiftright("_mid", _POSITION_BITS)).withColumn(
-        "_pos", F.col("_mid") - F.shiftleft(F.col("_part"), _POSITION_BITS)
-    )
-    per_part = located.groupBy(key, "_part").agg(
-        F.min("_pos").alias("_first_pos"), F.count(F.lit(1)).alias("_part_rows")
-    )
-    earlier = F.coalesce(
-        F.sum("_part_rows").over(Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0),
+    sliced = df.withColumn("_slice", slice_of)
+    newer = Window.partitionBy("_key").orderBy(F.col("_of").desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    before = (
+        sliced.groupBy(F.col(key).alias("_key"), F.col("_slice").alias("_of"))
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .select("_key", "_of", F.coalesce(F.sum("_rows").over(newer), F.lit(0)).alias("_before"))
     )
-    # Keys are contiguous in the sort, so there are at most (hot keys + sort
-    # partitions) key/partition pairs: a small table, safe to broadcast.
-    offsets = F.broadcast(
-        per_part.select(F.col(key).alias("_ok"), F.col("_part").alias("_op"), "_first_pos", earlier.alias("_before"))
+    ranked = rank_versions(sliced, [key, "_slice"], order, "_within", tiebreak)
+    return ranked.join(before, F.col(key).eqNullSafe(F.col("_key")) & F.col("_slice").eqNullSafe(F.col("_of"))).select(
+        *df.columns, (F.col("_before") + F.col("_within")).cast("long").alias(rank_as)
     )
-    ranked_hot = located.join(
-        offsets, located[key].eqNullSafe(offsets["_ok"]) & (located["_part"] == offsets["_op"])
-    ).withColumn(rank_as, (F.col("_pos") - F.col("_first_pos") + 1 + F.col("_before")).cast("long"))
-    return normal.unionByName(ranked_hot.select(*df.columns, rank_as))
 
 
 def clean_rows(flagged: DataFrame, reason: str, flag: str = IS_LATEST) -> DataFrame:

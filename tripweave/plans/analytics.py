@@ -154,7 +154,7 @@ def top_routes_per_market(search_clean: DataFrame, top: int = 5) -> DataFrame:
 
 def roundtrip_share_by_market(search_clean: DataFrame, booking_enriched: DataFrame) -> DataFrame:
     """Round-trip share of clean searches and of mart bookings per market."""
-    roundtrip = (F.col("direction_type") == "roundtrip").cast("long")
+    roundtrip = F.coalesce((F.col("direction_type") == "roundtrip").cast("long"), F.lit(0))
     searches = search_clean.select(
         "market", F.lit(1).alias("s"), roundtrip.alias("s_rt"), F.lit(0).alias("b"), F.lit(0).cast("long").alias("b_rt")
     )

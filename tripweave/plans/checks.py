@@ -112,10 +112,15 @@ def quality_gate(
     """Evaluate the checks, write the report, then fail if any check failed.
 
     Returns ``name, status, message, metric_value, expected_value``. The report
-    (``dq_report``) holds the same rows plus the overall status.
+    (``dq_report``) holds the same rows plus the overall status. When a table is
+    missing, it names the table and lists every check as skipped.
     """
     missing = sorted(t for t in CHECKED_TABLES if tables.get(t) is None)
     if missing:
+        skipped = [{"name": c.name, "status": "skipped"} for c in MANDATORY_CHECKS]
+        write_report(
+            spark, report_dir, "dq_report", {"status": "fail", "failed_checks": [], "missing_tables": missing, "checks": skipped}
+        )
         raise QualityGateError("quality gate skipped, tables missing: " + ", ".join(missing))
     results = evaluate_checks(spark, tables, MANDATORY_CHECKS)
     rows = results.collect()

@@ -12,7 +12,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripweave.functions import utc_date
@@ -28,8 +28,8 @@ NUMERIC_FEATURES = (
 )
 
 
-def search_features(search_clean: DataFrame) -> DataFrame:
-    """Model inputs per clean search; missing values become explicit indicator features."""
+def search_features(search_clean: DataFrame, *kept: Column) -> DataFrame:
+    """Model inputs per clean search and the ``kept`` columns; missing values become explicit indicator features."""
     price = F.when(~F.isnan("cheapest_price") & (F.col("cheapest_price") >= 0), F.col("cheapest_price"))
     search_day = utc_date("created_at")
     return search_clean.select(
@@ -41,18 +41,17 @@ def search_features(search_clean: DataFrame) -> DataFrame:
         F.coalesce(F.col("flight_count"), F.lit(0)).cast("double").alias("flight_count"),
         F.coalesce(F.datediff("departure_date", search_day), F.lit(0)).cast("double").alias("lead_days"),
         F.coalesce(F.datediff("return_date", "departure_date"), F.lit(0)).cast("double").alias("trip_days"),
-        F.coalesce(F.hour("created_at"), F.lit(0)).cast("double").alias("search_hour"),
+        F.coalesce(F.floor(F.unix_seconds("created_at") / 3600) % 24, F.lit(0)).cast("double").alias("search_hour"),
         F.col("user_id").isNull().cast("double").alias("anonymous"),
         price.isNull().cast("double").alias("price_missing"),
+        *kept,
     )
 
 
 def labelled_searches(search_clean: DataFrame, booking_clean: DataFrame) -> DataFrame:
     """Search features with ``label`` 1.0 when a clean booking carries the search's request id."""
-    flagged = with_booked_flag(search_clean, booking_clean).select(
-        "request_id", F.col("_booked").cast("double").alias("label")
-    )
-    return search_features(search_clean).join(flagged, "request_id")
+    flagged = with_booked_flag(search_clean, booking_clean)
+    return search_features(flagged, F.col("_booked").cast("double").alias("label"))
 
 
 def propensity_pipeline(max_iter: int = 50, reg: float = 0.01) -> Pipeline:

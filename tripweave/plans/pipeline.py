@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripweave.operators.tables import TableStore, upsert
-from tripweave.plans import checks, mart, staging
+from tripweave.plans import mart, staging
 from tripweave.plans.checks import QualityGateError, quality_gate, write_report
 from tripweave.session import fresh_workspace, run_concurrently
 from tripweave.sources.catalog import REQUIRED_SOURCES
@@ -214,23 +214,65 @@ def profile_sources_query(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def land_run_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Land every source dataset under a new run directory and return the manifest."""
-    return land_run(spark, source_dir, fresh_workspace(spark, "landing"))
+    """Land every source dataset under a new run directory, write the landing manifest and return it."""
+    root = fresh_workspace(spark, "landing")
+    manifest = land_run(spark, source_dir, root)
+    write_report(spark, root, "extract_upload_manifest", {"files": [r.asDict() for r in manifest.collect()]})
+    return manifest
 
 
 def load_raw_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Land one run and load its datasets as the raw tables; return the load report."""
+    """Land one run, load its datasets as the raw tables, write the load report and return it."""
     root = fresh_workspace(spark, "load")
     landing_root = posixpath.join(root, "landing")
     manifest = [r.asDict() for r in land_run(spark, source_dir, landing_root).collect()]
-    return load_raw(spark, manifest, landing_root, TableStore(spark, root))
+    loaded = load_raw(spark, manifest, landing_root, TableStore(spark, root))
+    write_report(spark, root, "raw_table_manifest", {"tables": [r.asDict() for r in loaded.collect()]})
+    return loaded
+
+
+def _stored(layer: str, table: str, rows: DataFrame) -> DataFrame:
+    """Replace a stored table with ``rows`` and return it as stored."""
+    store = TableStore(rows.sparkSession, fresh_workspace(rows.sparkSession, "tables"))
+    store.replace(layer, table, rows)
+    return store.read(layer, table)
+
+
+def store_provider_clean(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace the stored provider dimension."""
+    return _stored(STAGING, "provider_clean", staging.provider_clean_query(spark, source_dir))
+
+
+def store_airport_reference_clean(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace the stored airport dimension."""
+    return _stored(STAGING, "airport_reference_clean", staging.airport_reference_clean_query(spark, source_dir))
+
+
+def store_booking_clean(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace the stored clean bookings."""
+    return _stored(STAGING, "booking_clean", staging.booking_clean_query(spark, source_dir))
+
+
+def store_booking_reject(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace the stored booking rejects."""
+    return _stored(STAGING, "booking_reject", staging.booking_reject_query(spark, source_dir))
+
+
+def store_search_clean(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace the stored clean searches."""
+    return _stored(STAGING, "search_clean", staging.search_clean_query(spark, source_dir))
+
+
+def store_search_reject(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace the stored search rejects."""
+    return _stored(STAGING, "search_reject", staging.search_reject_query(spark, source_dir))
+
+
+def store_booking_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace the stored booking mart."""
+    return _stored(MART, MART_TABLE, mart.booking_enriched_query(spark, source_dir))
 
 
 def run_all_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the whole flow once in a fresh workspace; return one row per step."""
     return run_all(spark, source_dir, fresh_workspace(spark, "runs"))
-
-
-def gate_from_store(spark: SparkSession, store: TableStore, report_dir: str) -> DataFrame:
-    """The quality gate over stored tables; fails, skipping the checks, when any is missing."""
-    return checks.quality_gate(spark, stored_checked_tables(store), report_dir)

@@ -35,7 +35,7 @@ from tripweave.operators.curate import (
     clean_rows,
     flag_latest,
     latest_per_key,
-    rank_versions_split_hot,
+    rank_versions_by_slice,
     reject_rows,
     with_row_id,
 )
@@ -232,7 +232,8 @@ def annotated_with_ids(raw: DataFrame, spec: FeedSpec) -> DataFrame:
 
 def annotated_table(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     """Every raw row typed, with ``quality_reason`` and ``version_rank`` (1 = newest)."""
-    ranked = rank_versions_split_hot(annotated_with_ids(raw, spec), spec.key, spec.order, tiebreak=spec.tiebreak)
+    hour = F.date_trunc("hour", spec.order[0])
+    ranked = rank_versions_by_slice(annotated_with_ids(raw, spec), spec.key, spec.order, hour, tiebreak=spec.tiebreak)
     return ranked.select(*spec.columns, QUALITY_REASON, "version_rank")
 
 
