@@ -94,7 +94,8 @@ class FactorizationMachine:
         return sorted(found)
 
     def scores(self, texts: list[str]) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.margins([self.telling(t) for t in texts]), -30, 30)))
+        with np.errstate(over="ignore"):
+            return 1 / (1 + np.exp(-self.margins([self.telling(t) for t in texts])))
 
 
 def fit_machine(
