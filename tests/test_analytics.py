@@ -9,6 +9,8 @@ from tripweave.plans import analytics, analytics_sql
 from tripweave.plans.mart_sql import CLEAN_TABLES_CTE
 
 CASES = [
+    (analytics.provider_revenue_daily_query, analytics_sql.PROVIDER_REVENUE_DAILY_SQL),
+    (analytics.searcher_retention_weekly_query, analytics_sql.SEARCHER_RETENTION_WEEKLY_SQL),
     (analytics.conversion_by_market_day_query, analytics_sql.CONVERSION_BY_MARKET_DAY_SQL),
     (analytics.provider_share_query, analytics_sql.PROVIDER_SHARE_SQL),
     (analytics.route_search_demand_daily_query, analytics_sql.ROUTE_SEARCH_DEMAND_DAILY_SQL),

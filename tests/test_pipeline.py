@@ -180,3 +180,12 @@ def _reports(spark):
 
     root = pathlib.Path(workspace(spark).removeprefix("file:"))
     return {(str(p.parent), p.stem) for p in root.rglob("*_manifest.json")}
+
+
+def test_a_run_leaves_its_evidence(spark, sf001):
+    from tripweave.plans.audit import CHECK_NAMES
+    from tripweave.plans.pipeline import run_with_evidence_query
+
+    got = {r["check_name"]: r["status"] for r in run_with_evidence_query(spark, sf001).collect()}
+    assert set(got) == set(CHECK_NAMES)
+    assert {status for name, status in got.items() if name != "dq_overall_status_pass"} == {"pass"}

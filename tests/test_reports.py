@@ -50,3 +50,19 @@ def test_schema_conformance_reports_every_expected_column(spark, odd):
 def test_hot_key_plan_limits_before_shuffle(spark, sf001):
     plan = reports.hot_key_report_query(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_feed_lateness_quantiles(spark, sf001):
+    from tripweave.plans.reports import feed_lateness_report_query
+
+    groups = {}
+    for feed, created, received in spark.read.parquet(f"{sf001}/feed_arrival.parquet").select("feed", "created_at", "received_at").collect():
+        groups.setdefault((feed, received // 86_400_000_000_000), []).append(None if created is None else received - created)
+    got = feed_lateness_report_query(spark, sf001).collect()
+    assert len(got) == len(groups)
+    for r in got:
+        rows = groups[(r["feed"], r["received_date"].toordinal() - 719163)]
+        late = sorted(x for x in rows if x is not None)
+        at = lambda per_mille: late[-(-len(late) * per_mille // 1000) - 1] / 1e9 if late else None
+        assert (r["arrivals"], r["undated"]) == (len(rows), len(rows) - len(late))
+        assert [r["median_lateness"], r["p99_lateness"], r["p999_lateness"], r["max_lateness"]] == [at(500), at(990), at(999), at(1000)]

@@ -126,13 +126,12 @@ def merge_by_key(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """
     columns = target.columns
     src = source.select(
-        F.col(key).alias("__src_key"), *[F.col(c).alias(f"__src_{c}") for c in columns], F.lit(True).alias("__matched")
+        F.col(key).alias("__src_key"), *[F.col(c).alias(f"__src_{c}") for c in columns], F.lit(True).alias("__from_source")
     )
-    updated = target.join(src, target[key] == src["__src_key"], "left").select(
-        *[F.when(F.col("__matched"), F.col(f"__src_{c}")).otherwise(target[c]).alias(c) for c in columns]
+    # NULL keys match nothing, so such rows of either side come out as they are.
+    return target.join(src, target[key] == src["__src_key"], "full").select(
+        *[F.when(F.col("__from_source"), F.col(f"__src_{c}")).otherwise(target[c]).alias(c) for c in columns]
     )
-    inserted = source.join(target.select(F.col(key).alias("__tgt_key")).distinct(), F.col(key) == F.col("__tgt_key"), "left_anti")
-    return updated.unionByName(inserted.select(*columns))
 
 
 def upsert(store: TableStore, layer: str, table: str, source: DataFrame, key: str, schema: StructType) -> int:

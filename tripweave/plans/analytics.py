@@ -439,3 +439,40 @@ def route_conversion_funnel_query(spark: SparkSession, source_dir: str) -> DataF
     raw_search = read_source(spark, source_dir, "search")
     t = _clean(spark, source_dir)
     return route_conversion_funnel(raw_search, t["search_clean"], t["booking_clean"])
+
+
+def provider_revenue_daily(booking_clean: DataFrame) -> DataFrame:
+    """Bookings, those without a usable total, and the sum of the others per provider, currency and UTC day."""
+    priced = F.col("total").isNotNull() & ~F.isnan("total")
+    return booking_clean.groupBy("provider_id", "currency", utc_date("created_at").alias("booking_date")).agg(
+        F.count(F.lit(1)).alias("bookings"),
+        F.count_if(~priced).alias("unpriced"),
+        F.coalesce(F.sum(F.when(priced, F.col("total"))), F.lit(0.0)).alias("revenue"),
+    )
+
+
+def provider_revenue_daily_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily clean booking totals per provider and currency, for finance reconciliation."""
+    return provider_revenue_daily(staging.booking_clean_query(spark, source_dir))
+
+
+def searcher_retention_weekly(search_clean: DataFrame) -> DataFrame:
+    """Share of the users who first searched in a week that searched again in each later week."""
+    monday = F.date_sub(utc_date("created_at"), F.weekday(utc_date("created_at")))
+    weeks = (
+        search_clean.where(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
+        .select("user_id", monday.alias("week"))
+        .distinct()
+    )
+    first = F.min("week").over(Window.partitionBy("user_id"))
+    later = weeks.withColumn("cohort_week", first).groupBy(
+        "cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_later")
+    )
+    cohort = Window.partitionBy("cohort_week")
+    everyone = F.max(F.when(F.col("weeks_later") == 0, F.col("active_users"))).over(cohort)
+    return later.agg(F.count(F.lit(1)).alias("active_users")).withColumn("retention", F.col("active_users") / everyone)
+
+
+def searcher_retention_weekly_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly retention of searching users by the week of their first search."""
+    return searcher_retention_weekly(staging.search_clean_query(spark, source_dir))

@@ -131,3 +131,21 @@ SELECT origin, destination, CAST(sum(raw_searches) AS BIGINT) AS raw_searches,
   CASE WHEN sum(clean_searches) > 0 THEN sum(booked_searches) / sum(clean_searches) END AS search_to_booking_rate
 FROM f GROUP BY origin, destination
 """
+
+PROVIDER_REVENUE_DAILY_SQL = CLEAN_TABLES_CTE + """
+SELECT provider_id, currency, CAST(created_at AS DATE) AS booking_date, count(*) AS bookings,
+  count(*) FILTER (WHERE total IS NULL OR isnan(total)) AS unpriced,
+  coalesce(sum(total) FILTER (WHERE total IS NOT NULL AND NOT isnan(total)), 0) AS revenue
+FROM b GROUP BY ALL
+"""
+
+SEARCHER_RETENTION_WEEKLY_SQL = CLEAN_TABLES_CTE + """
+, w AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('week', created_at) AS DATE) AS week
+  FROM s WHERE user_id IS NOT NULL AND created_at IS NOT NULL
+), c AS (SELECT user_id, min(week) AS cohort_week FROM w GROUP BY user_id)
+, n AS (SELECT cohort_week, count(*) AS users FROM c GROUP BY cohort_week)
+SELECT c.cohort_week, CAST(date_diff('day', c.cohort_week, w.week) / 7 AS INT) AS weeks_later,
+  count(*) AS active_users, count(*) / max(n.users) AS retention
+FROM w JOIN c ON w.user_id = c.user_id JOIN n ON n.cohort_week = c.cohort_week GROUP BY ALL
+"""

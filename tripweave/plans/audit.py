@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripweave.plans.pipeline import RUN_ALL_STEP, STEP_ORDER
+from tripweave.plans.steps import RUN_ALL_STEP, STEP_ORDER
 from tripweave.sources.catalog import read_table
 
 PASS, FAIL, PENDING = "pass", "fail", "pending"

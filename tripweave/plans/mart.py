@@ -1,7 +1,7 @@
 """The booking mart: each clean booking joined to its search, provider and airports.
 
-The search join is fact-to-fact and shuffles both sides on ``request_id``;
-adaptive execution splits the booking side of a hot request id. The provider
+The search join is fact-to-fact and shuffles both sides on the request id, so
+that adaptive execution can split the bookings of a hot id. The provider
 and airport dimensions are broadcast after their size is checked.
 """
 
@@ -78,8 +78,11 @@ def booking_enriched(
     airport_reference_clean: DataFrame,
 ) -> DataFrame:
     """The 35-column mart. Every clean booking stays; a missing match gives NULLs."""
+    # The clean searches come out of an aggregate that is already partitioned by
+    # request_id. As an expression, the key gets a shuffle of its own, without
+    # which adaptive execution does not split skewed partitions.
     searches = search_clean.select(
-        F.col("request_id").alias("_search_request_id"),
+        F.concat("request_id", F.lit("")).alias("_search_request_id"),
         *[F.col(src).alias(dst) for src, dst in SEARCH_MART_COLUMNS.items()],
     )
     bookings = booking_clean.withColumnRenamed("created_at", "booking_created_at").withColumnRenamed(

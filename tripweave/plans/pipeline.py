@@ -6,7 +6,8 @@ persisted and both halves of its clean/reject split are written from them. The m
 from the *stored* clean tables, which cuts the lineage back to the raw scans.
 
 ``run_all`` runs the five steps in order, stops at the first failure and
-appends one ledger row per step plus a ``run-all`` row, whatever happens.
+appends one ledger row per step plus a ``run-all`` row, whatever happens. It
+then audits the run's ledger rows and leaves the outcome as its evidence report.
 """
 
 from __future__ import annotations
@@ -21,7 +22,9 @@ from pyspark.sql import functions as F
 
 from tripweave.operators.tables import TableStore, upsert
 from tripweave.plans import mart, staging
-from tripweave.plans.checks import QualityGateError, quality_gate, write_report
+from tripweave.plans.audit import audit_runs
+from tripweave.plans.checks import QualityGateError, quality_gate, read_report, write_report
+from tripweave.plans.steps import RUN_ALL_STEP, STEP_ORDER
 from tripweave.session import fresh_workspace, run_concurrently
 from tripweave.sources.catalog import REQUIRED_SOURCES
 from tripweave.sources.ingest import land_run, load_raw, new_run_id, profile, scan_sources
@@ -33,9 +36,6 @@ MART_TABLE = "booking_enriched"
 REPLACE = "replace"
 UPSERT = "upsert"
 
-STEP_ORDER = ("profile", "extract-upload", "load-raw", "transform", "dq")
-RUN_ALL_STEP = "run-all"
-
 TRANSFORM_REPORT_SCHEMA = "layer string, table_name string, row_count long"
 LEDGER_SCHEMA = (
     "run_key string, scope string, seq int, step string, report_ok boolean, run_id string, "
@@ -194,6 +194,15 @@ def run_all(
         LEDGER_SCHEMA,
     )
     ledger.coalesce(1).write.mode("append").parquet(posixpath.join(root, "ledger"))
+    evidence = [r.asDict() for r in audit_runs(ledger).select("check_name", "status").collect()]
+    failed_checks = sum(r["status"] == "fail" for r in evidence)
+    write_report(
+        spark, report_dir, "run_evidence",
+        {
+            "run_id": run_id, "status": "fail" if failed_checks else "pass", "checks": evidence,
+            "counts": {"fail": failed_checks, "pass": sum(r["status"] == "pass" for r in evidence)},
+        },
+    )
     return spark.createDataFrame([(s[0], s[1], s[2], s[3], s[4]) for s in steps], STEPS_SCHEMA)
 
 
@@ -273,6 +282,15 @@ def store_booking_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
     return _stored(MART, MART_TABLE, mart.booking_enriched_query(spark, source_dir))
 
 
+def run_with_evidence_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the whole flow once in a fresh workspace; return the run's audit checks from its evidence report."""
+    root = fresh_workspace(spark, "runs")
+    run_all(spark, source_dir, root)
+    run_id = spark.read.parquet(posixpath.join(root, "ledger")).select("run_id").first()[0]
+    evidence = read_report(spark, posixpath.join(root, "reports", run_id), "run_evidence")
+    return spark.createDataFrame([(c["check_name"], c["status"]) for c in evidence["checks"]], "check_name string, status string")
+
+
 def run_all_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the whole flow once in a fresh workspace; return one row per step."""
     return run_all(spark, source_dir, fresh_workspace(spark, "runs"))

@@ -18,7 +18,7 @@ from tripweave.operators.curate import IS_LATEST
 from tripweave.operators.enrich import guarded_broadcast
 from tripweave.plans import mart, staging
 from tripweave.plans.staging import BOOKING, QUALITY_REASON, SEARCH, SUPERSEDED
-from tripweave.sources.catalog import REQUIRED_SOURCES, read_source
+from tripweave.sources.catalog import REQUIRED_SOURCES, read_source, read_table
 
 CLEAN = "clean"
 FEEDS = (BOOKING, SEARCH)
@@ -613,3 +613,33 @@ def mart_duplicate_bookings_query(spark: SparkSession, source_dir: str) -> DataF
     tables = mart.clean_inputs(spark, source_dir)
     return mart_duplicate_bookings(tables, mart.booking_enriched_from(tables))
 
+
+def feed_lateness_report(arrivals: DataFrame) -> DataFrame:
+    """How many seconds after their creation rows arrive, per feed and UTC day of receipt.
+
+    Quantiles are exact: equal latenesses are counted first, and the running
+    count gives the smallest lateness that enough rows do not exceed.
+    """
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("received_at") / F.lit(86_400_000_000_000)).cast("int"))
+    late = F.col("received_at") - F.col("created_at")
+    counted = arrivals.groupBy("feed", day.alias("received_date"), late.alias("late")).agg(F.count(F.lit(1)).alias("n"))
+    group = Window.partitionBy("feed", "received_date")
+    dated = F.when(F.col("late").isNotNull(), F.col("n")).otherwise(0)
+    running = counted.withColumns(
+        {"up_to": F.sum(dated).over(group.orderBy(F.col("late").asc_nulls_first())), "all": F.sum(dated).over(group)}
+    )
+
+    def quantile(per_mille: int) -> Column:
+        return F.min(F.when(F.col("up_to") * 1000 >= F.col("all") * per_mille, F.col("late"))) / 1e9
+
+    return running.groupBy("feed", "received_date").agg(
+        F.sum("n").alias("arrivals"),
+        F.sum(F.when(F.col("late").isNull(), F.col("n")).otherwise(0)).alias("undated"),
+        quantile(500).alias("median_lateness"), quantile(990).alias("p99_lateness"), quantile(999).alias("p999_lateness"),
+        (F.max("late") / 1e9).alias("max_lateness"),
+    )
+
+
+def feed_lateness_report_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lateness of the search and booking feeds per day, to size how long streaming state is kept."""
+    return feed_lateness_report(read_table(spark, source_dir, "feed_arrival"))
