@@ -35,8 +35,8 @@ def test_empty_tables_give_zero_metrics(spark):
         spark,
         {"t": empty},
         [
-            RowCheck("same", "t", "m", lambda: F.col("origin") == F.col("destination")),
-            GrainCheck("grain", "t", "m", "booking_id"),
+            RowCheck("same", "t", lambda: F.col("origin") == F.col("destination")),
+            GrainCheck("grain", "t", "booking_id"),
         ],
     ).collect()
     assert [(r["name"], r["metric_value"], r["status"]) for r in result] == [("same", 0, "pass"), ("grain", 0, "pass")]
@@ -48,15 +48,15 @@ def test_broken_check_fails_alone(spark):
         spark,
         {"t": df},
         [
-            RowCheck("negative", "t", "no negatives.", lambda: F.col("x") < 0),
-            RowCheck("broken", "t", "cannot run.", lambda: F.col("missing_column") > 0),
-            GrainCheck("grain", "t", "unique k.", "k"),
+            RowCheck("negative", "t", lambda: F.col("x") < 0),
+            RowCheck("broken", "t", lambda: F.col("missing_column") > 0),
+            GrainCheck("grain", "t", "k"),
         ],
     ).collect()
     by_name = {r["name"]: r for r in result}
     assert by_name["negative"]["metric_value"] == 1 and by_name["negative"]["status"] == "fail"
     assert by_name["broken"]["metric_value"] is None and by_name["broken"]["status"] == "fail"
-    assert by_name["broken"]["message"] == "cannot run. Query execution failed."
+    assert by_name["broken"]["message"] == "t: unknown number of rows at fault"
     assert by_name["grain"]["metric_value"] == 1
 
 
@@ -77,10 +77,11 @@ def test_gate_refuses_missing_tables(spark, scratch_dir):
 
 
 def test_gate_reports_missing_tables_before_it_fails(spark, scratch_dir):
-    from tripweave.plans.checks import MANDATORY_CHECKS, QualityGateError, quality_gate, read_report
+    from tripweave.plans.checks import QualityGateError, quality_gate, read_report
 
     with pytest.raises(QualityGateError):
         quality_gate(spark, {"booking_clean": spark.range(1)}, scratch_dir)
     report = read_report(spark, scratch_dir, "dq_report")
-    assert report["missing_tables"] == ["booking_enriched", "search_clean"] and report["status"] == "fail"
-    assert [c["status"] for c in report["checks"]] == ["skipped"] * len(MANDATORY_CHECKS)
+    assert report["status"] == "fail"
+    assert [(c["name"], c["status"], c["metric_value"]) for c in report["checks"]] == [("mandatory_business_rules", "fail", None)]
+    assert "booking_enriched, search_clean" in report["checks"][0]["message"]

@@ -30,7 +30,6 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 class RowCheck:
     name: str
     table: str
-    message: str
     predicate: Callable[[], Column]
     key: str | None = None
 
@@ -39,7 +38,6 @@ class RowCheck:
 class GrainCheck:
     name: str
     table: str
-    message: str
     key: str
 
 
@@ -134,7 +132,7 @@ def evaluate_checks(
             (
                 c.name,
                 "pass" if metric == 0 and not failed else "fail",
-                f"{c.message} Query execution failed." if failed else c.message,
+                result_message(c, metric),
                 metric,
                 0,
                 errors.get(c.name),
@@ -143,6 +141,12 @@ def evaluate_checks(
     return spark.createDataFrame(results, RESULT_SCHEMA)
 
 
+def result_message(check: Check, metric: int | None) -> str:
+    """What was counted, where, and how many."""
+    counted = f"values of {check.key} held by several rows" if isinstance(check, GrainCheck) else "rows at fault"
+    return f"{check.table}: {'unknown number of' if metric is None else metric} {counted}"
+
+
 def violation_rows(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """The rows behind each metric: ``check_name, record_key, row_count``.
 

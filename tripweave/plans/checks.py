@@ -30,61 +30,55 @@ def _direction_mismatch():
     )
 
 
-# Check names and messages, as the run reports print them.
+# Check names, as the run reports print them.
 MANDATORY_CHECKS = (
     RowCheck(
         "booking_origin_destination_not_equal", "booking_clean",
-        "booking_clean must not contain origin = destination.",
         lambda: F.col("origin") == F.col("destination"), "booking_id",
     ),
     RowCheck(
         "search_origin_destination_not_equal", "search_clean",
-        "search_clean must not contain origin = destination.",
         lambda: F.col("origin") == F.col("destination"), "request_id",
     ),
     RowCheck(
         "booking_direction_consistency", "booking_clean",
-        "booking_clean direction_type must match return_date nullability.",
         _direction_mismatch, "booking_id",
     ),
     RowCheck(
         "search_direction_consistency", "search_clean",
-        "search_clean direction_type must match return_date nullability.",
         _direction_mismatch, "request_id",
     ),
     RowCheck(
         "booking_created_at_timestamp_compatibility", "booking_clean",
-        "booking_clean created_at must be populated as TIMESTAMP.",
         lambda: F.col("created_at").isNull(), "booking_id",
     ),
     RowCheck(
         "search_created_at_timestamp_compatibility", "search_clean",
-        "search_clean created_at must be populated as TIMESTAMP.",
         lambda: F.col("created_at").isNull(), "request_id",
     ),
     RowCheck(
         "booking_negative_total_absent", "booking_clean",
-        "booking_clean must not contain negative total.",
         lambda: F.col("total") < 0, "booking_id",
     ),
     RowCheck(
         "search_negative_price_absent", "search_clean",
-        "search_clean must not contain negative cheapest_price.",
         lambda: F.col("cheapest_price") < 0, "request_id",
     ),
     GrainCheck(
         "booking_clean_duplicate_grain_zero", "booking_clean",
-        "booking_clean must be unique on booking_id.", "booking_id",
+        "booking_id",
     ),
     GrainCheck(
         "search_clean_duplicate_grain_zero", "search_clean",
-        "search_clean must be unique on request_id.", "request_id",
+        "request_id",
     ),
     GrainCheck(
         "mart_booking_enriched_duplicate_grain_zero", "booking_enriched",
-        "mart.booking_enriched must be unique on booking_id.", "booking_id",
+        "booking_id",
     ),
 )
+# Stands for all checks in the report of a gate that could not run them.
+SKIPPED_CHECKS = "mandatory_business_rules"
 CHECKED_TABLES = ("booking_clean", "search_clean", "booking_enriched")
 STAGING_CHECKS = tuple(c for c in MANDATORY_CHECKS if c.table != "booking_enriched")
 
@@ -113,14 +107,15 @@ def quality_gate(
 
     Returns ``name, status, message, metric_value, expected_value``. The report
     (``dq_report``) holds the same rows plus the overall status. When a table is
-    missing, it names the table and lists every check as skipped.
+    missing, one failed row without a metric stands for all checks.
     """
     missing = sorted(t for t in CHECKED_TABLES if tables.get(t) is None)
     if missing:
-        skipped = [{"name": c.name, "status": "skipped"} for c in MANDATORY_CHECKS]
-        write_report(
-            spark, report_dir, "dq_report", {"status": "fail", "failed_checks": [], "missing_tables": missing, "checks": skipped}
-        )
+        row = {
+            "name": SKIPPED_CHECKS, "status": "fail", "message": "not counted, missing: " + ", ".join(missing),
+            "metric_value": None, "expected_value": 0,
+        }
+        write_report(spark, report_dir, "dq_report", {"status": "fail", "failed_checks": [SKIPPED_CHECKS], "checks": [row]})
         raise QualityGateError("quality gate skipped, tables missing: " + ", ".join(missing))
     results = evaluate_checks(spark, tables, MANDATORY_CHECKS)
     rows = results.collect()
