@@ -1,7 +1,7 @@
-"""Queries whose mart target must first hold the given mart_prior table.
+"""Jobs that publish the mart into one that an earlier run left behind.
 
-Each function places mart_prior as the first version of the stored mart in a
-fresh workspace, then hands that store to the library.
+The earlier mart, ``mart_prior`` in the source folder, becomes the first version
+of the stored mart in a fresh workspace; the job then works on that store.
 """
 
 from __future__ import annotations
