@@ -189,3 +189,42 @@ def test_a_run_leaves_its_evidence(spark, sf001):
     got = {r["check_name"]: r["status"] for r in run_with_evidence_query(spark, sf001).collect()}
     assert set(got) == set(CHECK_NAMES)
     assert {status for name, status in got.items() if name != "dq_overall_status_pass"} == {"pass"}
+
+
+@pytest.fixture(scope="module")
+def uninterrupted(spark, sf001, tmp_path_factory):
+    root = str(tmp_path_factory.mktemp("uninterrupted"))
+    pipeline.run_all(spark, sf001, root)
+    return TableStore(spark, root)
+
+
+@pytest.mark.parametrize("stopped_after", [0, 1, 2, 3, 4])
+def test_a_resumed_run_ends_like_an_uninterrupted_one(spark, scratch_dir, sf001, monkeypatch, uninterrupted, stopped_after):
+    parted = posixpath.join(scratch_dir, "parted")
+    # The step after the last good one fails in the first call.
+    name = ["profile", "land_run", "load_raw", "transform", "quality_gate"][stopped_after]
+    with monkeypatch.context() as broken:
+        broken.setattr(pipeline, name, lambda *_: 1 / 0)
+        first = pipeline.run_all(spark, sf001, parted).collect()
+    assert [r["status"] for r in first] == ["ok"] * stopped_after + ["failed"] * 2
+    run_id = spark.read.parquet(posixpath.join(parted, "ledger")).first()["run_id"]
+    second = [r["step"] for r in pipeline.resume_run(spark, parted, run_id).collect()]
+    assert second == [*pipeline.STEP_ORDER[stopped_after:], "run-all"]
+    other = TableStore(spark, parted)
+    for layer, table in [("raw", "search"), ("staging", "search_clean"), ("staging", "booking_clean"), ("mart", "booking_enriched")]:
+        a, b = uninterrupted.read(layer, table), other.read(layer, table)
+        assert a.count() == b.count() and a.exceptAll(b).isEmpty()
+    ledger = spark.read.parquet(posixpath.join(parted, "ledger"))
+    assert ledger.select("run_id").distinct().count() == 1
+    # Only the gate, which the data fail, is left to resume under the key of the second call.
+    assert {r["resume_step"] for r in audit.runs_to_resume(ledger).collect()} == {pipeline.STEP_ORDER[stopped_after], "dq"}
+
+
+def test_landing_runs_are_finished_from_what_they_landed(spark, scratch_dir, sf001):
+    steps = [(r["call"], r["step"], r["seq"], r["status"]) for r in pipeline.resume_run_query(spark, sf001).collect()]
+    assert sorted(steps) == [
+        (1, "extract-upload", 2, "ok"), (1, "profile", 1, "ok"), (2, "dq", 5, "failed"), (2, "load-raw", 3, "ok"), (2, "transform", 4, "ok"),
+    ]
+    with pytest.raises(pipeline.UnknownRunError):
+        pipeline.resume_run(spark, scratch_dir, "20260101T000000Z")
+    assert os.listdir(scratch_dir) == []

@@ -8,6 +8,7 @@ from the *stored* clean tables, which cuts the lineage back to the raw scans.
 ``run_all`` runs the five steps in order, stops at the first failure and
 appends one ledger row per step plus a ``run-all`` row, whatever happens. It
 then audits the run's ledger rows and leaves the outcome as its evidence report.
+``resume_run`` finishes a run that stopped early or only landed its sources.
 """
 
 from __future__ import annotations
@@ -20,9 +21,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripweave.operators.tables import TableStore, upsert
+from tripweave.operators.tables import TableStore, path_exists, upsert
 from tripweave.plans import mart, staging
-from tripweave.plans.audit import audit_runs
+from tripweave.plans.audit import FAIL, PASS, PENDING, audit_runs
 from tripweave.plans.checks import QualityGateError, quality_gate, read_report, write_report
 from tripweave.plans.steps import RUN_ALL_STEP, STEP_ORDER
 from tripweave.session import fresh_workspace, run_concurrently
@@ -36,6 +37,14 @@ MART_TABLE = "booking_enriched"
 REPLACE = "replace"
 UPSERT = "upsert"
 
+# What a run covers: all steps, or only those that land the sources.
+FULL = "full"
+LANDING = "landing"
+STEPS_OF_SCOPE = {FULL: STEP_ORDER, LANDING: STEP_ORDER[:2]}
+
+# The report that keeps what a run was asked to do.
+RUN_REQUEST = "run_request"
+
 TRANSFORM_REPORT_SCHEMA = "layer string, table_name string, row_count long"
 LEDGER_SCHEMA = (
     "run_key string, scope string, seq int, step string, report_ok boolean, run_id string, "
@@ -123,27 +132,71 @@ def stored_checked_tables(store: TableStore) -> dict[str, DataFrame | None]:
     }
 
 
+class UnknownRunError(RuntimeError):
+    """No run with the given id is in the ledger."""
+
+
 def run_all(
     spark: SparkSession,
     source_dir: str,
     root: str,
     mode: str = REPLACE,
     run_key: str | None = None,
+    scope: str = FULL,
 ) -> DataFrame:
-    """Run every step once under ``root`` and return ``step, seq, status, reported_count, item_count``.
+    """Run every step of ``scope`` once under ``root`` and return ``step, seq, status, reported_count, item_count``.
 
     Layout under ``root``: ``landing/<run_id>/``, the table store (``raw``,
     ``staging``, ``mart``), ``reports/<run_id>/`` and the ``ledger`` table.
     A rerun replaces every raw, staging and mart table, so a completed rerun
-    leaves the tables an uninterrupted run would.
+    leaves the tables an uninterrupted run would. A run of scope ``landing``
+    ends once the sources are landed; ``resume_run`` finishes it.
     """
+    run_id = new_run_id()
+    write_report(spark, _report_dir(root, run_id), RUN_REQUEST, {"source_dir": source_dir, "mode": mode})
+    return _run_steps(spark, source_dir, root, run_id, mode, scope, {}, run_key)
+
+
+def resume_run(spark: SparkSession, root: str, run_id: str) -> DataFrame:
+    """Finish a run that stopped early or only landed its sources; returns the rows of ``run_all`` for what ran.
+
+    Starts at the first step that never ended ok and keeps the run's id, sources
+    and mode. The ledger gets the whole run under a new key: the steps done
+    before as they were recorded, then those of this call. A finished run is
+    left as it is. Fails on an unknown id, writing nothing.
+    """
+    ledger_path = posixpath.join(root, "ledger")
+    if not path_exists(spark, ledger_path):
+        raise UnknownRunError(f"no run is recorded under {root}")
+    recorded = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path).where(F.col("run_id") == run_id).collect()
+    if not recorded:
+        raise UnknownRunError(f"unknown run id: {run_id}")
+    ended_ok = {r["step"]: r for r in recorded if r["status"] == "ok"}
+    done = {}
+    for step in STEP_ORDER:
+        if step not in ended_ok:
+            break
+        r = ended_ok[step]
+        done[step] = (step, r["seq"], "ok", r["reported_count"], r["item_count"], None, r["report_ok"])
+    if len(done) == len(STEP_ORDER):
+        return spark.createDataFrame([], STEPS_SCHEMA)
+    request = read_report(spark, _report_dir(root, run_id), RUN_REQUEST)
+    return _run_steps(spark, request["source_dir"], root, run_id, request["mode"], FULL, done, None, resumed=True)
+
+
+def _report_dir(root: str, run_id: str) -> str:
+    return posixpath.join(root, "reports", run_id)
+
+
+def _run_steps(
+    spark: SparkSession, source_dir: str, root: str, run_id: str, mode: str, scope: str, done: dict[str, tuple],
+    run_key: str | None, resumed: bool = False,
+) -> DataFrame:
+    """Run the steps of ``scope`` that are not ``done``, then record and audit the run."""
     store = TableStore(spark, root)
     landing_root = posixpath.join(root, "landing")
-    run_id = new_run_id()
     run_key = run_key or f"{run_id}-{uuid.uuid4().hex[:8]}"
-    report_dir = posixpath.join(root, "reports", run_id)
-    steps: list[tuple] = []
-    state: dict = {}
+    report_dir = _report_dir(root, run_id)
 
     def do_profile():
         rows = profile(scan_sources(spark, source_dir))
@@ -151,15 +204,17 @@ def run_all(
         return None, None
 
     def do_land():
-        manifest = land_run(spark, source_dir, landing_root, run_id).collect()
-        state["manifest"] = [r.asDict() for r in manifest]
-        write_report(spark, report_dir, "extract_upload_manifest", {"run_id": run_id, "files": state["manifest"]})
+        # An earlier call may have landed part of the sources, so a resumed run lands them in a folder of its own.
+        folder = f"{run_id}-{uuid.uuid4().hex[:8]}" if resumed else run_id
+        manifest = [r.asDict() for r in land_run(spark, source_dir, landing_root, run_id, folder).collect()]
+        write_report(spark, report_dir, "extract_upload_manifest", {"run_id": run_id, "files": manifest})
         return None, None
 
     def do_load():
-        loaded = load_raw(spark, state["manifest"], landing_root, store).collect()
+        manifest = read_report(spark, report_dir, "extract_upload_manifest")["files"]
+        loaded = load_raw(spark, manifest, landing_root, store).collect()
         write_report(spark, report_dir, "raw_table_manifest", {"run_id": run_id, "tables": [r.asDict() for r in loaded]})
-        return len(state["manifest"]), len(loaded)
+        return len(manifest), len(loaded)
 
     def do_transform():
         rows = transform(spark, stored_raw(store), store, mode).collect()
@@ -171,8 +226,11 @@ def run_all(
         return None, None
 
     actions = dict(zip(STEP_ORDER, (do_profile, do_land, do_load, do_transform, do_dq)))
+    steps: list[tuple] = list(done.values())
     failed = False
-    for seq, step in enumerate(STEP_ORDER, start=1):
+    for seq, step in enumerate(STEPS_OF_SCOPE[scope], start=1):
+        if step in done:
+            continue
         try:
             reported, items = actions[step]()
             steps.append((step, seq, "ok", reported, items, None, True))
@@ -188,22 +246,19 @@ def run_all(
     steps.append((RUN_ALL_STEP, len(STEP_ORDER) + 1, "failed" if failed else "ok", None, None, None, True))
     ledger = spark.createDataFrame(
         [
-            (run_key, "full", seq, step, ok, run_id, reported, items, status, error, executed if step == RUN_ALL_STEP else None)
+            (run_key, scope, seq, step, ok, run_id, reported, items, status, error, executed if step == RUN_ALL_STEP else None)
             for step, seq, status, reported, items, error, ok in steps
         ],
         LEDGER_SCHEMA,
     )
     ledger.coalesce(1).write.mode("append").parquet(posixpath.join(root, "ledger"))
     evidence = [r.asDict() for r in audit_runs(ledger).select("check_name", "status").collect()]
-    failed_checks = sum(r["status"] == "fail" for r in evidence)
+    counts = {status: sum(r["status"] == status for r in evidence) for status in (FAIL, PENDING, PASS)}
     write_report(
         spark, report_dir, "run_evidence",
-        {
-            "run_id": run_id, "status": "fail" if failed_checks else "pass", "checks": evidence,
-            "counts": {"fail": failed_checks, "pass": sum(r["status"] == "pass" for r in evidence)},
-        },
+        {"run_id": run_id, "status": next((s for s in (FAIL, PENDING) if counts[s]), PASS), "checks": evidence, "counts": counts},
     )
-    return spark.createDataFrame([(s[0], s[1], s[2], s[3], s[4]) for s in steps], STEPS_SCHEMA)
+    return spark.createDataFrame([s[:5] for s in steps if s[0] not in done], STEPS_SCHEMA)
 
 
 # -------------------------------------------------------------- query jobs
@@ -294,3 +349,13 @@ def run_with_evidence_query(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_all_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the whole flow once in a fresh workspace; return one row per step."""
     return run_all(spark, source_dir, fresh_workspace(spark, "runs"))
+
+
+def resume_run_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the sources in one call and finish the same run in a second one; return the steps of both."""
+    root = fresh_workspace(spark, "runs")
+    landed = run_all(spark, source_dir, root, scope=LANDING)
+    run_id = spark.read.parquet(posixpath.join(root, "ledger")).select("run_id").first()[0]
+    finished = resume_run(spark, root, run_id)
+    calls = [rows.select(F.lit(call).alias("call"), "step", "seq", "status") for call, rows in ((1, landed), (2, finished))]
+    return calls[0].unionByName(calls[1]).where(F.col("step") != RUN_ALL_STEP)

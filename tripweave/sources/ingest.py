@@ -134,21 +134,22 @@ def profile_sources(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def land_run(
-    spark: SparkSession, source_dir: str, landing_root: str, run_id: str | None = None
+    spark: SparkSession, source_dir: str, landing_root: str, run_id: str | None = None, folder: str | None = None
 ) -> DataFrame:
-    """Write every dataset, rows unchanged, to ``<landing_root>/<run_id>/<dataset>/<file_name>``.
+    """Write every dataset, rows unchanged, to ``<landing_root>/<folder>/<dataset>/<file_name>``.
 
-    Refuses a run directory that already exists. Returns the landing manifest:
+    The folder is named after the run unless given. Refuses one that already exists. Returns the landing manifest:
     the profile columns plus ``run_id`` and the landing path relative to the root.
     """
     frames = scan_sources(spark, source_dir)
     run_id = run_id or new_run_id()
-    run_dir = posixpath.join(landing_root.rstrip("/"), run_id)
+    folder = folder or run_id
+    run_dir = posixpath.join(landing_root.rstrip("/"), folder)
     if path_exists(spark, run_dir):
         raise LandingError(f"run directory exists already: {run_dir}")
 
     def land(s: SourceDataset) -> tuple:
-        relative = posixpath.join(run_id, s.dataset, s.file_name)
+        relative = posixpath.join(folder, s.dataset, s.file_name)
         landed = write_counted(frames[s.dataset], posixpath.join(landing_root.rstrip("/"), relative))
         leaves = leaf_columns(frames[s.dataset].schema)
         return (s.file_name, s.dataset, s.domain, landed, len(leaves), leaves, run_id, relative)
