@@ -98,3 +98,10 @@ def test_market_with_only_null_directions_has_share_zero(spark):
     searches = spark.createDataFrame([("TR", None)], "market string, direction_type string")
     row = roundtrip_share_by_market(searches, searches.limit(0)).first()
     assert row["search_roundtrip_share"] == 0 and row["booking_roundtrip_share"] is None
+
+
+def test_group_medians_of_even_odd_and_repeated_values(spark):
+    groups = {"a": [3.0], "b": [4.0, 1.0], "c": [5.0, 5.0, 1.0, 9.0], None: [1.0, 2.0, 2.0, 7.0, 8.0], "d": [1.0, 1.0, 2.0, 2.0]}
+    rows = spark.createDataFrame([(k, v) for k, values in groups.items() for v in values], "k string, v double")
+    got = {r["k"]: (r["rows"], r["m"]) for r in analytics.group_medians(rows, ["k"], "v", "m").collect()}
+    assert got == {"a": (1, 3.0), "b": (2, 2.5), "c": (4, 5.0), None: (5, 2.0), "d": (4, 1.5)}

@@ -155,26 +155,27 @@ def violation_rows(tables: Mapping[str, DataFrame], checks: Sequence[Check]) ->
     number of rows returned equals its metric.
     """
     parts = []
-    for c in checks:
-        df = tables[c.table]
-        if isinstance(c, RowCheck):
-            part = df.where(F.coalesce(c.predicate(), F.lit(False))).select(
-                F.lit(c.name).alias("check_name"),
-                F.col(c.key).cast("string").alias("record_key") if c.key else F.lit(None).cast("string").alias("record_key"),
-                F.lit(1).cast("long").alias("row_count"),
-            )
-        else:
-            part = (
-                df.groupBy(c.key)
-                .agg(F.count(F.lit(1)).alias("row_count"))
-                .where(F.col("row_count") > 1)
-                .select(
-                    F.lit(c.name).alias("check_name"),
-                    F.col(c.key).cast("string").alias("record_key"),
-                    F.col("row_count").cast("long"),
+    for table in dict.fromkeys(c.table for c in checks):
+        df = tables[table]
+        rows = [c for c in checks if c.table == table and isinstance(c, RowCheck)]
+        if rows:
+            # One pass: every row is exploded into the checks that it fails.
+            failed = [
+                F.when(
+                    c.predicate(),
+                    F.struct(
+                        F.lit(c.name).alias("check_name"),
+                        (F.col(c.key) if c.key else F.lit(None)).cast("string").alias("record_key"),
+                    ),
                 )
-            )
-        parts.append(part)
+                for c in rows
+            ]
+            found = df.select(F.explode(F.array_compact(F.array(*failed))).alias("v"))
+            parts.append(found.select("v.check_name", "v.record_key", F.lit(1).cast("long").alias("row_count")))
+        for c in checks:
+            if c.table == table and isinstance(c, GrainCheck):
+                repeated = df.groupBy(c.key).agg(F.count(F.lit(1)).alias("row_count")).where(F.col("row_count") > 1)
+                parts.append(repeated.select(F.lit(c.name).alias("check_name"), F.col(c.key).cast("string").alias("record_key"), "row_count"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -16,6 +16,7 @@ from tripweave.functions import normalize_code, utc_date
 from tripweave.operators.enrich import guarded_broadcast
 from tripweave.plans import mart, staging
 from tripweave.plans.reports import FEEDS
+from tripweave.session import fresh_workspace
 from tripweave.sources.catalog import read_source
 
 
@@ -274,33 +275,45 @@ MAD_SCALE = 1.4826
 ANOMALY_THRESHOLD = 3.5
 
 
+def group_medians(rows: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
+    """``keys, rows, <name>``: the exact median of ``value`` per group (NULL keys form groups).
+
+    Works on counts per distinct value, so repeated values are combined before
+    the shuffle and no group is held in memory. Values must not be NULL or NaN.
+    """
+    counts = rows.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+    by_value = Window.partitionBy(*keys).orderBy(value)
+    upto = F.sum("_n").over(by_value.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    every = F.sum("_n").over(by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    placed = counts.withColumns({"_upto": upto, "_every": every})
+    # The two middle values; they are the same one when the count is odd.
+    low = F.min(F.when(2 * F.col("_upto") >= F.col("_every"), F.col(value)))
+    high = F.min(F.when(2 * F.col("_upto") > F.col("_every"), F.col(value)))
+    return placed.groupBy(*keys).agg(F.sum("_n").alias("rows"), (low * 0.5 + high * 0.5).alias(name))
+
+
 def price_anomaly_flags(search_clean: DataFrame) -> DataFrame:
     """Clean searches whose price is far from their route's median, by the MAD score."""
     route = ["origin", "destination", "price_currency"]
     priced = search_clean.where(_price_present()).select("request_id", *route, "cheapest_price")
     stats = (
-        priced.groupBy(*route)
-        .agg(F.count(F.lit(1)).alias("_n"), F.median("cheapest_price").alias("route_median"))
-        .where(F.col("_n") >= ANOMALY_MIN_ROUTE_ROWS)
+        group_medians(priced, route, "cheapest_price", "route_median")
+        .where(F.col("rows") >= ANOMALY_MIN_ROUTE_ROWS)
         .select(*[F.col(c).alias(f"_m_{c}") for c in route], "route_median")
     )
+    deviation = F.abs(F.col("cheapest_price") - F.col("route_median"))
     with_median = priced.join(guarded_broadcast(stats), _route_join(route, "_m_"), "inner").drop(
         *[f"_m_{c}" for c in route]
-    )
-    deviation = F.abs(F.col("cheapest_price") - F.col("route_median"))
+    ).withColumn("_deviation", deviation)
     mad = (
-        with_median.groupBy(*route)
-        .agg(F.median(deviation).alias("_mad"))
+        group_medians(with_median, route, "_deviation", "_mad")
         .where(F.col("_mad") > 0)
         .select(*[F.col(c).alias(f"_d_{c}") for c in route], "_mad")
     )
-    scored = with_median.join(guarded_broadcast(mad), _route_join(route, "_d_"), "inner").drop(
-        *[f"_d_{c}" for c in route]
-    )
-    score = F.abs(F.col("cheapest_price") - F.col("route_median")) / (F.lit(MAD_SCALE) * F.col("_mad"))
-    return scored.withColumn("score", score).where(F.col("score") > ANOMALY_THRESHOLD).select(
-        "request_id", *route, "cheapest_price", "route_median", "score"
-    )
+    scored = with_median.join(guarded_broadcast(mad), _route_join(route, "_d_"), "inner")
+    return scored.withColumn("score", F.col("_deviation") / (F.lit(MAD_SCALE) * F.col("_mad"))).where(
+        F.col("score") > ANOMALY_THRESHOLD
+    ).select("request_id", *route, "cheapest_price", "route_median", "score")
 
 
 def _route_join(route: list[str], prefix: str):
@@ -430,8 +443,15 @@ def sampled_rejects_query(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def price_anomaly_flags_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Clean searches priced far from their route's median."""
-    return price_anomaly_flags(staging.search_clean_query(spark, source_dir))
+    """Clean searches priced far from their route's median.
+
+    The clean searches are stored first, as they are read once for each median and once for the flags.
+    """
+    path = fresh_workspace(spark, "offers")
+    staging.search_clean_query(spark, source_dir).select(
+        "request_id", "origin", "destination", "price_currency", "cheapest_price"
+    ).write.parquet(path)
+    return price_anomaly_flags(spark.read.parquet(path))
 
 
 def route_conversion_funnel_query(spark: SparkSession, source_dir: str) -> DataFrame:
