@@ -35,6 +35,9 @@ def test_tokens_equal_the_library(spark):
         assert row["ids"] == expected
         assert row["decoded"] == model.decode(expected)
     assert tokens.tokenized(documents(spark, texts).limit(0)).count() == 0
+    ids = documents(spark, texts).select("doc_id", tokens.encode(F.col("text"), tokens.read_model()).alias("ids"))
+    for row in ids.select("doc_id", "ids", tokens.decode(F.col("ids"), tokens.read_model()).alias("decoded")).collect():
+        assert row["ids"] == model.encode(texts[row["doc_id"]] or "") and row["decoded"] == model.decode(row["ids"])
 
 
 def plain_simhash(text):

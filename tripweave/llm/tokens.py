@@ -136,26 +136,36 @@ def read_model(model_path: str | None = None) -> bytes:
         return f.read()
 
 
-def encode(text: Column, proto: bytes) -> Column:
-    """Ids of a whole text, exactly as the library encodes it without begin or end ids; NULL gives an empty list."""
+def _encoded(texts: pa.Array, proto: bytes) -> pa.Array:
+    sizes = pc.utf8_length(texts).to_numpy(zero_copy_only=False)
+    return _joined([_encode_batch(texts[a:b].to_pylist(), proto) for a, b in _pieces(sizes)], pa.list_(pa.int32()))
+
+
+def _decoded(lists: pa.Array, proto: bytes) -> pa.Array:
+    sizes = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    return _joined([_decode_batch(lists[a:b], proto) for a, b in _pieces(sizes)], pa.string())
 
-    @F.arrow_udf("array<int>")
-    def ids_of(texts: pa.Array) -> pa.Array:
-        sizes = pc.utf8_length(texts).to_numpy(zero_copy_only=False)
-        return _joined([_encode_batch(texts[a:b].to_pylist(), proto) for a, b in _pieces(sizes)], pa.list_(pa.int32()))
 
+def encode(text: Column, proto: bytes) -> Column:
+    """Ids of a whole text, exactly as the library encodes it without begin or end ids; NULL gives an empty list."""
+    ids_of = F.arrow_udf(lambda texts: _encoded(texts, proto), "array<int>")
     return ids_of(F.coalesce(text, F.lit("")))
 
 
 def decode(ids: Column, proto: bytes) -> Column:
     """Text of a list of ids; NULL gives an empty text, ids outside the vocabulary read as the unknown piece."""
+    return F.arrow_udf(lambda lists: _decoded(lists, proto), "string")(ids)
+
+
+def encode_and_decode(text: Column, proto: bytes) -> Column:
+    """``ids`` of a text and the ``decoded`` text in one struct; as two columns, each text would be encoded twice."""
 
-    @F.arrow_udf("string")
-    def text_of(lists: pa.Array) -> pa.Array:
-        sizes = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-        return _joined([_decode_batch(lists[a:b], proto) for a, b in _pieces(sizes)], pa.string())
+    @F.arrow_udf("ids array<int>, decoded string")
+    def both(texts: pa.Array) -> pa.Array:
+        ids = _encoded(texts, proto)
+        return pa.StructArray.from_arrays([ids, _decoded(ids, proto)], ["ids", "decoded"])
 
-    return text_of(ids)
+    return both(F.coalesce(text, F.lit("")))
 
 
 def tokenized(documents: DataFrame, model_path: str | None = None) -> DataFrame:
@@ -165,8 +175,8 @@ def tokenized(documents: DataFrame, model_path: str | None = None) -> DataFrame:
     stay repeated; other columns are ignored.
     """
     proto = read_model(model_path)
-    encoded = documents.select("doc_id", encode(F.col("text"), proto).alias("ids"))
-    return encoded.select("doc_id", "ids", decode(F.col("ids"), proto).alias("decoded"))
+    coded = documents.select("doc_id", encode_and_decode(F.col("text"), proto).alias("coded"))
+    return coded.select("doc_id", "coded.ids", "coded.decoded")
 
 
 def token_digests_query(spark: SparkSession, source_dir: str) -> DataFrame:
