@@ -35,6 +35,10 @@ def test_archived_pages_read_back_as_written(spark, scratch_dir):
     ("<article><p>text</p><section id=comments><article><p>first!</p></article></section></article>", "text"),
     ("<form><article><p>kept</p><form>search</form></article></form>", "kept"),
     ("<article><script>a<p>b</script><p>unclosed", "unclosed"),
+    ("<div class='content-sidebar-wrap'><div class='sidebar'>no</div><main><p>story</p></main><p>no</p></div>", "story"),
+    ("<div id='page' class='has-sidebar'><p>" + "long text " * 20 + "</p></div>", ("long text " * 20).strip()),
+    ("<main><article><p>post</p></article><div id='comments'><article>a much longer comment</article></div></main>", "post"),
+    ("<div><p>" + "long text " * 20 + "</p></div><div class='related'><article>other</article></div>", ("long text " * 20).strip()),
     ("<div>short</div><div></div><div></div><div></div><div>" + "long text " * 20 + "</div>", ("long text " * 20).strip()),
 ])
 def test_main_text_of_pages(page, text):

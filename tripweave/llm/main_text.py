@@ -47,6 +47,11 @@ SKIPPED_NAMES = frozenset(
     "share sharing sidebar signup skip social sponsor sponsored subscribe subscription teaser toolbar widget".split()
 )
 
+# Those that mark what readers wrote.
+REPLY_NAMES = frozenset("comment comments commentlist disqus replies reply respond".split())
+# A class name that starts so tells what else is on the page: "has-sidebar".
+TELLING_STARTS = frozenset("has no with without".split())
+
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
     re.I | re.S,
@@ -58,10 +63,16 @@ _CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
 @dataclass(frozen=True)
 class Area:
-    """Where a line stands: in the page at large, in its ``main`` element or in one of its articles."""
+    """Where a line stands: in the page at large, in its ``main`` element or in one of its articles.
+
+    ``aside`` counts the elements around it whose names mark other things than
+    the article; ``reply`` tells whether one of them is for readers' comments.
+    """
 
     tag: str = ""
     number: int = 0
+    aside: int = 0
+    reply: bool = False
 
 
 @dataclass
@@ -72,16 +83,26 @@ class Line:
 
 @dataclass
 class Open:
-    """An open element that matters: whether it is skipped, and the area around it."""
+    """An open element that matters: whether it is skipped, for which names if only for them, and what is around it."""
 
     tag: str
     skipped: bool
+    names: set[str]
     around: Area
+    lifted: int = 0
+
+
+def _names(value: str) -> set[str]:
+    """Words of class names or an id, without names that tell what else is on the page."""
+    words = [_NAME.findall(_CAMEL.sub("-", name).lower()) for name in value.split()]
+    return {w for name in words if name and name[0] not in TELLING_STARTS for w in name}
 
 
-def _is_skipped(tag: str, attributes: str, in_article: bool) -> bool:
+def _is_skipped(tag: str, attributes: str, in_article: bool) -> bool | set[str]:
+    """Whether an element is skipped; the names that say so if nothing else does."""
     if tag in SKIPPED_TAGS or (tag == "header" and not in_article):
         return True
+    found: set[str] = set()
     for name, double, single, bare in _ATTRIBUTE.findall(attributes) if attributes else ():
         name, value = name.lower(), double or single or bare
         if name == "hidden" or (name == "aria-hidden" and value.lower() == "true"):
@@ -89,10 +110,8 @@ def _is_skipped(tag: str, attributes: str, in_article: bool) -> bool:
         if name == "role" and value.lower() in SKIPPED_ROLES:
             return True
         if name in ("class", "id") and tag not in ("html", "body", "article", "main"):
-            names = set(_NAME.findall(_CAMEL.sub("-", value).lower()))
-            if names & SKIPPED_NAMES - ({"header"} if in_article else set()):
-                return True
-    return tag == "article" and in_article
+            found |= _names(value) & SKIPPED_NAMES - ({"header"} if in_article else set())
+    return (tag == "article" and in_article) or found
 
 
 def page_lines(page: str) -> list[Line]:
@@ -110,7 +129,7 @@ def page_lines(page: str) -> list[Line]:
         nonlocal area, skipping
         element = stack.pop()
         area = element.around
-        skipping -= element.skipped
+        skipping += element.lifted - element.skipped
         return element.tag
 
     for token in _TOKEN.finditer(page):
@@ -136,13 +155,18 @@ def page_lines(page: str) -> list[Line]:
                     if element.tag == "form":
                         skipping -= element.skipped
                         element.skipped = False
-            skipped = _is_skipped(tag, token[4], area.tag == "article")
+            reason = _is_skipped(tag, token[4], area.tag == "article")
+            skipped, names = bool(reason), reason if isinstance(reason, set) else set()
+            lifted = 0
+            if tag in ("article", "main") and area.tag != "article" and all(e.names for e in stack if e.skipped):
+                lifted, skipping = skipping, 0  # names may mark a wrapper of the whole page
             if skipped or tag in BLOCK_TAGS - UNCLOSED_TAGS:
-                stack.append(Open(tag, skipped, area))
+                stack.append(Open(tag, skipped, names, area, lifted))
             skipping += skipped
             if tag in ("article", "main") and not skipping:
                 areas += 1
-                area = Area(tag, areas)
+                around = [e.names for e in stack if e.names]
+                area = Area(tag, areas, len(around), any(n & REPLY_NAMES for n in around))
     if not skipping:
         parts.append(page[at:])
     end_line()
@@ -170,14 +194,17 @@ def main_text(page: str) -> str:
     sizes: dict[Area, int] = {}
     for line in lines:
         sizes[line.area] = sizes.get(line.area, 0) + len(line.text)
-    declared = [a for a in sizes if a.tag == "article" and sizes[a]] or [a for a in sizes if a.tag == "main" and sizes[a]]
+    # An article within an element named for other things counts if it outweighs the page around that element.
+    filled = [a for a in sizes if a.tag and sizes[a] > (sizes.get(Area(), 0) if a.aside else 0)]
+    filled = [a for a in filled if not a.reply] or filled
+    declared = [a for a in filled if a.tag == "article" and not a.aside] or filled
     if declared:
         # The page says where its articles are: the longest one is kept whole, however short its lines.
         chosen = max(declared, key=sizes.get)
         lengths = [len(line.text) if line.area == chosen else 0 for line in lines]
         surge = 1
     else:
-        lengths = [len(line.text) for line in lines]
+        lengths = [0 if line.area.aside else len(line.text) for line in lines]
         surge = SURGE_CHARS if any(sum(lengths[i : i + WINDOW_LINES]) >= SURGE_CHARS for i in range(len(lengths))) else 1
     kept = [lines[i].text for start, end in dense_stretches(lengths, surge) for i in range(start, end) if lengths[i]]
     return "\n".join(kept)
