@@ -38,6 +38,9 @@ def test_archived_pages_read_back_as_written(spark, scratch_dir):
     ("<div class='content-sidebar-wrap'><div class='sidebar'>no</div><main><p>story</p></main><p>no</p></div>", "story"),
     ("<div id='page' class='has-sidebar'><p>" + "long text " * 20 + "</p></div>", ("long text " * 20).strip()),
     ("<main><article><p>post</p></article><div id='comments'><article>a much longer comment</article></div></main>", "post"),
+    ("<main><p>" + "story " * 40 + "</p><article><h3>Teaser</h3><p>read on</p></article></main>", ("story " * 40).strip()),
+    ("<main><article><p>" + "first " * 40 + "</p></article><article><p>" + "second " * 20 + "</p></article></main>",
+     ("first " * 40).strip() + "\n" + ("second " * 20).strip()),
     ("<div><p>" + "long text " * 20 + "</p></div><div class='related'><article>other</article></div>", ("long text " * 20).strip()),
     ("<div>short</div><div></div><div></div><div></div><div>" + "long text " * 20 + "</div>", ("long text " * 20).strip()),
 ])

@@ -188,24 +188,41 @@ def dense_stretches(lengths: list[int], surge: int, window: int = WINDOW_LINES)
     return stretches
 
 
+def _line_length(lengths: list[int]) -> float:
+    return sum(lengths) / max(1, sum(map(bool, lengths)))
+
+
+def declared_areas(lines: list[Line]) -> set[Area]:
+    """The article and main areas that hold the page's article; none if the page does not say where it is.
+
+    The longest area is taken, however short its lines. Others hold further
+    parts of it if they surge too and their lines are at least half as long on
+    average; teasers and captions are not.
+    """
+    areas: dict[Area, list[int]] = {}
+    for line in lines:
+        areas.setdefault(line.area, []).append(len(line.text))
+    # An area within an element named for other things counts if it outweighs the page around that element.
+    page = sum(areas.get(Area(), ()))
+    filled = {a: n for a, n in areas.items() if a.tag and sum(n) > (page if a.aside else 0)}
+    if not filled:
+        return set()
+    chosen = max(filled, key=lambda a: (not a.reply, sum(filled[a])))
+    least = _line_length(filled[chosen]) / 2
+    return {chosen} | {
+        a for a, n in filled.items()
+        if a.aside <= chosen.aside and _line_length(n) >= least and dense_stretches(n, SURGE_CHARS)
+    }
+
+
 def main_text(page: str) -> str:
     """Blocks of a page's article, one per line; an empty text if there is none."""
     lines = page_lines(page)
-    sizes: dict[Area, int] = {}
-    for line in lines:
-        sizes[line.area] = sizes.get(line.area, 0) + len(line.text)
-    # An article within an element named for other things counts if it outweighs the page around that element.
-    filled = [a for a in sizes if a.tag and sizes[a] > (sizes.get(Area(), 0) if a.aside else 0)]
-    filled = [a for a in filled if not a.reply] or filled
-    declared = [a for a in filled if a.tag == "article" and not a.aside] or filled
+    declared = declared_areas(lines)
     if declared:
-        # The page says where its articles are: the longest one is kept whole, however short its lines.
-        chosen = max(declared, key=sizes.get)
-        lengths = [len(line.text) if line.area == chosen else 0 for line in lines]
-        surge = 1
-    else:
-        lengths = [0 if line.area.aside else len(line.text) for line in lines]
-        surge = SURGE_CHARS if any(sum(lengths[i : i + WINDOW_LINES]) >= SURGE_CHARS for i in range(len(lengths))) else 1
+        return "\n".join(line.text for line in lines if line.text and line.area in declared)
+    lengths = [0 if line.area.aside else len(line.text) for line in lines]
+    surge = SURGE_CHARS if any(sum(lengths[i : i + WINDOW_LINES]) >= SURGE_CHARS for i in range(len(lengths))) else 1
     kept = [lines[i].text for start, end in dense_stretches(lengths, surge) for i in range(start, end) if lengths[i]]
     return "\n".join(kept)
 
