@@ -41,6 +41,10 @@ def test_archived_pages_read_back_as_written(spark, scratch_dir):
     ("<main><p>" + "story " * 40 + "</p><article><h3>Teaser</h3><p>read on</p></article></main>", ("story " * 40).strip()),
     ("<main><article><p>" + "first " * 40 + "</p></article><article><p>" + "second " * 20 + "</p></article></main>",
      ("first " * 40).strip() + "\n" + ("second " * 20).strip()),
+    ("<div><p>" + "x" * 90 + "</p></div><div><h2>Head</h2></div><table><tr><td>a</td></tr><tr><td>b</td></tr></table><div><p>end</p></div>",
+     "x" * 90 + "\nHead\na\nb\nend"),
+    ("<p>" + "x" * 90 + "</p><nav><ul><li>1</li><li>2</li></ul></nav><p>short</p><nav><ul><li>3</li></ul></nav><p>" + "y" * 90,
+     "x" * 90 + "\nshort\n" + "y" * 90),
     ("<div><p>" + "long text " * 20 + "</p></div><div class='related'><article>other</article></div>", ("long text " * 20).strip()),
     ("<div>short</div><div></div><div></div><div></div><div>" + "long text " * 20 + "</div>", ("long text " * 20).strip()),
 ])

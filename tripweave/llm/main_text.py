@@ -3,7 +3,7 @@
 Markup is stripped, one line per block of the page; text in menus, forms, notices
 and the like leaves an empty line. The article shows as a stretch where the text
 lengths, summed over a sliding window of lines, surge and later dive to nothing;
-the lines between these points are kept.
+the lines between the first surge and the last dive are kept.
 """
 
 from __future__ import annotations
@@ -115,14 +115,17 @@ def _is_skipped(tag: str, attributes: str, in_article: bool) -> bool | set[str]:
 
 
 def page_lines(page: str) -> list[Line]:
-    """One line per block; blocks that are skipped leave an empty line. A nested article is a reader's comment."""
+    """One line per block; blocks that are empty or skipped leave an empty line. A nested article is a reader's comment."""
     lines: list[Line] = []
     parts: list[str] = []
     stack: list[Open] = []
     area, areas, skipping, at = Area(), 0, 0, 0
+    opened = ""  # the block whose start tag was the last tag of a block
 
-    def end_line() -> None:
-        lines.append(Line(" ".join(html.unescape("".join(parts)).split()), area))
+    def end_line(is_block: bool) -> None:
+        text = " ".join(html.unescape("".join(parts)).split())
+        if text or is_block:
+            lines.append(Line(text, area))
         parts.clear()
 
     def close() -> str:
@@ -140,7 +143,8 @@ def page_lines(page: str) -> list[Line]:
             continue
         tag = token[3].lower()
         if tag in BLOCK_TAGS:
-            end_line()
+            end_line(skipping > 0 or bool(token[2]) and opened == tag)
+            opened = "" if token[2] else tag
         elif tag == "br" and not skipping:
             parts.append(" ")
         if token[2]:
@@ -169,7 +173,7 @@ def page_lines(page: str) -> list[Line]:
                 area = Area(tag, areas, len(around), any(n & REPLY_NAMES for n in around))
     if not skipping:
         parts.append(page[at:])
-    end_line()
+    end_line(False)
     return lines
 
 
@@ -223,8 +227,10 @@ def main_text(page: str) -> str:
         return "\n".join(line.text for line in lines if line.text and line.area in declared)
     lengths = [0 if line.area.aside else len(line.text) for line in lines]
     surge = SURGE_CHARS if any(sum(lengths[i : i + WINDOW_LINES]) >= SURGE_CHARS for i in range(len(lengths))) else 1
-    kept = [lines[i].text for start, end in dense_stretches(lengths, surge) for i in range(start, end) if lengths[i]]
-    return "\n".join(kept)
+    stretches = dense_stretches(lengths, surge)
+    if not stretches:
+        return ""
+    return "\n".join(lines[i].text for i in range(stretches[0][0], stretches[-1][1]) if lengths[i])
 
 
 def extracted(page: Column) -> Column:
