@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tripweave.llm.mixing import mixture
 from tripweave.llm.personal_data import without_personal_data
 from tripweave.llm.simhash import near_duplicate_groups
-from tripweave.llm.storage import materialized
+from tripweave.llm.storage import ROW_ID, materialized, with_row_ids
 from tripweave.llm.tokens import tokenized
 from tripweave.llm.toxicity import REJECT_AT, fit_toxicity, toxicity_score
 from tripweave.sources.catalog import read_table
@@ -26,9 +26,11 @@ def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every near-duplicate group."""
-    copies = near_duplicate_groups(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti")
+    """One row of every near-duplicate group: one with the smallest id, or without an id if none has any."""
+    rows = with_row_ids(docs, "corpus-near_duplicates")
+    ordered = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *ROW_ID)
+    copies = near_duplicate_groups(rows.withColumn("doc_id", ordered)).where("doc_id <> component_id")
+    return rows.join(copies.select(*[f"doc_id.{c}" for c in ROW_ID]), ROW_ID, "left_anti").select(docs.columns)
 
 
 def with_masked_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,9 +39,11 @@ def with_masked_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them: those it leaves out are gone, others can appear up to three times."""
-    taken = mixture(docs).where("copies > 0").select("doc_id", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
-    return docs.join(taken, "doc_id").select(docs.columns)
+    """Rows as often as the mix takes them: those it leaves out are gone, others can appear up to three times."""
+    rows = with_row_ids(docs, "corpus-mixing")
+    taken = mixture(rows, carried=ROW_ID).where("copies > 0")
+    taken = taken.select(*ROW_ID, F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    return rows.join(taken, ROW_ID).select(docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

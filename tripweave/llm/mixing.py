@@ -108,14 +108,16 @@ def mixture(
     weights: Sequence[float] = WEIGHTS,
     max_copies: int = MAX_COPIES,
     group_rows: int = GROUP_ROWS,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """``doc_id, source, size, source_size, target, copies`` per row: how often the mix takes each document.
 
     NULL texts have no words; NULL is a source of its own. Sources without
     words have target 0 and give nothing. Repeated rows are documents of their
-    own. Other columns are ignored.
+    own. Columns in ``carried`` follow the others, to tell such rows apart; the
+    rest are ignored.
     """
-    sized = materialized(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mixture")
+    sized = materialized(documents.select("doc_id", *carried, "source", word_count(F.col("text")).alias("size")), "mixture")
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n"))
     targets = materialized(source_targets(sources, weights, max_copies), "mixture")
     groups = F.ceil(F.col("n") / group_rows)
@@ -126,7 +128,7 @@ def mixture(
         sized.join(side, F.col("source").eqNullSafe(F.col("named")))
         .withColumns({"rate": rate, "mark": F.xxhash64("doc_id"), "groups": groups})
         .select(
-            "doc_id", "source", "size", "source_size", "target", "mark", "groups",
+            "doc_id", *carried, "source", "size", "source_size", "target", "mark", "groups",
             whole.cast("long").alias("whole"), F.greatest(F.col("rate") - whole, F.lit(0.0)).alias("part"),
             F.pmod(F.xxhash64("mark", "size"), F.col("groups")).alias("grp"),
         )
@@ -150,7 +152,7 @@ def mixture(
     for more in done[1:]:
         result = result.unionByName(more)
     return result.select(
-        "doc_id", "source", "size", "source_size", "target", (F.col("whole") + F.col("part").cast("long")).alias("copies")
+        "doc_id", "source", "size", "source_size", "target", (F.col("whole") + F.col("part").cast("long")).alias("copies"), *carried
     )
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripweave.session import fresh_workspace
 
@@ -16,3 +18,19 @@ def materialized(df: DataFrame, kind: str) -> DataFrame:
     path = fresh_workspace(df.sparkSession, kind)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+# Together these name one row of a stored table, whatever its own columns hold.
+ROW_ID = ["row_file", "row_index"]
+
+
+def with_row_ids(df: DataFrame, kind: str) -> DataFrame:
+    """A stored table with ``ROW_ID``: each row's file and place in it, the same in every read.
+
+    Rows that do not come from files are stored first.
+    """
+    place = dict(zip(ROW_ID, [F.xxhash64("_metadata.file_path"), F.col("_metadata.row_index")]))
+    try:
+        return df.withColumns(place)
+    except AnalysisException:
+        return materialized(df, kind).withColumns(place)
