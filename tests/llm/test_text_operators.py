@@ -182,6 +182,15 @@ def test_context_reveals_identifiers_that_no_pattern_matches(spark):
     assert got[0] == got[20] == "please call me at [PHONE] soon" and got[21] == texts[21]
 
 
+def test_context_spans_earlier_numbers_and_single_words(spark):
+    # Invented phone numbers in contact blocks, lists and at the start of a text.
+    texts = [f"office phone +1 (988) 555-24{i:02} fax +1 (988) 555-34{i:02}" for i in range(20)]
+    texts += ["call us by phone 5551234567 fax 5551234568", "fax 5551234569", "our fax\n5551234560\n5551234561\n5551234562"]
+    got = {r["doc_id"]: r["text"] for r in personal_data.without_personal_data(documents(spark, texts)).collect()}
+    assert got[20] == "call us by phone [PHONE] fax [PHONE]" and got[21] == "fax [PHONE]"
+    assert got[22] == "our fax\n[PHONE]\n[PHONE]\n[PHONE]"
+
+
 def test_toxicity_learns_pairs_that_single_terms_do_not_tell(spark):
     # Invented words: only the insult together with the group is toxic.
     rng = random.Random(5)

@@ -62,7 +62,9 @@ def _with_matches(rows: DataFrame, name: str, pattern: str, kind: int, needs: st
     """``rows`` with the spans of all matches of ``pattern`` in column ``text`` as column ``name``.
 
     The texts between matches come from splitting at the same pattern, so
-    running lengths give each match's place in code points.
+    running lengths give each match's place in code points. ``before`` is the
+    end of all text before a match without earlier matches, so that the numbers
+    of a list share the words above it.
     """
     found = F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
     rows = rows.withColumn("_found", F.when(F.contains("text", F.lit(needs)), found) if needs else found)
@@ -72,12 +74,14 @@ def _with_matches(rows: DataFrame, name: str, pattern: str, kind: int, needs: st
 
     def step(state: Column, item: Column) -> Column:
         start = state["at"] + item["g"]["gap"]
+        joined = F.substring(F.concat(state["before"], F.lit(" "), item["g"]["before"]), -_BEFORE_CHARS, _BEFORE_CHARS)
+        before = F.when(item["g"]["before"].rlike(r"\p{L}"), joined).otherwise(state["before"])
         end = start + F.length(item["value"])
-        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), item["value"].alias("value"), item["g"]["before"].alias("before"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), item["value"].alias("value"), before.alias("before"))
+        return F.struct(end.alias("at"), before.alias("before"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
     pairs = F.slice(F.zip_with(gaps, "_found", lambda g, v: F.struct(g.alias("g"), v.alias("value"))), F.lit(1), F.size("_found"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.array().cast(_SPAN).alias("spans"))
     spans = F.when(F.size("_found") > 0, F.aggregate(pairs, start, step, lambda s: s["spans"])).otherwise(F.array().cast(_SPAN))
     return rows.withColumn(name, spans).drop("_found")
 
@@ -100,15 +104,15 @@ def _normal(value: Column) -> Column:
 
 def discovered(spans: DataFrame) -> DataFrame:
     """``value, kind`` of identifier-like strings that confident patterns precede."""
-    words = F.split(F.trim(F.lower("before")), r"\s+")
-    last = [F.array_join(F.slice(words, -n, n), " ") for n in (1, 2)]
+    # Words with digits or an @ are other identifiers, which no two contexts share.
+    words = F.filter(F.split(F.lower("before"), r"\s+"), lambda w: w.rlike(r"^[^0-9@]*\p{L}[^0-9@]*$"))
+    last = [F.when(F.size(words) >= n, F.array_join(F.slice(words, -n, n), " ")) for n in (1, 2)]
     links = materialized(
         spans.select(F.explode(F.concat("base", "others")).alias("s")).select(
             _normal(F.col("s.value")).alias("value"), F.col("s.kind").alias("kind"), F.col("s.before").alias("before")
         )
-        .where(F.size(words) >= 2)
         .select("value", "kind", F.explode(F.array(*last)).alias("pattern"))
-        .where(F.col("pattern").rlike(r"\p{L}"))
+        .where(F.col("pattern").isNotNull())
         .distinct(),
         "identifiers",
     )
