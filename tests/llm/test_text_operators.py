@@ -182,6 +182,14 @@ def test_context_reveals_identifiers_that_no_pattern_matches(spark):
     assert got[0] == got[20] == "please call me at [PHONE] soon" and got[21] == texts[21]
 
 
+def test_context_reveals_numbers_with_an_area_code_in_parentheses(spark):
+    # Invented phone numbers: the last ones lack their country code.
+    texts = [f"please call me at +1 (988) 555-24{i:02} soon" for i in range(20)]
+    texts += ["please call me at (988) 555-2485 soon", "please call me at 0 (988) 555 2486", "call me at (5551234567)"]
+    got = {r["doc_id"]: r["text"] for r in personal_data.without_personal_data(documents(spark, texts)).collect()}
+    assert got[20] == "please call me at [PHONE] soon" and got[21] == "please call me at [PHONE]"
+
+
 def test_context_spans_earlier_numbers_and_single_words(spark):
     # Invented phone numbers in contact blocks, lists and at the start of a text.
     texts = [f"office phone +1 (988) 555-24{i:02} fax +1 (988) 555-34{i:02}" for i in range(20)]

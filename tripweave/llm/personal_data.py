@@ -26,8 +26,14 @@ SEARCHES = {
     "card": r"[0-9](?:[ -]?[0-9]){11,}+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-# Strings that may be identifiers: up to four capitals and at least six digits.
-CANDIDATE = r"(?<![A-Za-z0-9])[A-Z]{0,4}[0-9](?:[ ./-]?[0-9]){5,}+(?![A-Za-z0-9@])"
+# Strings that may be identifiers: up to four capitals and at least six digits, of
+# which up to five at a time may stand in parentheses, as area codes do.
+_OPENING = r"\((?=[0-9]{1,5}\)[ ./-]?[0-9])"
+_CLOSING = r"(?<=\([0-9]{1,5})\)"
+CANDIDATE = (
+    rf"(?:{_OPENING}|(?<![A-Za-z0-9])[A-Z]{{0,4}})[0-9]"
+    rf"(?:(?:[ ./-]?{_OPENING}|{_CLOSING}[ ./-]?|[ ./-])?[0-9]){{5,}}+(?![A-Za-z0-9@])"
+)
 
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _BEFORE_CHARS = 80
