@@ -190,6 +190,15 @@ def test_context_reveals_numbers_with_an_area_code_in_parentheses(spark):
     assert got[20] == "please call me at [PHONE] soon" and got[21] == "please call me at [PHONE]"
 
 
+def test_context_reveals_identifiers_over_any_number_of_patterns(spark):
+    # Invented numbers: each word shares some with the next one, which has a fifth as many new ones.
+    texts = [f"alpha +1988555{i:04}" for i in range(250)] + [f"alpha 70000{i:04}" for i in range(50)]
+    texts += [f"bravo 70000{i:04}" for i in range(50)] + [f"bravo 71000{i:04}" for i in range(10)]
+    texts += [f"delta 71000{i:04}" for i in range(10)] + [f"delta 72000{i:04}" for i in range(2)]
+    got = [r["text"] for r in personal_data.without_personal_data(documents(spark, texts)).collect()]
+    assert set(got) == {"alpha [PHONE]", "bravo [PHONE]", "delta [PHONE]"}
+
+
 def test_context_spans_earlier_numbers_and_single_words(spark):
     # Invented phone numbers in contact blocks, lists and at the start of a text.
     texts = [f"office phone +1 (988) 555-24{i:02} fax +1 (988) 555-34{i:02}" for i in range(20)]

@@ -5,7 +5,7 @@ pattern are the seeds. The words before a seed form a lexical pattern. Patterns
 and the identifier-like strings they precede make up a graph, which is scored in
 rounds: a pattern is as good as the share of its strings known to be of one kind,
 and a string that a good pattern precedes becomes known too, which lets it vouch
-for further patterns.
+for further patterns, until a round neither finds more strings nor makes known ones surer.
 """
 
 from __future__ import annotations
@@ -38,7 +38,6 @@ CANDIDATE = (
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _BEFORE_CHARS = 80
 
-ROUNDS = 3
 # Different known strings that a pattern needs, and the share of its strings they must make up.
 MIN_SUPPORT = 5
 MIN_CONFIDENCE = 0.8
@@ -126,8 +125,8 @@ def discovered(spans: DataFrame) -> DataFrame:
     strings = links.select("pattern", "value").distinct()
     totals = strings.groupBy("pattern").agg(F.count(F.lit(1)).alias("strings"))
     open_strings = links.where(F.col("kind") == len(KINDS)).select("pattern", "value")
-    known, found = seeds, None
-    for _ in range(ROUNDS):
+    known, most = seeds, 0
+    while True:
         confident = (
             strings.join(known, "value")
             .groupBy("pattern", "kind")
@@ -143,10 +142,12 @@ def discovered(spans: DataFrame) -> DataFrame:
             .select("value", (-F.col("best.order")).cast("int").alias("kind"), F.col("best.sure").alias("sure")),
             "identifiers",
         )
-        if found.isEmpty():
-            break
+        # In thousandths, the sum has to end growing: each string counts up to 1000.
+        total = found.agg(F.sum(F.floor(F.col("sure") * 1000))).first()[0] or 0
+        if total <= most:
+            return found.select("value", "kind")
+        most = total
         known = seeds.unionByName(found.join(seeds, "value", "left_anti"))
-    return found.select("value", "kind")
 
 
 def personal_data(documents: DataFrame) -> DataFrame:
