@@ -227,3 +227,21 @@ def test_toxicity_learns_pairs_that_single_terms_do_not_tell(spark):
     assert scores[1200] == scores[1201] < toxicity.REJECT_AT
     nothing = toxicity.fit_toxicity(rows, spark.createDataFrame([], "doc_id long, toxic int"))
     assert {r["score"] for r in toxicity.toxicity_scores(rows, nothing).collect()} == {0.0}
+
+
+def test_toxicity_learns_pairs_of_terms_that_clean_texts_also_use(spark):
+    # Invented words: one insult is toxic alone, the other only together with the group.
+    rng = random.Random(6)
+    added = [["zorgish", "quibblers"], ["blarg"], ["zorgish"], ["zorgish"], ["quibblers"], ["quibblers"], [], [], [], []]
+    texts = []
+    for i in range(3000):
+        words = rng.choices(["plain", "usual", "text", "here"], k=6) + added[i % 10]
+        rng.shuffle(words)
+        texts.append(" ".join(words))
+    rows = documents(spark, texts)
+    labels = spark.createDataFrame([(i, int(i % 10 < 2)) for i in range(3000)], "doc_id long, toxic int")
+    machine = toxicity.fit_toxicity(rows, labels)
+    held_out = rows.where(toxicity.held_out(F.col("doc_id")))
+    scores = [(r["doc_id"] % 10, r["score"]) for r in toxicity.toxicity_scores(held_out, machine).collect()]
+    assert {kind for kind, score in scores if score >= toxicity.REJECT_AT} == {0, 1}
+    assert np.mean([(score >= toxicity.REJECT_AT) == (kind < 2) for kind, score in scores]) > 0.97

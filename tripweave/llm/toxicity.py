@@ -28,9 +28,9 @@ MAX_ROWS_PER_CLASS = 5_000
 HASH_BUCKETS = 1 << 18
 PREFIX_LETTERS = (3, 4, 5)
 
-# A bucket enters the model when its log-odds ratio between the classes is at
-# least this large, and at least this many standard errors away from zero.
-MIN_LOG_ODDS = 2.0
+# A bucket enters the model when its log-odds ratio between the classes is at least
+# this many standard errors away from zero, however small: a term that says little
+# alone can tell much in a pair.
 MIN_DEVIATIONS = 2.5
 
 FACTORS = 4
@@ -106,20 +106,37 @@ def fit_machine(
     n, m = len(rows), len(buckets)
     at = np.repeat(np.arange(n), [len(r) for r in rows])
     ids = np.array([i for r in rows for i in r], np.int64)
+    by_term = np.argsort(ids, kind="stable")
+    rows_of_terms = at[by_term]
+    filled, row_starts = np.unique(at, return_index=True)
+    used, term_starts = np.unique(ids[by_term], return_index=True)
+
+    def row_sums(values: np.ndarray) -> np.ndarray:
+        sums = np.zeros(n)
+        sums[filled] = np.add.reduceat(values[ids], row_starts)
+        return sums
+
+    def term_sums(values: np.ndarray) -> np.ndarray:
+        sums = np.zeros(m)
+        sums[used] = np.add.reduceat(values[rows_of_terms], term_starts)
+        return sums
+
     share = labels.mean()
     params = np.zeros((m + 1, 1 + FACTORS))
     params[:m, 1:] = rng.normal(0, 0.01, (m, FACTORS))
     params[m, 0] = np.log(share / (1 - share))
     first, second = np.zeros_like(params), np.zeros_like(params)
     for step in range(1, steps + 1):
-        machine = FactorizationMachine({}, params[m, 0], params[:m, 0], params[:m, 1:])
-        error = (1 / (1 + np.exp(-np.clip(machine.margins(rows), -30, 30))) - labels) / n
+        vectors = params[:m, 1:].T.copy()
+        sums = [row_sums(v) for v in vectors]
+        margins = params[m, 0] + row_sums(params[:m, 0] - (vectors**2).sum(axis=0) / 2) + sum(s * s for s in sums) / 2
+        error = (1 / (1 + np.exp(-np.clip(margins, -30, 30))) - labels) / n
+        errors = term_sums(error)
         gradient = decay * params / m
         gradient[m, 0] = error.sum()
-        gradient[:m, 0] += np.bincount(ids, error[at], m)
+        gradient[:m, 0] += errors
         for f in range(FACTORS):
-            v = params[ids, 1 + f]
-            gradient[:m, 1 + f] += np.bincount(ids, error[at] * (np.bincount(at, v, n)[at] - v), m)
+            gradient[:m, 1 + f] += term_sums(error * sums[f]) - vectors[f] * errors
         first = 0.9 * first + 0.1 * gradient
         second = 0.999 * second + 0.001 * gradient**2
         params -= 0.05 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
@@ -148,7 +165,7 @@ def telling_buckets(rows: DataFrame) -> DataFrame:
     cells = [F.col("toxic"), sizes[1] - F.col("toxic"), F.col("clean"), sizes[0] - F.col("clean")]
     a, b, c, d = (x + 0.5 for x in cells)
     odds = F.abs(F.log(a * d / (b * c)))
-    return counts.where((odds >= MIN_LOG_ODDS) & (odds >= MIN_DEVIATIONS * F.sqrt(1 / a + 1 / b + 1 / c + 1 / d))).select("bucket")
+    return counts.where(odds >= MIN_DEVIATIONS * F.sqrt(1 / a + 1 / b + 1 / c + 1 / d)).select("bucket")
 
 
 def fit_toxicity(
