@@ -3,14 +3,17 @@ import datetime as dt
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from tripweave.operators.tables import write_counted
 from tripweave.plans import mart, models
 
 
-def test_propensity_beats_chance_on_held_out_searches(spark, sf01):
+def test_propensity_beats_chance_on_held_out_searches(spark, sf01, scratch_dir):
+    # An observed write must not keep the model from being sent to executors.
+    assert write_counted(spark.range(3), f"{scratch_dir}/observed") == 3
     t = mart.clean_inputs(spark, sf01)
     labelled = models.labelled_searches(t["search_clean"], t["booking_clean"]).cache()
     train, held_out = labelled.randomSplit([0.7, 0.3], seed=11)
-    model = models.train_propensity(train)
+    model = models.train_propensity(train, f"{scratch_dir}/model")
     scored = model.transform(held_out)
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
     assert auc > 0.5

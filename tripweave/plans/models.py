@@ -68,15 +68,14 @@ def propensity_pipeline(max_iter: int = 50, reg: float = 0.01) -> Pipeline:
     return Pipeline(stages=[*indexers, encoder, assembler, model])
 
 
-def train_propensity(training: DataFrame, model_dir: str | None = None) -> PipelineModel:
-    """Fit the pipeline; with ``model_dir`` the model is saved there and loaded back.
+def train_propensity(training: DataFrame, model_dir: str) -> PipelineModel:
+    """Fit the pipeline, store the model in ``model_dir`` and load it back.
 
-    A loaded model carries no training summary, so scoring closures hold
-    only the fitted coefficients and vocabularies.
+    A fitted model keeps its training summary and through it the session, which
+    can't be sent to executors once any write was observed. A loaded one holds
+    only coefficients and vocabularies.
     """
     model = propensity_pipeline().fit(training)
-    if model_dir is None:
-        return model
     model.write().overwrite().save(model_dir)
     return PipelineModel.load(model_dir)
 
@@ -92,8 +91,12 @@ def score_searches(model: PipelineModel, labelled: DataFrame) -> DataFrame:
 
 def conversion_propensity(search_clean: DataFrame, booking_clean: DataFrame, model_dir: str) -> DataFrame:
     """Train on every clean search, store the model in ``model_dir`` and score each search."""
-    labelled = labelled_searches(search_clean, booking_clean).cache()
-    model = train_propensity(labelled, model_dir)
+    labelled = labelled_searches(search_clean, booking_clean)
+    training = labelled.persist()
+    try:
+        model = train_propensity(training, model_dir)
+    finally:
+        training.unpersist()
     return score_searches(model, labelled)
 
 
