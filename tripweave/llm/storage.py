@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from tripweave.session import fresh_workspace
 
 
-def materialized(df: DataFrame, kind: str) -> DataFrame:
+def materialized(df: DataFrame, kind: str, **options: str) -> DataFrame:
     """``df`` written once to the shared workspace and read back.
 
     Later steps read the table instead of running its plan again, also after
     an executor is lost, and see the same rows each time.
     """
     path = fresh_workspace(df.sparkSession, kind)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -34,3 +34,12 @@ def with_row_ids(df: DataFrame, kind: str) -> DataFrame:
         return df.withColumns(place)
     except AnalysisException:
         return materialized(df, kind).withColumns(place)
+
+
+def one_row_a_task(df: DataFrame, key: str) -> DataFrame:
+    """A small table of large pieces of work, such as files, with about one row in each partition.
+
+    Spark would merge such a table into one partition for its few bytes. It
+    keeps a number of partitions that is given, and ranges deal unique keys evenly.
+    """
+    return df.repartitionByRange(max(df.count(), 1), key)
