@@ -228,3 +228,22 @@ def test_landing_runs_are_finished_from_what_they_landed(spark, scratch_dir, sf0
     with pytest.raises(pipeline.UnknownRunError):
         pipeline.resume_run(spark, scratch_dir, "20260101T000000Z")
     assert os.listdir(scratch_dir) == []
+
+
+@pytest.mark.parametrize("stopped_step", ["transform", "quality_gate"])
+def test_a_resumed_run_keeps_its_rows_though_another_ran_meanwhile(
+    spark, scratch_dir, sf001, odd, monkeypatch, uninterrupted, stopped_step
+):
+    with monkeypatch.context() as broken:
+        broken.setattr(pipeline, stopped_step, lambda *_: 1 / 0)
+        pipeline.run_all(spark, sf001, scratch_dir)
+    run_id = spark.read.parquet(posixpath.join(scratch_dir, "ledger")).first()["run_id"]
+    while pipeline.new_run_id() == run_id:
+        pass
+    pipeline.run_all(spark, odd, scratch_dir)
+    other = TableStore(spark, scratch_dir)
+    assert other.read("staging", "booking_clean").count() != uninterrupted.read("staging", "booking_clean").count()
+    pipeline.resume_run(spark, scratch_dir, run_id)
+    for layer, table in [("raw", "booking"), ("staging", "search_clean"), ("staging", "booking_clean"), ("mart", "booking_enriched")]:
+        a, b = uninterrupted.read(layer, table), other.read(layer, table)
+        assert a.count() == b.count() and a.exceptAll(b).isEmpty()

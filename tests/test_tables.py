@@ -93,3 +93,43 @@ def test_preview_and_diff(spark):
     assert preview == {"a": ("update", 1, 1, 1), "b": ("update", 1, 1, 0), "k": ("keep", 0, 1, None), "n": ("insert", 1, 0, None)}
     diff = {r["column_name"]: (r["compared"], r["changed"]) for r in column_diff(target, source, "k").collect()}
     assert diff == {"v": (2, 0), "note": (2, 1)}
+
+
+def test_a_merge_writes_only_the_buckets_of_its_keys(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    schema = spark.createDataFrame([], SCHEMA).schema
+    start = [(f"k{i}", float(i), "old") for i in range(400)] + [(None, 0.5, "no key")] * 3
+    upsert(store, "mart", "t", spark.createDataFrame(start, SCHEMA), "k", schema, bucket_rows=20)
+    upsert(store, "mart", "t", spark.createDataFrame([("k0", 0.0, "old")], SCHEMA), "k", schema, bucket_rows=20)
+    before, old = store.layout("mart", "t"), store.current_path("mart", "t")
+    assert before.buckets >= 16 and before.rows == 403
+    changes = [("k7", -1.0, "new"), ("k8", None, "new"), ("fresh", 1.0, "new"), (None, 9.0, "no key")]
+    assert upsert(store, "mart", "t", spark.createDataFrame(changes, SCHEMA), "k", schema, bucket_rows=20) == 405
+    after = store.layout("mart", "t")
+    written = set(after.parts) - set(before.parts)
+    assert 2 <= len(written) <= 4 and len(set(before.parts) & set(after.parts)) >= len(before.parts) - 3
+    expected = {k: (v, note) for k, v, note in start + changes if k}
+    assert {r["k"]: (r["v"], r["note"]) for r in store.read("mart", "t").where("k IS NOT NULL").collect()} == expected
+    assert sorted(r["v"] for r in store.read("mart", "t").where("k IS NULL").collect()) == [0.5, 0.5, 0.5, 9.0]
+    # The version before is still whole for those who read it.
+    reader = TableStore(spark, scratch_dir, pins={"mart.t": old.rpartition("/")[2]})
+    assert reader.read("mart", "t").where("note = 'new'").count() == 0 and reader.read("mart", "t").count() == 403
+
+
+def test_an_unfinished_version_is_not_read(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    store.replace("mart", "t", spark.createDataFrame([("a", 1.0, "x")], SCHEMA))
+    layout, _ = store.stage("mart", "t", spark.createDataFrame([("b", 2.0, "y"), ("c", 2.0, "y")], SCHEMA))
+    assert rows(store.read("mart", "t")) == [("a", 1.0, "x")]
+    store.publish("mart", "t", layout)
+    assert [r[0] for r in rows(store.read("mart", "t"))] == ["b", "c"]
+
+
+def test_pinned_versions_stay_and_can_become_the_newest_again(spark, scratch_dir):
+    own, other = TableStore(spark, scratch_dir, pins={}), TableStore(spark, scratch_dir)
+    own.replace("raw", "t", spark.createDataFrame([("a", 1.0, "own")], SCHEMA))
+    other.replace("raw", "t", spark.createDataFrame([("b", 1.0, "other")], SCHEMA))
+    assert own.read("raw", "t").first()["note"] == "own" and other.read("raw", "t").first()["note"] == "other"
+    own.publish_again("raw", "t")
+    own.publish_again("raw", "t")
+    assert other.read("raw", "t").first()["note"] == "own"

@@ -1,31 +1,42 @@
 """Stored tables on plain Parquet: replace, create-if-absent and keyed upsert.
 
-Each table is a folder ``<root>/<layer>/<table>/`` holding one sub-folder per
-written version (``v=<utc time>-<id>``). A version counts once Spark has
-committed it (its ``_SUCCESS`` marker exists); the newest committed version is
-the table. Replacing a table writes a new version, so a job that fails part
-way leaves the previous version readable, and a job may read a table and
-write its next version in one plan. Paths go through Hadoop's ``FileSystem``,
-so the same code works on local disk, HDFS or object stores.
+Each table is a folder ``<root>/<layer>/<table>/`` with one sub-folder per written
+version (``v=<utc time>-<id>``). A version holds either the rows themselves or a
+list of parts, folders that several versions can share. It counts once it is
+committed: Spark has left its ``_SUCCESS`` marker, or the list of parts is there.
+The newest committed version is the table. Readers therefore see the old or the
+new rows of a table, never a mix, also when a job fails part way, and a job may
+read a table and write its next version in one plan. Paths go through Hadoop's
+``FileSystem``, so the same code works on local disk, HDFS or object stores.
 
 The keyed upsert has MERGE semantics: a matched target row takes every
 column from its source row, unmatched source rows are inserted (NULL keys
-never match), and target-only rows stay.
+never match), and target-only rows stay. Merged tables keep their rows in buckets
+of keys, so a merge rewrites only the buckets that hold one of its keys.
 """
 
 from __future__ import annotations
 
+import json
 import posixpath
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SUCCESS_MARKER = "_SUCCESS"
 VERSION_PREFIX = "v="
+PARTS_FILE = "parts.json"
+
+# A merged table gets twice as many buckets once they hold more than twice this many rows on average.
+BUCKET_ROWS = 1_000_000
+BUCKET = "__bucket"
+# Rows without a key match nothing. They are only ever added, in parts of their own.
+KEYLESS = -1
 
 
 class TableMissingError(RuntimeError):
@@ -56,57 +67,184 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
 
 
-def write_counted(df: DataFrame, path: str, mode: str = "errorifexists") -> int:
-    """Write ``df`` as Parquet and return the rows written, counted during the write."""
+def write_json(spark: SparkSession, path: str, value: dict) -> None:
+    """Store a small JSON file, which the driver writes without a Spark job."""
+    fs, hpath = _hadoop_path(spark, path)
+    stream = fs.create(hpath, True)
+    try:
+        stream.write(bytearray(json.dumps(value, default=str, sort_keys=True).encode("utf-8")))
+    finally:
+        stream.close()
+
+
+def read_json(spark: SparkSession, path: str) -> dict:
+    fs, hpath = _hadoop_path(spark, path)
+    stream = fs.open(hpath)
+    try:
+        text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    return json.loads(text)
+
+
+def write_observed(df: DataFrame, path: str, *metrics: Column) -> dict:
+    """Write ``df`` as Parquet and return its ``rows`` and the given metrics, all taken during the write."""
     obs = Observation()
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path)
-    return int(obs.get["rows"])
+    df.observe(obs, F.count(F.lit(1)).alias("rows"), *metrics).write.parquet(path)
+    return obs.get
+
+
+def write_counted(df: DataFrame, path: str) -> int:
+    """Write ``df`` as Parquet and return the rows written, counted during the write."""
+    return int(write_observed(df, path)["rows"])
+
+
+@dataclass(frozen=True)
+class Part:
+    """Rows of a version: a folder inside the table's folder and the bucket of keys it holds, if any."""
+
+    folder: str
+    rows: int
+    bucket: int | None = None
+
+
+@dataclass(frozen=True)
+class Layout:
+    """What a version in parts consists of; ``key`` and ``buckets`` say how its rows are dealt to them."""
+
+    schema: StructType
+    parts: tuple[Part, ...]
+    key: str | None = None
+    buckets: int = 1
+
+    @property
+    def rows(self) -> int:
+        return sum(part.rows for part in self.parts)
+
+    def as_json(self) -> dict:
+        parts = [[p.folder, p.rows, p.bucket] for p in self.parts]
+        return {"schema": self.schema.jsonValue(), "key": self.key, "buckets": self.buckets, "parts": parts}
+
+    @staticmethod
+    def from_json(value: dict) -> Layout:
+        parts = tuple(Part(*p) for p in value["parts"])
+        return Layout(StructType.fromJson(value["schema"]), parts, value["key"], value["buckets"])
 
 
 class TableStore:
-    """Versioned Parquet tables under one root folder."""
+    """Versioned Parquet tables under one root folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``pins``, a mapping of ``layer.table`` to a version's name, those
+    versions are read instead of the newest ones, and whatever this store writes
+    is pinned too. A job that keeps its pins reads its own tables to the end,
+    whatever others write meanwhile.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, pins: dict[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.pins = pins
 
     def table_dir(self, layer: str, table: str) -> str:
         return posixpath.join(self.root, layer, table)
 
-    def versions(self, layer: str, table: str) -> list[str]:
+    def newest(self, layer: str, table: str) -> str | None:
+        """Name of the newest committed version, whatever is pinned."""
         folder = self.table_dir(layer, table)
-        names = [n for n in list_names(self.spark, folder) if n.startswith(VERSION_PREFIX)]
-        return [n for n in names if path_exists(self.spark, posixpath.join(folder, n, SUCCESS_MARKER))]
+        for name in reversed(list_names(self.spark, folder)):
+            if name.startswith(VERSION_PREFIX) and any(
+                path_exists(self.spark, posixpath.join(folder, name, marker)) for marker in (SUCCESS_MARKER, PARTS_FILE)
+            ):
+                return name
+        return None
 
     def current_path(self, layer: str, table: str) -> str | None:
-        versions = self.versions(layer, table)
-        return posixpath.join(self.table_dir(layer, table), versions[-1]) if versions else None
+        version = (self.pins or {}).get(f"{layer}.{table}") or self.newest(layer, table)
+        return version and posixpath.join(self.table_dir(layer, table), version)
 
     def exists(self, layer: str, table: str) -> bool:
         return self.current_path(layer, table) is not None
 
+    def layout(self, layer: str, table: str) -> Layout | None:
+        """The parts of the table's version; None if it has none or holds its rows itself."""
+        path = self.current_path(layer, table)
+        parts = path and posixpath.join(path, PARTS_FILE)
+        return Layout.from_json(read_json(self.spark, parts)) if parts and path_exists(self.spark, parts) else None
+
     def read(self, layer: str, table: str) -> DataFrame:
         path = self.current_path(layer, table)
         if path is None:
             raise TableMissingError(f"{layer}.{table} does not exist")
-        return self.spark.read.parquet(path)
+        layout = self.layout(layer, table)
+        return self.spark.read.parquet(path) if layout is None else self.read_parts(layer, table, layout)
 
-    def _new_version_path(self, layer: str, table: str) -> str:
+    def read_parts(self, layer: str, table: str, layout: Layout) -> DataFrame:
+        """The rows in the parts of ``layout``, which may be some of a version's parts."""
+        if not layout.parts:
+            return self.spark.createDataFrame([], layout.schema)
+        folders = [posixpath.join(self.table_dir(layer, table), part.folder) for part in layout.parts]
+        return self.spark.read.schema(layout.schema).parquet(*folders)
+
+    def _new_name(self, prefix: str) -> str:
         stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
-        return posixpath.join(self.table_dir(layer, table), f"{VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}")
+        return f"{prefix}{stamp}-{uuid.uuid4().hex[:8]}"
+
+    def _written(self, layer: str, table: str, version: str) -> None:
+        if self.pins is not None:
+            self.pins[f"{layer}.{table}"] = version
 
     def replace(self, layer: str, table: str, df: DataFrame) -> int:
         """Store ``df`` as the table's new version, replacing rows and schema; returns its row count."""
-        return write_counted(df, self._new_version_path(layer, table))
+        version = self._new_name(VERSION_PREFIX)
+        rows = write_counted(df, posixpath.join(self.table_dir(layer, table), version))
+        self._written(layer, table, version)
+        return rows
+
+    def stage(self, layer: str, table: str, df: DataFrame, *metrics: Column) -> tuple[Layout, dict]:
+        """Write ``df`` beside the table's versions for a later ``publish``; returns its layout and metrics."""
+        folder = self._new_name("data=")
+        observed = write_observed(df, posixpath.join(self.table_dir(layer, table), folder), *metrics)
+        return Layout(df.schema, (Part(folder, int(observed["rows"])),)), observed
+
+    def publish(self, layer: str, table: str, layout: Layout) -> None:
+        """Make the parts of ``layout`` the table's new version; no rows are written."""
+        version = self._new_name(VERSION_PREFIX)
+        path = posixpath.join(self.table_dir(layer, table), version, PARTS_FILE)
+        write_json(self.spark, path + ".unfinished", layout.as_json())
+        fs, unfinished = _hadoop_path(self.spark, path + ".unfinished")
+        if not fs.rename(unfinished, _hadoop_path(self.spark, path)[1]):
+            raise OSError(f"cannot write {path}")
+        self._written(layer, table, version)
+
+    def publish_again(self, layer: str, table: str) -> None:
+        """Make the pinned version the newest one again if another has replaced it."""
+        pinned = self.pins[f"{layer}.{table}"]
+        if self.newest(layer, table) != pinned:
+            df = self.read(layer, table)
+            self.publish(layer, table, self.layout(layer, table) or Layout(df.schema, (Part(pinned, df.count()),)))
+
+    def write_buckets(self, layer: str, table: str, df: DataFrame, key: str, buckets: int) -> tuple[Part, ...]:
+        """Write ``df`` in one part per bucket of keys, beside the table's versions."""
+        folder = self._new_name("data=")
+        path = posixpath.join(self.table_dir(layer, table), folder)
+        # Rebalancing gives a bucket few files, and a large one several.
+        df.withColumn(BUCKET, bucket_of(df[key], buckets)).hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(path)
+        if not any(name.startswith(BUCKET) for name in list_names(self.spark, path)):
+            return ()
+        sizes = self.spark.read.parquet(path).groupBy(BUCKET).count().collect()  # one row per bucket
+        return tuple(Part(f"{folder}/{BUCKET}={r[BUCKET]}", r["count"], r[BUCKET]) for r in sorted(sizes))
 
     def ensure(self, layer: str, table: str, schema: StructType) -> DataFrame:
         """The table, created empty with ``schema`` only if it does not exist yet."""
         if not self.exists(layer, table):
-            empty = self.spark.createDataFrame([], schema)
-            write_counted(empty, self._new_version_path(layer, table))
+            self.replace(layer, table, self.spark.createDataFrame([], schema))
         return self.read(layer, table)
 
 
+def bucket_of(key: Column, buckets: int) -> Column:
+    return F.when(key.isNull(), F.lit(KEYLESS)).otherwise(F.pmod(F.xxhash64(key), F.lit(buckets))).cast("int")
+
+
 def matched_conflicts(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """Source keys that match a target row and occur more than once in the source."""
     repeated = (
@@ -134,24 +272,40 @@ def merge_by_key(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     )
 
 
-def upsert(store: TableStore, layer: str, table: str, source: DataFrame, key: str, schema: StructType) -> int:
-    """Merge ``source`` into the stored table and write the result as its new version.
+def upsert(
+    store: TableStore, layer: str, table: str, source: DataFrame, key: str, schema: StructType, bucket_rows: int = BUCKET_ROWS
+) -> int:
+    """Merge ``source`` into the stored table as its new version and return the merged row count.
 
-    Creates the table empty first if absent. Fails before writing when a
-    target row matches several source rows. Returns the merged row count.
+    Reads and writes the buckets that hold a key of ``source`` and shares all
+    others with the version before. A table that isn't in buckets of ``key`` yet,
+    or has outgrown them, is written whole once. Creates the table empty first if
+    absent. Fails before writing when a target row matches several source rows.
     """
     target = store.ensure(layer, table, schema)
-    # The source is usually a whole pipeline; keep it for both the conflict
-    # check and the merge instead of computing it twice.
+    layout = store.layout(layer, table)
+    if layout is None or layout.key != key or layout.rows > 2 * bucket_rows * layout.buckets:
+        rows = target.count() if layout is None else layout.rows
+        layout = Layout(target.schema, (), key, 1 << (rows // bucket_rows).bit_length())
+    touched: set[int] = set()
+    # The source is usually a whole pipeline; keep it for the conflict
+    # check and the merge instead of computing it for each.
     source = source.persist()
     try:
+        if layout.parts:
+            buckets = source.where(F.col(key).isNotNull()).select(bucket_of(F.col(key), layout.buckets)).distinct().collect()
+            touched = {r[0] for r in buckets}
+            target = store.read_parts(layer, table, replace(layout, parts=tuple(p for p in layout.parts if p.bucket in touched)))
         conflicts = matched_conflicts(target, source, key).limit(20).collect()
         if conflicts:
             keys = ", ".join(str(r[key]) for r in conflicts)
             raise UpsertConflictError(f"{layer}.{table}: target rows match several source rows for {key} {keys}")
-        return store.replace(layer, table, merge_by_key(target, source, key))
+        written = store.write_buckets(layer, table, merge_by_key(target, source, key), key, layout.buckets)
     finally:
         source.unpersist()
+    merged = replace(layout, parts=tuple(p for p in layout.parts if p.bucket not in touched) + written)
+    store.publish(layer, table, merged)
+    return merged.rows
 
 
 def side_by_side(target: DataFrame, source: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:

@@ -7,13 +7,12 @@ only then fails, naming every failed check.
 
 from __future__ import annotations
 
-import json
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripweave.operators.tables import _hadoop_path
+from tripweave.operators.tables import read_json, write_json
 from tripweave.operators.quality import GrainCheck, RowCheck, evaluate_checks, check_metrics, violation_rows, with_status
 from tripweave.plans import mart, staging
 from tripweave.session import fresh_workspace
@@ -128,29 +127,14 @@ def quality_gate(
 
 
 def write_report(spark: SparkSession, report_dir: str, name: str, report: dict) -> str:
-    """Store one small JSON report as ``<report_dir>/<name>.json`` through Hadoop's file system.
-
-    Reports are a few kilobytes written by the driver; no Spark job is needed.
-    """
+    """Store one small JSON report as ``<report_dir>/<name>.json``."""
     path = posixpath.join(report_dir, f"{name}.json")
-    fs, hpath = _hadoop_path(spark, path)
-    stream = fs.create(hpath, True)
-    try:
-        stream.write(bytearray(json.dumps(report, default=str, sort_keys=True).encode("utf-8")))
-    finally:
-        stream.close()
+    write_json(spark, path, report)
     return path
 
 
 def read_report(spark: SparkSession, report_dir: str, name: str) -> dict:
-    path = posixpath.join(report_dir, f"{name}.json")
-    fs, hpath = _hadoop_path(spark, path)
-    stream = fs.open(hpath)
-    try:
-        text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
-    return json.loads(text)
+    return read_json(spark, posixpath.join(report_dir, f"{name}.json"))
 
 
 # -------------------------------------------------------------- query jobs

@@ -9,6 +9,10 @@ from the *stored* clean tables, which cuts the lineage back to the raw scans.
 appends one ledger row per step plus a ``run-all`` row, whatever happens. It
 then audits the run's ledger rows and leaves the outcome as its evidence report.
 ``resume_run`` finishes a run that stopped early or only landed its sources.
+
+A run's reports name the table versions that its steps wrote, and later steps read
+exactly those. Runs that overlap, or one that is resumed after another, thus never
+build on each other's tables.
 """
 
 from __future__ import annotations
@@ -42,6 +46,9 @@ FULL = "full"
 LANDING = "landing"
 STEPS_OF_SCOPE = {FULL: STEP_ORDER, LANDING: STEP_ORDER[:2]}
 
+# Reports that name the table versions of a step.
+REPORTS_OF_TABLES = {"load-raw": "raw_table_manifest", "transform": "transform_report"}
+
 # The report that keeps what a run was asked to do.
 RUN_REQUEST = "run_request"
 
@@ -161,9 +168,11 @@ def resume_run(spark: SparkSession, root: str, run_id: str) -> DataFrame:
     """Finish a run that stopped early or only landed its sources; returns the rows of ``run_all`` for what ran.
 
     Starts at the first step that never ended ok and keeps the run's id, sources
-    and mode. The ledger gets the whole run under a new key: the steps done
-    before as they were recorded, then those of this call. A finished run is
-    left as it is. Fails on an unknown id, writing nothing.
+    and mode. Tables that it wrote before and another run has replaced since
+    become the newest again, but for a merged mart, where that would undo the
+    merges of others. The ledger gets the whole run under a new key: the steps
+    done before as they were recorded, then those of this call. A finished run
+    is left as it is. Fails on an unknown id, writing nothing.
     """
     ledger_path = posixpath.join(root, "ledger")
     if not path_exists(spark, ledger_path):
@@ -193,10 +202,19 @@ def _run_steps(
     run_key: str | None, resumed: bool = False,
 ) -> DataFrame:
     """Run the steps of ``scope`` that are not ``done``, then record and audit the run."""
-    store = TableStore(spark, root)
     landing_root = posixpath.join(root, "landing")
     run_key = run_key or f"{run_id}-{uuid.uuid4().hex[:8]}"
     report_dir = _report_dir(root, run_id)
+    pins = {}
+    for report in [report for step, report in REPORTS_OF_TABLES.items() if step in done]:
+        pins |= read_report(spark, report_dir, report)["versions"]
+    store = TableStore(spark, root, pins)
+    for name in list(pins):
+        if mode == REPLACE or not name.startswith(MART):
+            store.publish_again(*name.split("."))
+
+    def tables_report(rows):
+        return {"run_id": run_id, "tables": [r.asDict() for r in rows], "versions": dict(pins)}
 
     def do_profile():
         rows = profile(scan_sources(spark, source_dir))
@@ -213,12 +231,12 @@ def _run_steps(
     def do_load():
         manifest = read_report(spark, report_dir, "extract_upload_manifest")["files"]
         loaded = load_raw(spark, manifest, landing_root, store).collect()
-        write_report(spark, report_dir, "raw_table_manifest", {"run_id": run_id, "tables": [r.asDict() for r in loaded]})
+        write_report(spark, report_dir, "raw_table_manifest", tables_report(loaded))
         return len(manifest), len(loaded)
 
     def do_transform():
         rows = transform(spark, stored_raw(store), store, mode).collect()
-        write_report(spark, report_dir, "transform_report", {"run_id": run_id, "tables": [r.asDict() for r in rows]})
+        write_report(spark, report_dir, "transform_report", tables_report(rows))
         return 7, len(rows)
 
     def do_dq():
