@@ -2,6 +2,7 @@ import os
 import posixpath
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_matches_sql
 from tripweave.operators.tables import TableStore
@@ -238,8 +239,6 @@ def test_a_resumed_run_keeps_its_rows_though_another_ran_meanwhile(
         broken.setattr(pipeline, stopped_step, lambda *_: 1 / 0)
         pipeline.run_all(spark, sf001, scratch_dir)
     run_id = spark.read.parquet(posixpath.join(scratch_dir, "ledger")).first()["run_id"]
-    while pipeline.new_run_id() == run_id:
-        pass
     pipeline.run_all(spark, odd, scratch_dir)
     other = TableStore(spark, scratch_dir)
     assert other.read("staging", "booking_clean").count() != uninterrupted.read("staging", "booking_clean").count()
@@ -247,3 +246,45 @@ def test_a_resumed_run_keeps_its_rows_though_another_ran_meanwhile(
     for layer, table in [("raw", "booking"), ("staging", "search_clean"), ("staging", "booking_clean"), ("mart", "booking_enriched")]:
         a, b = uninterrupted.read(layer, table), other.read(layer, table)
         assert a.count() == b.count() and a.exceptAll(b).isEmpty()
+
+
+def test_copies_of_all_sources_are_proven_equal(spark, odd):
+    got = pipeline.verify_landing_query(spark, odd).collect()
+    assert {(r["layer"], r["dataset"]) for r in got} == {(a, s.dataset) for a in ("landing", "raw") for s in ingest.REQUIRED_SOURCES}
+    assert {(r["missing_rows"], r["extra_rows"], r["status"]) for r in got} == {(0, 0, "ok")}
+    counts = {r["dataset"]: r["row_count"] for r in got}
+    assert counts["search"] == read_table(spark, odd, "flight_search").count()
+
+
+def test_loading_refuses_a_landed_copy_with_one_changed_value(spark, scratch_dir, sf001):
+    landing, store = posixpath.join(scratch_dir, "landing"), TableStore(spark, scratch_dir)
+    manifest = [r.asDict() for r in ingest.land_run(spark, sf001, landing).collect()]
+    booking = next(m for m in manifest if m["dataset"] == "booking")
+    assert booking["byte_size"] > 1000
+    landed = spark.read.parquet(posixpath.join(landing, booking["landing_path"]))
+    chosen = landed.where("total > 0").first()["id"]
+    changed = landed.withColumn("total", F.when(F.col("id").eqNullSafe(chosen), F.col("total") + 0.01).otherwise(F.col("total")))
+    changed.write.parquet(posixpath.join(landing, "changed"))
+    booking["landing_path"] = "changed"
+    with pytest.raises(ingest.LandingError, match="booking$"):
+        ingest.load_raw(spark, manifest, landing, store)
+    with pytest.raises(ingest.LandingError, match="booking$"):
+        pipeline.check_and_load(spark, ingest.scan_sources(spark, sf001), manifest, landing, store, scratch_dir)
+    assert not store.exists("raw", "booking") and not store.exists("raw", "provider")
+    report = {c["dataset"]: c for c in pipeline.read_report(spark, scratch_dir, "landing_check")["copies"]}
+    copies = landed.where(F.col("id") == chosen).count()
+    assert (report["booking"]["missing_rows"], report["booking"]["extra_rows"]) == (copies, copies)
+    assert report["search"]["status"] == "ok"
+
+
+def test_rows_differ_by_any_value_and_by_number(spark):
+    schema = "a string, b struct<x: double, y: string>"
+    rows = [(None, (1.0, None)), ("", (0.0, " ")), (" ", None), (" ", (None, None)), ("n", (float("nan"), "n")), ("r", None), ("r", None)]
+    source = spark.createDataFrame(rows, schema)
+    assert ingest.row_differences(source, source.repartition(3)) == (0, 0)
+    for place, other in [(0, ("", (1.0, None))), (1, ("", (-0.0, " "))), (2, (" ", (None, None))), (0, (None, (None, "1.0"))), (5, ("n", (float("nan"), "n")))]:
+        copy = spark.createDataFrame(rows[:place] + [other] + rows[place + 1 :], schema)
+        assert ingest.row_differences(source, copy) == (1, 1)
+        sums = [ingest.checksum_of(df.agg(F.count(F.lit(1)).alias("rows"), *ingest.checksum_metrics(df)).first()) for df in (source, copy)]
+        assert sums[0] != sums[1]
+    assert ingest.row_differences(source, source.limit(0)) == (7, 0)

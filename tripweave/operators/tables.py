@@ -67,6 +67,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
 
 
+def byte_size(spark: SparkSession, path: str) -> int:
+    """Bytes of all files under ``path``."""
+    fs, hpath = _hadoop_path(spark, path)
+    return int(fs.getContentSummary(hpath).getLength())
+
+
 def write_json(spark: SparkSession, path: str, value: dict) -> None:
     """Store a small JSON file, which the driver writes without a Spark job."""
     fs, hpath = _hadoop_path(spark, path)

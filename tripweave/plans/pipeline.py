@@ -18,6 +18,7 @@ build on each other's tables.
 from __future__ import annotations
 
 import posixpath
+import time
 import uuid
 from datetime import datetime, timezone
 
@@ -32,7 +33,7 @@ from tripweave.plans.checks import QualityGateError, quality_gate, read_report,
 from tripweave.plans.steps import RUN_ALL_STEP, STEP_ORDER
 from tripweave.session import fresh_workspace, run_concurrently
 from tripweave.sources.catalog import REQUIRED_SOURCES
-from tripweave.sources.ingest import land_run, load_raw, new_run_id, profile, scan_sources
+from tripweave.sources.ingest import LandingError, land_run, load_raw, new_run_id, profile, scan_sources, verify_copies
 
 STAGING = "staging"
 MART = "mart"
@@ -57,6 +58,7 @@ LEDGER_SCHEMA = (
     "run_key string, scope string, seq int, step string, report_ok boolean, run_id string, "
     "reported_count long, item_count long, status string, error string, executed_order array<string>"
 )
+COPY_SCHEMA = "layer string, dataset string, row_count long, missing_rows long, extra_rows long, status string"
 STEPS_SCHEMA = "step string, seq int, status string, reported_count long, item_count long"
 
 
@@ -160,6 +162,9 @@ def run_all(
     ends once the sources are landed; ``resume_run`` finishes it.
     """
     run_id = new_run_id()
+    while path_exists(spark, _report_dir(root, run_id)):  # another run began in this second
+        time.sleep(0.1)
+        run_id = new_run_id()
     write_report(spark, _report_dir(root, run_id), RUN_REQUEST, {"source_dir": source_dir, "mode": mode})
     return _run_steps(spark, source_dir, root, run_id, mode, scope, {}, run_key)
 
@@ -300,7 +305,7 @@ def land_run_query(spark: SparkSession, source_dir: str) -> DataFrame:
     root = fresh_workspace(spark, "landing")
     manifest = land_run(spark, source_dir, root)
     write_report(spark, root, "extract_upload_manifest", {"files": [r.asDict() for r in manifest.collect()]})
-    return manifest
+    return manifest.drop("byte_size", "checksum")
 
 
 def load_raw_query(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -313,6 +318,41 @@ def load_raw_query(spark: SparkSession, source_dir: str) -> DataFrame:
     return loaded
 
 
+def verified_load(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
+    """Land the sources, load the raw tables, and compare both with the sources row by row.
+
+    Returns ``layer, dataset, row_count, missing_rows, extra_rows, status`` and
+    leaves it as the report ``landing_check``. If a landed copy differs, the
+    report is written and the job fails before it replaces any raw table.
+    """
+    landing_root, store = posixpath.join(root, "landing"), TableStore(spark, root, {})
+    manifest = [r.asDict() for r in land_run(spark, source_dir, landing_root).collect()]
+    write_report(spark, root, "extract_upload_manifest", {"files": manifest})
+    return check_and_load(spark, scan_sources(spark, source_dir), manifest, landing_root, store, root)
+
+
+def check_and_load(
+    spark: SparkSession, sources: dict[str, DataFrame], manifest: list[dict], landing_root: str, store: TableStore, report_dir: str
+) -> DataFrame:
+    """The comparison and loading of ``verified_load`` for sources that were landed before."""
+    landed = {m["dataset"]: spark.read.parquet(posixpath.join(landing_root, m["landing_path"])) for m in manifest}
+    checked = verify_copies(sources, manifest, "landing", landed)
+    write_report(spark, report_dir, "landing_check", {"copies": checked})
+    differing = sorted(c["dataset"] for c in checked if c["status"] != "ok")
+    if differing:
+        raise LandingError("landed rows differ from the source: " + ", ".join(differing))
+    load_raw(spark, manifest, landing_root, store)
+    checked += verify_copies(sources, manifest, RAW, {m["dataset"]: store.read(RAW, m["dataset"]) for m in manifest})
+    write_report(spark, report_dir, "landing_check", {"copies": checked})
+    columns = [c.split()[0] for c in COPY_SCHEMA.split(", ")]
+    return spark.createDataFrame([[c[name] for name in columns] for c in checked], COPY_SCHEMA)
+
+
+def verify_landing_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land and load all sources in a fresh workspace and prove that no row was lost, added or changed on the way."""
+    return verified_load(spark, source_dir, fresh_workspace(spark, "verified-load"))
+
+
 def _stored(layer: str, table: str, rows: DataFrame) -> DataFrame:
     """Replace a stored table with ``rows`` and return it as stored."""
     store = TableStore(rows.sparkSession, fresh_workspace(rows.sparkSession, "tables"))
