@@ -27,6 +27,16 @@ def test_archived_pages_read_back_as_written(spark, scratch_dir):
     assert warc.read_records(warc.index_archives(warc.write_archives(df.limit(0), scratch_dir + "/none"))).count() == 0
 
 
+def test_many_archives_are_indexed_and_read_by_many_tasks(spark, scratch_dir):
+    pages = spark.createDataFrame([(i, "u", f"page {i}") for i in range(200)], "page_id long, url string, html string")
+    files = warc.write_archives(pages.repartition(40), scratch_dir + "/archives")
+    index = warc.index_archives(files)
+    assert files.count() > 20 and len(index.select("file").distinct().collect()) == files.count()
+    assert len(index.inputFiles()) > 20  # one per indexing task
+    tasks = warc.read_records(index).select("page_id", F.spark_partition_id().alias("task"))
+    assert tasks.select("task").distinct().count() > 20 and tasks.select("page_id").distinct().count() == 200
+
+
 @pytest.mark.parametrize("page, text", [
     ("", ""),
     ("<nav><a>menu</a></nav><footer>end</footer>", ""),

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -175,6 +176,33 @@ def test_fixed_patterns_equal_plain_regular_expressions(spark):
     assert {r["doc_id"]: r["base"] for r in rows.collect()} == {i: plain_spans(t) for i, t in enumerate(texts)}
 
 
+def test_many_matches_in_one_text_take_time_in_proportion(spark):
+    # Invented addresses, more than one chunk of them, some of which overlap other numbers.
+    rng = random.Random(12)
+    parts = ["a{}@b.co", "1.2.3.{}", "+1 988 555 24{} 1.2.3.{}", "é{}", "\n"]
+    texts = ["".join(rng.choice(parts).replace("{}", str(i % 90 + 10)) + rng.choice([" ", "", ","]) for i in range(n)) for n in (130, 700, 5000)]
+    rows = documents(spark, texts)
+    got = personal_data.personal_data(rows).select("doc_id", personal_data.spans_text("base").alias("base"), "spans").collect()
+    assert {r["doc_id"]: r["base"] for r in got} == {i: plain_spans(t) for i, t in enumerate(texts)}
+    clean = {r["doc_id"]: r["text"] for r in personal_data.without_personal_data(rows).collect()}
+    for r in got:
+        expected, at = "", 0
+        for s in r["spans"]:
+            if s["start"] >= at:
+                expected += texts[r["doc_id"]][at : s["start"]] + f"[{personal_data.KINDS[s['kind']].upper()}]"
+            at = max(at, s["end"])
+        assert clean[r["doc_id"]] == expected + texts[r["doc_id"]][at:]
+
+    def seconds(matches):
+        text = documents(spark, ["me@example.org, 10.1.2.3\n" * (matches // 2)])
+        start = time.perf_counter()
+        assert personal_data.without_personal_data(text).first()["text"].count("[IP]") == matches // 2
+        return time.perf_counter() - start
+
+    seconds(100)
+    assert seconds(40_000) < 3 * seconds(20_000)
+
+
 def test_context_reveals_identifiers_that_no_pattern_matches(spark):
     # Invented phone numbers: the last one lacks its country code.
     texts = [f"please call me at +1 (988) 555-24{i:02} soon" for i in range(20)] + ["please call me at 988 555 7777 soon", "in 1234567 cases"]

@@ -10,6 +10,8 @@ for further patterns, until a round neither finds more strings nor makes known o
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,9 +44,45 @@ _BEFORE_CHARS = 80
 MIN_SUPPORT = 5
 MIN_CONFIDENCE = 0.8
 
+# Arrays are worked through in chunks of this many items.
+CHUNK_ITEMS = 128
+
 _SPAN = "array<struct<start:int,kind:int,end:int,value:string,before:string>>"
 
 
+def bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once, also where ``body`` uses it for every item of an array."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def chunked(items: Column) -> Column:
+    """``items`` as an array of arrays of at most ``CHUNK_ITEMS``."""
+
+    def cut(items: Column) -> Column:
+        firsts = F.when(F.size(items) > 0, F.sequence(F.lit(1), F.size(items), F.lit(CHUNK_ITEMS)))
+        return F.coalesce(F.transform(firsts, lambda first: F.slice(items, first, F.lit(CHUNK_ITEMS))), F.array())
+
+    return bound(items, cut)
+
+
+def running(items: Column, start: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """The state after each item, where ``step`` makes a state from the one before and an item.
+
+    Spark copies a state at every step, so one that gathers all results would
+    take time with the square of their number. Here only chunks gather them.
+    """
+    last = lambda states: F.element_at(states, -1)
+
+    def states_of(chunks: Column) -> Column:
+        begins = F.aggregate(chunks, F.array(start), lambda states, chunk: F.concat(states, F.array(F.aggregate(chunk, last(states), step))))
+        within = lambda chunk, begin: F.slice(
+            F.aggregate(chunk, F.array(begin), lambda states, item: F.concat(states, F.array(step(last(states), item)))), F.lit(2), F.size(chunk)
+        )
+        return F.flatten(F.zip_with(chunks, F.slice(begins, F.lit(1), F.size(chunks)), within))
+
+    return bound(chunked(items), states_of)
+
+
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
@@ -78,17 +116,34 @@ def _with_matches(rows: DataFrame, name: str, pattern: str, kind: int, needs: st
     )
 
     def step(state: Column, item: Column) -> Column:
-        start = state["at"] + item["g"]["gap"]
         joined = F.substring(F.concat(state["before"], F.lit(" "), item["g"]["before"]), -_BEFORE_CHARS, _BEFORE_CHARS)
         before = F.when(item["g"]["before"].rlike(r"\p{L}"), joined).otherwise(state["before"])
-        end = start + F.length(item["value"])
-        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), item["value"].alias("value"), before.alias("before"))
-        return F.struct(end.alias("at"), before.alias("before"), F.concat(state["spans"], F.array(span)).alias("spans"))
+        return F.struct((state["end"] + item["g"]["gap"] + F.length(item["value"])).alias("end"), before.alias("before"))
+
+    def span(item: Column, state: Column) -> Column:
+        start = state["end"] - F.length(item["value"])
+        return F.struct(
+            start.alias("start"), F.lit(kind).alias("kind"), state["end"].alias("end"), item["value"].alias("value"), state["before"].alias("before")
+        )
 
     pairs = F.slice(F.zip_with(gaps, "_found", lambda g, v: F.struct(g.alias("g"), v.alias("value"))), F.lit(1), F.size("_found"))
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.array().cast(_SPAN).alias("spans"))
-    spans = F.when(F.size("_found") > 0, F.aggregate(pairs, start, step, lambda s: s["spans"])).otherwise(F.array().cast(_SPAN))
-    return rows.withColumn(name, spans).drop("_found")
+    rows = rows.withColumn("_pairs", F.when(F.size("_found") > 0, pairs))
+    ends = running(F.col("_pairs"), F.struct(F.lit(0).alias("end"), F.lit("").alias("before")), step)
+    spans = F.when(F.size("_found") > 0, F.zip_with("_pairs", ends, span)).otherwise(F.array().cast(_SPAN))
+    return rows.withColumn(name, spans).drop("_found", "_pairs")
+
+
+def without_overlaps(others: str, base: str) -> Column:
+    """The spans in ``others`` that share no character with one in ``base``; those of ``others`` have the largest kind."""
+    known = lambda s: s["kind"] < len(KINDS)
+    spans = F.sort_array(F.concat(base, others))
+    reach = running(spans, F.lit(0), lambda end, s: F.when(known(s), F.greatest(end, s["end"])).otherwise(end))
+    following = running(F.reverse(spans), F.lit(2**31 - 1), lambda start, s: F.when(known(s), s["start"]).otherwise(start))
+    marked = F.zip_with(F.zip_with(spans, reach, lambda s, end: F.struct(s.alias("s"), end.alias("end"))), F.reverse(following), lambda s, start: F.when(
+        ~known(s["s"]) & (s["end"] <= s["s"]["start"]) & (start >= s["s"]["end"]), s["s"]
+    ))
+    free = F.filter(marked, lambda s: s.isNotNull())
+    return F.when((F.size(base) > 0) & (F.size(others) > 0), free).otherwise(F.col(others))
 
 
 def matched_spans(documents: DataFrame) -> DataFrame:
@@ -99,8 +154,7 @@ def matched_spans(documents: DataFrame) -> DataFrame:
         rows = _with_matches(rows, kind, SEARCHES[kind], i, {"email": "@", "phone": "+"}.get(kind))
     rows = _with_matches(rows, "others", CANDIDATE, len(KINDS))
     rows = rows.select("doc_id", "content", F.sort_array(F.concat(*map(_valid_spans, KINDS))).alias("base"), "others")
-    free = F.filter("others", lambda o: ~F.exists("base", lambda b: (b["start"] < o["end"]) & (o["start"] < b["end"])))
-    return rows.select("doc_id", "content", "base", free.alias("others"))
+    return rows.select("doc_id", "content", "base", without_overlaps("others", "base").alias("others"))
 
 
 def _normal(value: Column) -> Column:
@@ -184,14 +238,22 @@ def spans_text(spans: str) -> Column:
 def masked(text: Column, spans: Column) -> Column:
     """``text`` with every span replaced by its kind in brackets; overlapping spans are covered by the first."""
     labels = F.array(*[F.lit(f"[{k.upper()}]") for k in KINDS])
-
-    def step(state: Column, s: Column) -> Column:
-        added = F.concat(state["out"], F.substring(text, state["at"] + 1, s["start"] - state["at"]), F.get(labels, s["kind"]))
-        out = F.when(s["start"] >= state["at"], added).otherwise(state["out"])
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), out.alias("out"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    return F.aggregate(spans, start, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
+    ends = running(spans, F.lit(0), lambda end, s: F.greatest(end, s["end"]))
+    # Where the text before each span begins: after all spans before it.
+    begins = F.slice(F.concat(F.array(F.lit(0)), ends), F.lit(1), F.size(spans))
+    places = F.filter(
+        F.zip_with(spans, begins, lambda s, begin: F.struct(begin.alias("begin"), s["start"].alias("start"), s["kind"].alias("kind"))),
+        lambda p: p["start"] >= p["begin"],
+    )
+    # Finding a place takes time with the text before it, so each chunk of spans gets its stretch of the text first.
+    first, last = lambda chunk: F.get(chunk, F.lit(0))["begin"], lambda chunk: F.element_at(chunk, -1)["start"]
+    stretches = F.transform(chunked(places), lambda chunk: F.struct(
+        chunk.alias("places"), first(chunk).alias("at"), F.substring(text, first(chunk) + 1, last(chunk) - first(chunk)).alias("text")
+    ))
+    parts = F.transform(stretches, lambda part: F.array_join(F.transform(part["places"], lambda p: F.concat(
+        F.substring(part["text"], p["begin"] - part["at"] + 1, p["start"] - p["begin"]), F.get(labels, p["kind"])
+    )), ""))
+    return F.concat(F.array_join(parts, ""), F.substring(text, F.coalesce(F.array_max(ends), F.lit(0)) + 1, F.length(text)))
 
 
 def without_personal_data(documents: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripweave.llm.storage import materialized
+from tripweave.llm.storage import materialized, one_row_a_task
 from tripweave.session import fresh_workspace
 from tripweave.sources.catalog import read_table
 
@@ -34,7 +34,7 @@ MAX_GAP_BYTES = 64 << 10
 READ_BYTES = 8 << 20
 # Bytes read at a time while looking for the ends of records.
 SCAN_BYTES = 64 << 10
-# Records of one archive are read by several tasks, each for a stretch of this length.
+# Records of a large archive are read by several tasks, each for about this many bytes.
 STRETCH_BYTES = 64 << 20
 
 _HEAD_BYTES = 64 << 10
@@ -167,7 +167,7 @@ def index_archives(files: DataFrame) -> DataFrame:
                         rows = []
                 yield _index_rows(rows, columns)
 
-    return materialized(files.distinct().mapInPandas(scan, INDEX_SCHEMA), "warc")
+    return materialized(one_row_a_task(files.distinct(), "file").mapInPandas(scan, INDEX_SCHEMA), "warc")
 
 
 def _index_rows(rows: list[tuple], columns: list[str]) -> pd.DataFrame:
@@ -206,9 +206,11 @@ def read_records(index: DataFrame) -> DataFrame:
                     columns=[c.split()[0] for c in RECORD_SCHEMA.split(", ")],
                 ).astype({"page_id": "Int64", "refers_to": "Int64"})
 
-    stretch = F.floor(F.col("offset") / STRETCH_BYTES)
-    places = index.select("file", "offset", "length").repartition("file", stretch).sortWithinPartitions("file", "offset")
-    return places.mapInPandas(fetch, RECORD_SCHEMA)
+    # Places are a few bytes a row, so the number of tasks follows the archives and the bytes to read.
+    size = index.agg(F.count_distinct("file"), F.coalesce(F.sum("length"), F.lit(0))).first()
+    tasks = max(size[0], size[1] // STRETCH_BYTES, 1)
+    places = index.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset")
+    return places.sortWithinPartitions("file", "offset").mapInPandas(fetch, RECORD_SCHEMA)
 
 
 def _record(data: bytes) -> tuple:
