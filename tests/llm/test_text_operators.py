@@ -138,6 +138,23 @@ def test_unsampled_fingerprints_give_exact_likeness(spark):
         assert r["part"] == pytest.approx(len(a & b) / len(a) if a else 1)
 
 
+def test_sampled_fingerprints_keep_the_hashes_below_the_limit(spark):
+    base = sentences(40, words=300)
+    pairs = [(a, a[: len(a) * 2 // 3] + " " + b) for a, b in zip(base, base[1:])] + [(None, ""), ("a b", "a b")]
+    df = spark.createDataFrame(pairs, "text string, other string").withColumn("fingerprint", F.lit(0))
+    every = fingerprints.with_sketch(fingerprints.with_sketch(df, "text", "x", scale=1), "other", "y", scale=1)
+    got = fingerprints.compared_fingerprints(every, "text", {"other": "other"}, scale=4).collect()
+    assert len(got) == len(pairs)
+
+    def kept(hashes):
+        return {h for h in hashes if h < (1 << 63) // 4} or set(hashes[:1])  # the smallest if all lie above
+
+    for r in got:
+        one, two = kept(r["x"]), kept(r["y"])
+        assert r["fingerprint"] == "".join(f"{h:016X}" for h in sorted(one))
+        assert r["near_other"] == pytest.approx(len(one & two) / len(one | two) if one | two else 1)
+
+
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
