@@ -56,16 +56,44 @@ def test_many_archives_are_indexed_and_read_by_many_tasks(spark, scratch_dir):
     ("<p>" + "x" * 90 + "</p><nav><ul><li>1</li><li>2</li></ul></nav><p>short</p><nav><ul><li>3</li></ul></nav><p>" + "y" * 90,
      "x" * 90 + "\nshort\n" + "y" * 90),
     ("<div><p>" + "long text " * 20 + "</p></div><div class='related'><article>other</article></div>", ("long text " * 20).strip()),
+    ("<article><div class='elementor-widget elementor-widget-text-editor'><p>" + "built " * 30 + "</p></div>"
+     "<div class='elementor-widget-nav-menu'>menu</div><div class='elementor-widget'><h2>End</h2></div></article>", ("built " * 30).strip() + "\nEnd"),
+    ("<article><p>" + "story " * 30 + "</p><div class='widget'>weather today</div></article>", ("story " * 30).strip()),
+    ("<div class='cookie-notice'>" + "we use cookies " * 20 + "</div>", ""),
     ("<div>short</div><div></div><div></div><div></div><div>" + "long text " * 20 + "</div>", ("long text " * 20).strip()),
 ])
 def test_main_text_of_pages(page, text):
     assert main_text.main_text(page) == text
 
 
+@pytest.mark.parametrize("surge", [1, 30, 80])
+def test_stretches_equal_walking_over_the_lines(surge):
+    rng = np.random.default_rng(surge)
+    for _ in range(300):
+        lengths = [int(n) * int(rng.random() < 0.5) for n in rng.integers(0, 60, rng.integers(0, 25))]
+        inside, expected = False, set()
+        for i in range(len(lengths)):
+            window = lengths[i : i + main_text.WINDOW_LINES]
+            inside = any(window) if inside else sum(window) >= surge and lengths[i] > 0
+            expected |= {i} if inside else set()
+        assert {i for a, b in main_text.dense_stretches(lengths, surge) for i in range(a, b)} == expected
+
+
 def test_page_texts_of_odd_rows(spark):
     rows = [(1, "u", None), (1, "u", None), (2, None, "<article>é😀</article>")]
     got = main_text.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert sorted((r["page_id"], r["text"], r["n_chars"]) for r in got) == [(1, "", 0), (1, "", 0), (2, "é😀", 2)]
+    clashing = spark.createDataFrame([(1, "u", "<p>a", "x", 7)], "page_id long, url string, html string, text string, n_chars int")
+    assert main_text.page_texts(clashing).first().asDict() == {"page_id": 1, "url": "u", "text": "a", "n_chars": 1}
+    assert main_text.page_texts(clashing.limit(0)).count() == 0
+
+
+def test_rows_that_share_an_id_count_once(spark):
+    vectors = [(i, [float(i), 1.0]) for i in range(30)]
+    rows = vectors + vectors[:1] * 3 + vectors[1:2] * 20 + [(2, [500.0, 1.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = neighbours.nearest_neighbours(df.repartition(4), F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [(r["rank"], r["vec_id"], r["score"]) for r in got] == [(i, i, float(i)) for i in range(1, 11)]
 
 
 def test_neighbours_equal_brute_force(spark):

@@ -3,13 +3,15 @@
 Markup is stripped, one line per block of the page; text in menus, forms, notices
 and the like leaves an empty line. The article shows as a stretch where the text
 lengths, summed over a sliding window of lines, surge and later dive to nothing;
-the lines between the first surge and the last dive are kept.
+the lines between the first surge and the last dive are kept. What a page says
+about its own parts sets how much each line weighs in these sums.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -49,6 +51,8 @@ SKIPPED_NAMES = frozenset(
 
 # Those that mark what readers wrote.
 REPLY_NAMES = frozenset("comment comments commentlist disqus replies reply respond".split())
+# Those that themes also give to wrappers of article text; the amount of text in them decides.
+LAYOUT_NAMES = frozenset("banner header promo social teaser widget".split())
 # A class name that starts so tells what else is on the page: "has-sidebar".
 TELLING_STARTS = frozenset("has no with without".split())
 
@@ -98,7 +102,7 @@ def _names(value: str) -> set[str]:
     return {w for name in words if name and name[0] not in TELLING_STARTS for w in name}
 
 
-def _is_skipped(tag: str, attributes: str, in_article: bool) -> bool | set[str]:
+def _is_skipped(tag: str, attributes: str, in_article: bool, layout: frozenset[str]) -> bool | set[str]:
     """Whether an element is skipped; the names that say so if nothing else does."""
     if tag in SKIPPED_TAGS or (tag == "header" and not in_article):
         return True
@@ -110,13 +114,18 @@ def _is_skipped(tag: str, attributes: str, in_article: bool) -> bool | set[str]:
         if name == "role" and value.lower() in SKIPPED_ROLES:
             return True
         if name in ("class", "id") and tag not in ("html", "body", "article", "main"):
-            found |= _names(value) & SKIPPED_NAMES - ({"header"} if in_article else set())
+            found |= _names(value) & SKIPPED_NAMES - layout - ({"header"} if in_article else set())
     return (tag == "article" and in_article) or found
 
 
-def page_lines(page: str) -> list[Line]:
-    """One line per block; blocks that are empty or skipped leave an empty line. A nested article is a reader's comment."""
+def page_lines(page: str, layout: frozenset[str] = frozenset()) -> tuple[list[Line], Counter[frozenset[str]]]:
+    """One line per block, and how much text was skipped only for each set of names that wrappers of articles also have.
+
+    Blocks that are empty or skipped leave an empty line. A nested article is a
+    reader's comment. Names in ``layout`` say nothing on this page.
+    """
     lines: list[Line] = []
+    hidden: Counter[frozenset[str]] = Counter()
     parts: list[str] = []
     stack: list[Open] = []
     area, areas, skipping, at = Area(), 0, 0, 0
@@ -136,8 +145,12 @@ def page_lines(page: str) -> list[Line]:
         return element.tag
 
     for token in _TOKEN.finditer(page):
-        if not skipping and token.start() > at:
-            parts.append(page[at : token.start()])
+        if token.start() > at:
+            if not skipping:
+                parts.append(page[at : token.start()])
+            elif all(e.names and e.names <= LAYOUT_NAMES for e in stack if e.skipped):
+                names = frozenset().union(*[e.names for e in stack if e.skipped])
+                hidden[names] += len(" ".join(page[at : token.start()].split()))
         at = token.end()
         if not token[3]:
             continue
@@ -159,7 +172,7 @@ def page_lines(page: str) -> list[Line]:
                     if element.tag == "form":
                         skipping -= element.skipped
                         element.skipped = False
-            reason = _is_skipped(tag, token[4], area.tag == "article")
+            reason = _is_skipped(tag, token[4], area.tag == "article", layout)
             skipped, names = bool(reason), reason if isinstance(reason, set) else set()
             lifted = 0
             if tag in ("article", "main") and area.tag != "article" and all(e.names for e in stack if e.skipped):
@@ -174,7 +187,7 @@ def page_lines(page: str) -> list[Line]:
     if not skipping:
         parts.append(page[at:])
     end_line(False)
-    return lines
+    return lines, hidden
 
 
 def dense_stretches(lengths: list[int], surge: int, window: int = WINDOW_LINES) -> list[tuple[int, int]]:
@@ -219,13 +232,22 @@ def declared_areas(lines: list[Line]) -> set[Area]:
     }
 
 
-def main_text(page: str) -> str:
-    """Blocks of a page's article, one per line; an empty text if there is none."""
-    lines = page_lines(page)
+def line_weights(lines: list[Line]) -> list[int]:
+    """How much a character of each line counts.
+
+    On a page that declares its article, the article's lines are heavy enough to
+    surge however short they are, and others count nothing. On other pages all
+    lines count alike but for those in elements named for other things.
+    """
     declared = declared_areas(lines)
     if declared:
-        return "\n".join(line.text for line in lines if line.text and line.area in declared)
-    lengths = [0 if line.area.aside else len(line.text) for line in lines]
+        return [SURGE_CHARS * (line.area in declared) for line in lines]
+    return [int(not line.area.aside) for line in lines]
+
+
+def surging_text(lines: list[Line]) -> str:
+    """The lines that count between the first surge and the last dive."""
+    lengths = [len(line.text) * weight for line, weight in zip(lines, line_weights(lines))]
     surge = SURGE_CHARS if any(sum(lengths[i : i + WINDOW_LINES]) >= SURGE_CHARS for i in range(len(lengths))) else 1
     stretches = dense_stretches(lengths, surge)
     if not stretches:
@@ -233,6 +255,22 @@ def main_text(page: str) -> str:
     return "\n".join(lines[i].text for i in range(stretches[0][0], stretches[-1][1]) if lengths[i])
 
 
+def main_text(page: str) -> str:
+    """Blocks of a page's article, one per line; an empty text if there is none.
+
+    If elements of one layout name hold more text than is found without them,
+    the name belongs to the article's own markup on this page and is ignored.
+    """
+    layout: frozenset[str] = frozenset()
+    while True:
+        lines, hidden = page_lines(page, layout)
+        text = surging_text(lines)
+        names, size = max(hidden.items(), key=lambda item: item[1], default=(layout, 0))
+        if size <= len(text):
+            return text
+        layout |= names
+
+
 def extracted(page: Column) -> Column:
     """``main_text`` of a column of whole pages; NULL reads as an empty page."""
 

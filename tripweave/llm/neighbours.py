@@ -88,7 +88,10 @@ def usable(vector: Column) -> Column:
 
 
 def coded(vectors: DataFrame, bits: int = CODE_BITS) -> DataFrame:
-    """The index: ``vec_id, embedding, size, code, length, correction`` of every usable vector."""
+    """The index: ``vec_id, embedding, size, code, length, correction`` of every usable vector.
+
+    Of several vectors with one id, the smallest in the order of arrays counts.
+    """
 
     def encode_batches(batches):
         for rows in batches:
@@ -96,9 +99,8 @@ def coded(vectors: DataFrame, bits: int = CODE_BITS) -> DataFrame:
                 codes, lengths, corrections = encode(np.stack(same["embedding"]).astype(np.float64), bits)
                 yield same.assign(code=[c.tobytes() for c in codes], length=lengths, correction=corrections)
 
-    rows = vectors.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull()).select(
-        F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), F.size("embedding").alias("size")
-    )
+    rows = vectors.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull()).groupBy(F.col("vec_id").cast("long").alias("vec_id"))
+    rows = rows.agg(F.min(F.col("embedding").cast("array<double>")).alias("embedding")).withColumn("size", F.size("embedding"))
     return rows.mapInPandas(
         encode_batches, "vec_id long, embedding array<double>, size int, code binary, length double, correction double"
     )
@@ -109,8 +111,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS
 
     Nearest by Euclidean distance, ties to the smaller ``vec_id``. Vectors that
     are NULL, zero or hold NULL or non-finite components take no part; vectors
-    are compared with those of their own size. Repeated ids count as one id's
-    rows and are never neighbours of themselves. Other columns are ignored.
+    are compared with those of their own size. Rows that share an id count as
+    one, see ``coded``. Other columns are ignored.
     """
     index = materialized(coded(vectors), "neighbours")
     queries = index.where(is_query).select(F.col("vec_id").alias("query_id"), "embedding", "size")
