@@ -142,9 +142,11 @@ def test_sampled_fingerprints_keep_the_hashes_below_the_limit(spark):
     base = sentences(40, words=300)
     pairs = [(a, a[: len(a) * 2 // 3] + " " + b) for a, b in zip(base, base[1:])] + [(None, ""), ("a b", "a b")]
     df = spark.createDataFrame(pairs, "text string, other string").withColumn("fingerprint", F.lit(0))
-    every = fingerprints.with_sketch(fingerprints.with_sketch(df, "text", "x", scale=1), "other", "y", scale=1)
-    got = fingerprints.compared_fingerprints(every, "text", {"other": "other"}, scale=4).collect()
-    assert len(got) == len(pairs)
+    for text, name in (("text", "x"), ("other", "y")):
+        df = fingerprints.with_sketch(fingerprints.with_sketch(df, text, name, scale=1), text, f"{name}_kept", scale=4)
+    near = fingerprints.likeness("x_kept", "y_kept").alias("near")
+    got = df.select("x", "y", fingerprints.fingerprint("x_kept").alias("fingerprint"), near).collect()
+    assert len(got) == len(pairs) and fingerprints.with_sketch(df.limit(0), "text", "z").count() == 0
 
     def kept(hashes):
         return {h for h in hashes if h < (1 << 63) // 4} or set(hashes[:1])  # the smallest if all lie above
@@ -152,7 +154,7 @@ def test_sampled_fingerprints_keep_the_hashes_below_the_limit(spark):
     for r in got:
         one, two = kept(r["x"]), kept(r["y"])
         assert r["fingerprint"] == "".join(f"{h:016X}" for h in sorted(one))
-        assert r["near_other"] == pytest.approx(len(one & two) / len(one | two) if one | two else 1)
+        assert r["near"] == pytest.approx(len(one & two) / len(one | two) if one | two else 1)
 
 
 PLAIN = {

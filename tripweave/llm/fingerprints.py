@@ -64,17 +64,3 @@ def likeness(one: str, other: str) -> Column:
 def containment(one: str, other: str) -> Column:
     """Estimated share of the shingles of ``one`` that ``other`` has too; an empty document is contained in any."""
     return F.when(F.size(one) > 0, F.size(F.array_intersect(one, other)) / F.size(one)).otherwise(F.lit(1.0))
-
-
-def compared_fingerprints(rows: DataFrame, text: str, others: dict[str, str], scale: int = SCALE) -> DataFrame:
-    """``rows`` with the ``fingerprint`` of column ``text`` and, for each name and column in ``others``, ``<name>_fingerprint`` and ``near_<name>``.
-
-    ``near_<name>`` is the estimated likeness of both texts. NULL counts as an
-    empty text, and repeated rows stay repeated.
-    """
-    rows = with_sketch(rows, text, "_sketch", scale=scale)
-    for name, column in others.items():
-        rows = with_sketch(rows, column, f"_{name}_sketch", scale=scale)
-    prints = {f"{name}_fingerprint": fingerprint(f"_{name}_sketch") for name in others}
-    near = {f"near_{name}": likeness("_sketch", f"_{name}_sketch") for name in others}
-    return rows.withColumns({"fingerprint": fingerprint("_sketch")} | prints | near).drop("_sketch", *[f"_{name}_sketch" for name in others])
