@@ -61,7 +61,9 @@ def plain_groups(prints):
     return label
 
 
-def test_simhash_groups_equal_brute_force(spark):
+@pytest.mark.parametrize("frequent", [0, 3, 1000])
+def test_simhash_groups_equal_brute_force(spark, monkeypatch, frequent):
+    monkeypatch.setattr(simhash, "FREQUENT_PRINTS", frequent)
     base = sentences(12, words=400)
     near = [t + " end" for t in base] + [t.upper() for t in base[:4]]
     texts = ODD_TEXTS + base + near

@@ -162,6 +162,10 @@ def linked_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, block_rows:
     )
 
 
+# So many fingerprints are joined by broadcast; any number gives the same rows.
+FREQUENT_PRINTS = 1000
+
+
 def near_duplicate_groups(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
 ) -> DataFrame:
@@ -179,10 +183,12 @@ def near_duplicate_groups(
     named = linked.join(smallest, "component").select("print", "smallest_id")
     # Only fingerprints with copies or close neighbours can carry another id than their own.
     shared = distinct.join(named, "print", "left").where("n > 1 OR smallest_id IS NOT NULL")
-    shared = shared.select("print", F.coalesce("smallest_id", "first_id").alias("shared_id"))
-    return prints.join(shared, "print", "left").select(
-        "doc_id", "print", F.coalesce("shared_id", "doc_id").alias("component_id")
-    )
+    shared = materialized(shared.select("print", F.coalesce("smallest_id", "first_id").alias("shared_id"), "n"), "simhash")
+    # Copies of the most frequent texts get their ids where they lie instead of meeting in one task.
+    frequent = materialized(shared.orderBy(F.desc("n")).limit(FREQUENT_PRINTS), "simhash").drop("n")
+    copies = prints.join(F.broadcast(frequent), "print")
+    others = prints.join(F.broadcast(frequent.select("print")), "print", "left_anti").join(shared.drop("n"), "print", "left")
+    return copies.unionByName(others).select("doc_id", "print", F.coalesce("shared_id", "doc_id").alias("component_id"))
 
 
 def near_duplicate_groups_query(spark: SparkSession, source_dir: str) -> DataFrame:
