@@ -66,3 +66,18 @@ def test_feed_lateness_quantiles(spark, sf001):
         at = lambda per_mille: late[-(-len(late) * per_mille // 1000) - 1] / 1e9 if late else None
         assert (r["arrivals"], r["undated"]) == (len(rows), len(rows) - len(late))
         assert [r["median_lateness"], r["p99_lateness"], r["p999_lateness"], r["max_lateness"]] == [at(500), at(990), at(999), at(1000)]
+
+
+def test_feed_lateness_of_one_busy_day(spark):
+    """Ties, rows received before their creation, undated rows, a feed without a name and one without dated rows."""
+    noon = 20_000 * 86_400_000_000_000 + 43_200_000_000_000
+    late = [(i * 7_919_000_003) % 40_000_000_000 - 5_000_000_000 for i in range(3_000)] + [1] * 2_000 + [-3] * 10
+    rows = [(None, noon - x, noon) for x in late] + [("f", None, noon)] * 3
+    arrivals = spark.createDataFrame(rows, "feed string, created_at long, received_at long")
+    report = reports.feed_lateness_report(arrivals)
+    got = {r["feed"]: r for r in report.collect()}
+    ranked = sorted(late)
+    at = lambda per_mille: ranked[-(-len(ranked) * per_mille // 1000) - 1] / 1e9
+    assert tuple(got[None])[2:] == (len(late), 0, at(500), at(990), at(999), at(1000))
+    assert tuple(got["f"])[2:] == (3, 3, None, None, None, None)
+    assert reports.feed_lateness_report(arrivals.limit(0)).count() == 0

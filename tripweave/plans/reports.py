@@ -614,30 +614,50 @@ def mart_duplicate_bookings_query(spark: SparkSession, source_dir: str) -> DataF
     return mart_duplicate_bookings(tables, mart.booking_enriched_from(tables))
 
 
+# Per mille of a day's dated rows that each quantile column covers.
+LATENESS_QUANTILES = {"median_lateness": 500, "p99_lateness": 990, "p999_lateness": 999}
+# Widths in nanoseconds of the spans that a quantile is narrowed down to: 10 s, 0.1 ms, one value.
+LATENESS_SPANS = (10_000_000_000, 100_000, 1)
+
+
 def feed_lateness_report(arrivals: DataFrame) -> DataFrame:
     """How many seconds after their creation rows arrive, per feed and UTC day of receipt.
 
-    Quantiles are exact: equal latenesses are counted first, and the running
-    count gives the smallest lateness that enough rows do not exceed.
+    Quantiles are exact. Rows are counted by spans of lateness, and the running
+    count gives the span that holds each quantile; the next pass counts only the
+    rows in that span, by narrower ones. So a task ranks the counts of up to
+    100,000 spans (in the first pass one per 10 s between the least and the
+    greatest lateness), however many rows arrive in a day. The spans found are
+    broadcast: at most three per feed and day.
     """
     day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("received_at") / F.lit(86_400_000_000_000)).cast("int"))
     late = F.col("received_at") - F.col("created_at")
-    counted = arrivals.groupBy("feed", day.alias("received_date"), late.alias("late")).agg(F.count(F.lit(1)).alias("n"))
-    group = Window.partitionBy("feed", "received_date")
-    dated = F.when(F.col("late").isNotNull(), F.col("n")).otherwise(0)
-    running = counted.withColumns(
-        {"up_to": F.sum(dated).over(group.orderBy(F.col("late").asc_nulls_first())), "all": F.sum(dated).over(group)}
-    )
-
-    def quantile(per_mille: int) -> Column:
-        return F.min(F.when(F.col("up_to") * 1000 >= F.col("all") * per_mille, F.col("late"))) / 1e9
-
-    return running.groupBy("feed", "received_date").agg(
-        F.sum("n").alias("arrivals"),
-        F.sum(F.when(F.col("late").isNull(), F.col("n")).otherwise(0)).alias("undated"),
-        quantile(500).alias("median_lateness"), quantile(990).alias("p99_lateness"), quantile(999).alias("p999_lateness"),
+    rows = arrivals.select(F.struct("feed", day.alias("received_date")).alias("day"), late.alias("late"))
+    totals = rows.groupBy("day").agg(
+        F.count(F.lit(1)).alias("arrivals"), F.count_if(F.col("late").isNull()).alias("undated"),
         (F.max("late") / 1e9).alias("max_lateness"),
     )
+    dated = F.col("arrivals") - F.col("undated")
+    # The rank of a quantile among the rows of its span, which at first is the whole day.
+    wanted = [F.struct(F.lit(q).alias("quantile"), F.expr(f"((arrivals - undated) * {q} + 999) div 1000").alias("rank")) for q in LATENESS_QUANTILES.values()]
+    found = totals.where(dated > 0).select("day", F.lit(0).cast("long").alias("span"), F.array(*wanted).alias("wanted"))
+    span = F.lit(0).cast("long")
+    for width in LATENESS_SPANS:
+        inside = rows.where(F.col("late").isNotNull()).withColumn("span", span).join(F.broadcast(found), ["day", "span"])
+        span = F.col("late") - F.pmod("late", F.lit(width))
+        counted = inside.groupBy("day", "span", span.alias("narrower")).agg(F.count(F.lit(1)).alias("n"), F.first("wanted").alias("wanted"))
+        up_to = F.sum("n").over(Window.partitionBy("day", "span").orderBy("narrower"))
+        found = (
+            counted.withColumn("before", up_to - F.col("n"))
+            .select("day", F.col("narrower").alias("span"), "n", "before", F.explode("wanted").alias("w"))
+            .where((F.col("w.rank") > F.col("before")) & (F.col("w.rank") <= F.col("before") + F.col("n")))
+            .groupBy("day", "span")
+            .agg(F.collect_list(F.struct("w.quantile", (F.col("w.rank") - F.col("before")).alias("rank"))).alias("wanted"))
+        )
+    quantiles = found.select("day", "span", F.explode("wanted.quantile").alias("quantile")).groupBy("day").agg(
+        *[(F.max(F.when(F.col("quantile") == q, F.col("span"))) / 1e9).alias(name) for name, q in LATENESS_QUANTILES.items()]
+    )
+    return totals.join(quantiles, "day", "left").select("day.*", "arrivals", "undated", *LATENESS_QUANTILES, "max_lateness")
 
 
 def feed_lateness_report_query(spark: SparkSession, source_dir: str) -> DataFrame:
