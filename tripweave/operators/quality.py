@@ -13,7 +13,8 @@ predicate, then summed. Partial aggregation keeps a hot key cheap, and an empty
 table yields 0 for every metric.
 
 ``evaluate_checks`` runs the fused plan and, should it fail, evaluates the
-checks one by one so that a broken check fails alone with a NULL metric.
+checks one by one so that a broken check fails alone with a NULL metric. For
+tables that it is told are large, it counts repeated keys by their hashes first.
 """
 
 from __future__ import annotations
@@ -25,6 +26,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from tripweave.operators.repeats import repeated_key_count
+
+# From so many rows on, shuffling every key costs more than a first pass over their hashes.
+LARGE_ROWS = 50_000_000
+
 
 @dataclass(frozen=True)
 class RowCheck:
@@ -105,22 +111,39 @@ def with_status(metrics: DataFrame) -> DataFrame:
 
 
 def evaluate_checks(
-    spark: SparkSession, tables: Mapping[str, DataFrame], checks: Sequence[Check]
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    checks: Sequence[Check],
+    row_counts: Mapping[str, int] | None = None,
+    large_rows: int = LARGE_ROWS,
 ) -> DataFrame:
     """Evaluated check results (``RESULT_SCHEMA``), one row per check, in check order.
 
     The fused plan runs first; if it raises, every check runs on its own and a
     check that still raises fails with a NULL metric and its error text.
+    ``row_counts`` gives the sizes of stored tables, as far as they are known;
+    results don't depend on it.
     """
+    sizes = row_counts or {}
+    by_hash = [c for c in checks if isinstance(c, GrainCheck) and sizes.get(c.table, 0) >= large_rows]
+    fused = [c for c in checks if c not in by_hash]
     values: dict[str, int | None] = {}
     errors: dict[str, str] = {}
+
+    def metric_of(c: Check) -> int:
+        if c in by_hash:
+            return repeated_key_count(tables[c.table], c.key, sizes[c.table])
+        row = check_metrics(tables, [c]).first()
+        return row["metric_value"] if row else 0
+
     try:
-        values = {r["name"]: r["metric_value"] for r in check_metrics(tables, checks).collect()}
+        if fused:
+            values = {r["name"]: r["metric_value"] for r in check_metrics(tables, fused).collect()}
+        values |= {c.name: metric_of(c) for c in by_hash}
     except Exception:
         for c in checks:
             try:
-                row = check_metrics(tables, [c]).first()
-                values[c.name] = row["metric_value"] if row else 0
+                values[c.name] = metric_of(c)
             except Exception as exc:
                 values[c.name] = None
                 errors[c.name] = str(exc).splitlines()[0] if str(exc) else type(exc).__name__
