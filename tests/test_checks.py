@@ -2,8 +2,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_matches_sql
-from tripweave.operators.quality import GrainCheck, RowCheck, evaluate_checks
-from tripweave.plans import checks, checks_sql
+from tripweave.operators.quality import GrainCheck, RowCheck, evaluate_checks, row_metric
+from tripweave.operators.tables import TableStore
+from tripweave.plans import checks, checks_sql, staging
+from tripweave.sources.catalog import read_source
 
 
 @pytest.mark.parametrize(
@@ -85,3 +87,24 @@ def test_gate_reports_missing_tables_before_it_fails(spark, scratch_dir):
     assert report["status"] == "fail"
     assert [(c["name"], c["status"], c["metric_value"]) for c in report["checks"]] == [("mandatory_business_rules", "fail", None)]
     assert "booking_enriched, search_clean" in report["checks"][0]["message"]
+
+
+def test_metrics_taken_while_writing_equal_those_of_the_stored_table(spark, scratch_dir, odd):
+    raw = staging.annotate_search(read_source(spark, odd, "search"))
+    table_checks = [c for c in checks.STAGING_CHECKS if c.table == "search_clean"]
+    row_checks = [c for c in table_checks if isinstance(c, RowCheck)]
+    store = TableStore(spark, scratch_dir)
+    observed = store.replace_observed("staging", "search_clean", raw, *[row_metric(c) for c in row_checks])
+    assert observed.pop("rows") == raw.count()
+    stored = {"search_clean": store.read("staging", "search_clean")}
+    plain = evaluate_checks(spark, stored, table_checks).collect()
+    assert sum(r["metric_value"] > 0 for r in plain) > 1
+    assert evaluate_checks(spark, stored, table_checks, observed=observed).collect() == plain
+
+
+def test_observed_checks_read_no_rows_again(spark):
+    """The column that the row check needs is gone, so only a second count could fail."""
+    tables = {"t": spark.createDataFrame([(1,), (1,)], "key long")}
+    pair = [RowCheck("negative", "t", lambda: F.col("total") < 0), GrainCheck("grain", "t", "key")]
+    got = evaluate_checks(spark, tables, pair, observed={"negative": 4}).collect()
+    assert [(r["name"], r["metric_value"], r["error"]) for r in got] == [("negative", 4, None), ("grain", 1, None)]

@@ -64,11 +64,16 @@ RESULT_SCHEMA = StructType(
 )
 
 
+def row_metric(check: RowCheck) -> Column:
+    """The check's metric as an aggregate, which can also be observed while a table is written."""
+    return F.count_if(F.coalesce(check.predicate(), F.lit(False))).alias(check.name)
+
+
 def _table_metrics(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """One row per check of one table: ``name, metric_value``."""
     rows = [c for c in checks if isinstance(c, RowCheck)]
     grains = [c for c in checks if isinstance(c, GrainCheck)]
-    row_aggs = [F.count_if(F.coalesce(c.predicate(), F.lit(False))).alias(c.name) for c in rows]
+    row_aggs = [row_metric(c) for c in rows]
     if grains:
         key = grains[0].key
         per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("__rows"), *row_aggs)
@@ -116,18 +121,22 @@ def evaluate_checks(
     checks: Sequence[Check],
     row_counts: Mapping[str, int] | None = None,
     large_rows: int = LARGE_ROWS,
+    observed: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Evaluated check results (``RESULT_SCHEMA``), one row per check, in check order.
 
     The fused plan runs first; if it raises, every check runs on its own and a
     check that still raises fails with a NULL metric and its error text.
     ``row_counts`` gives the sizes of stored tables, as far as they are known;
-    results don't depend on it.
+    results don't depend on it. ``observed`` holds metrics by check name that were
+    taken while the tables were written; those checks read no rows again.
     """
     sizes = row_counts or {}
     by_hash = [c for c in checks if isinstance(c, GrainCheck) and sizes.get(c.table, 0) >= large_rows]
-    fused = [c for c in checks if c not in by_hash]
-    values: dict[str, int | None] = {}
+    known = {c.name: observed[c.name] for c in checks if c.name in (observed or {})}
+    open_checks = [c for c in checks if c.name not in known]
+    fused = [c for c in open_checks if c not in by_hash]
+    values: dict[str, int | None] = dict(known)
     errors: dict[str, str] = {}
 
     def metric_of(c: Check) -> int:
@@ -138,10 +147,10 @@ def evaluate_checks(
 
     try:
         if fused:
-            values = {r["name"]: r["metric_value"] for r in check_metrics(tables, fused).collect()}
-        values |= {c.name: metric_of(c) for c in by_hash}
+            values |= {r["name"]: r["metric_value"] for r in check_metrics(tables, fused).collect()}
+        values |= {c.name: metric_of(c) for c in open_checks if c in by_hash}
     except Exception:
-        for c in checks:
+        for c in open_checks:
             try:
                 values[c.name] = metric_of(c)
             except Exception as exc:

@@ -201,10 +201,14 @@ class TableStore:
 
     def replace(self, layer: str, table: str, df: DataFrame) -> int:
         """Store ``df`` as the table's new version, replacing rows and schema; returns its row count."""
+        return int(self.replace_observed(layer, table, df)["rows"])
+
+    def replace_observed(self, layer: str, table: str, df: DataFrame, *metrics: Column) -> dict:
+        """``replace`` that returns ``rows`` and the given metrics of the rows, taken while they are written."""
         version = self._new_name(VERSION_PREFIX)
-        rows = write_counted(df, posixpath.join(self.table_dir(layer, table), version))
+        observed = write_observed(df, posixpath.join(self.table_dir(layer, table), version), *metrics)
         self._written(layer, table, version)
-        return rows
+        return observed
 
     def stage(self, layer: str, table: str, df: DataFrame, *metrics: Column) -> tuple[Layout, dict]:
         """Write ``df`` beside the table's versions for a later ``publish``; returns its layout and metrics."""

@@ -102,6 +102,7 @@ def quality_gate(
     report_dir: str,
     raise_on_failure: bool = True,
     row_counts: dict[str, int] | None = None,
+    observed: dict[str, int] | None = None,
 ) -> DataFrame:
     """Evaluate the checks, write the report, then fail if any check failed.
 
@@ -109,7 +110,8 @@ def quality_gate(
     (``dq_report``) holds the same rows plus the overall status. When a table is
     missing, one failed row without a metric stands for all checks. With
     ``row_counts`` of stored tables, repeated keys of large ones are found with
-    a small shuffle.
+    a small shuffle. ``observed`` metrics, taken while the tables were written,
+    aren't counted again.
     """
     missing = sorted(t for t in CHECKED_TABLES if tables.get(t) is None)
     if missing:
@@ -119,7 +121,7 @@ def quality_gate(
         }
         write_report(spark, report_dir, "dq_report", {"status": "fail", "failed_checks": [SKIPPED_CHECKS], "checks": [row]})
         raise QualityGateError("quality gate skipped, tables missing: " + ", ".join(missing))
-    results = evaluate_checks(spark, tables, MANDATORY_CHECKS, row_counts)
+    results = evaluate_checks(spark, tables, MANDATORY_CHECKS, row_counts, observed=observed)
     rows = results.collect()
     failed = [r["name"] for r in rows if r["status"] != "pass"]
     overall = "fail" if failed else "pass"

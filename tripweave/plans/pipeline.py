@@ -4,6 +4,8 @@
 tables. Each fact feed is typed and ranked once; the typed and ranked frames are
 persisted and both halves of its clean/reject split are written from them. The mart is then built
 from the *stored* clean tables, which cuts the lineage back to the raw scans.
+The row checks of the clean tables are counted while these are written, so the
+gate only has to look for repeated keys.
 
 ``run_all`` runs the five steps in order, stops at the first failure and
 appends one ledger row per step plus a ``run-all`` row, whatever happens. It
@@ -26,10 +28,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripweave.operators.quality import RowCheck, row_metric
 from tripweave.operators.tables import TableStore, path_exists, upsert
 from tripweave.plans import mart, staging
 from tripweave.plans.audit import FAIL, PASS, PENDING, audit_runs
-from tripweave.plans.checks import QualityGateError, quality_gate, read_report, write_report
+from tripweave.plans.checks import STAGING_CHECKS, QualityGateError, quality_gate, read_report, write_report
 from tripweave.plans.steps import RUN_ALL_STEP, STEP_ORDER
 from tripweave.session import fresh_workspace, run_concurrently
 from tripweave.sources.catalog import REQUIRED_SOURCES
@@ -72,12 +75,17 @@ def transform(
     store: TableStore,
     mode: str = REPLACE,
     rejected_at: datetime | None = None,
+    metrics: dict[str, int] | None = None,
 ) -> DataFrame:
-    """Build and store the staging tables and the mart; return ``layer, table_name, row_count``."""
+    """Build and store the staging tables and the mart; return ``layer, table_name, row_count``.
+
+    The row checks of the clean tables are counted during the writes and added to ``metrics``.
+    """
     missing = sorted(s.dataset for s in REQUIRED_SOURCES if raw.get(s.dataset) is None)
     if missing:
         raise MissingRawTablesError("raw tables missing: " + ", ".join(missing))
     stamp = F.lit(rejected_at or datetime.now(timezone.utc)).cast("timestamp")
+    metrics = {} if metrics is None else metrics
 
     def split(spec) -> list[tuple[str, str, int]]:
         # Type once: the ranking aggregate and the join back both read the
@@ -85,7 +93,10 @@ def transform(
         annotated = staging.annotated_with_ids(raw[spec.name], spec).persist(StorageLevel.MEMORY_AND_DISK_DESER)
         flagged = staging.flag_annotated(annotated, spec).persist(StorageLevel.MEMORY_AND_DISK_DESER)
         try:
-            clean_rows = store.replace(STAGING, f"{spec.name}_clean", staging.split_clean(flagged, spec))
+            row_checks = [row_metric(c) for c in STAGING_CHECKS if isinstance(c, RowCheck) and c.table == f"{spec.name}_clean"]
+            observed = store.replace_observed(STAGING, f"{spec.name}_clean", staging.split_clean(flagged, spec), *row_checks)
+            clean_rows = int(observed.pop("rows"))
+            metrics.update(observed)
             reject_rows = store.replace(STAGING, f"{spec.name}_reject", staging.split_reject(flagged, spec, stamp))
         finally:
             flagged.unpersist()
@@ -240,12 +251,16 @@ def _run_steps(
         return len(manifest), len(loaded)
 
     def do_transform():
-        rows = transform(spark, stored_raw(store), store, mode).collect()
-        write_report(spark, report_dir, "transform_report", tables_report(rows))
+        metrics: dict[str, int] = {}
+        rows = transform(spark, stored_raw(store), store, mode, metrics=metrics).collect()
+        write_report(spark, report_dir, "transform_report", tables_report(rows) | {"row_checks": metrics})
         return 7, len(rows)
 
     def do_dq():
-        quality_gate(spark, stored_checked_tables(store), report_dir)
+        stored = read_report(spark, report_dir, "transform_report")
+        counts = {t["table_name"]: t["row_count"] for t in stored["tables"]}
+        # A run that was transformed by an earlier version of this library has no metrics in its report.
+        quality_gate(spark, stored_checked_tables(store), report_dir, row_counts=counts, observed=stored.get("row_checks"))
         return None, None
 
     actions = dict(zip(STEP_ORDER, (do_profile, do_land, do_load, do_transform, do_dq)))
