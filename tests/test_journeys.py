@@ -1,6 +1,10 @@
 """Journey and restatement queries against SQL, and the cases that the tables hold too rarely."""
 
+import random
+from datetime import datetime, timedelta, timezone
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_matches_sql
 from tripweave.plans import journeys, journeys_sql, restatement, restatement_sql
@@ -29,3 +33,32 @@ def test_searches_are_found_up_to_the_edges_of_the_stretch(spark):
     )
     rows = journeys.with_earlier_searches(bookings, searches, ["k"], 1).groupBy("booking_id").agg({"searched_at": "count"}).collect()
     assert {r[0]: r[1] for r in rows} == {"b": 2, "c": 0}
+
+
+def test_counts_of_a_path_equal_looking_at_every_search(spark):
+    # Made-up searches of a busy user and a quiet one, with times at and around the edges of two days.
+    rng = random.Random(3)
+    start, day = datetime(2026, 3, 1, tzinfo=timezone.utc), timedelta(days=1)
+    tick = timedelta(microseconds=1)
+    times = [start + rng.randrange(40) * day / 4 + rng.choice([-1, 0, 0, 1]) * tick for _ in range(300)]
+    searches = [
+        (f"r{i}", "busy" if i % 10 else "quiet", at, rng.choice(["s1", "s2", "s3", None]), rng.choice(["A", "B", None]), rng.choice(["C", None]))
+        for i, at in enumerate(times)
+    ] + [("r-unknown", None, start, "s1", "A", "C"), ("r-untimed", "quiet", None, "s9", "Z", "Z")]
+    bookings = [(f"b{i}", f"r{i}", start + rng.randrange(-4, 60) * day / 4) for i in range(80)]
+    bookings += [("b-late", "r1", start + 99 * day), ("b-unknown", "r-unknown", start), ("b-untimed", "r1", None), ("b-quiet", "r-untimed", start)]
+    got = journeys.search_path_to_booking(
+        spark.createDataFrame(bookings, "booking_id string, request_id string, created_at timestamp"),
+        spark.createDataFrame(searches, "request_id string, user_id string, created_at timestamp, session_id string, origin string, destination string"),
+        days=2,
+    ).withColumn("first_search_at", F.unix_micros("first_search_at")).collect()
+
+    user_of = {s[0]: s[1] for s in searches}
+    expected = {}
+    for booking, request, at in bookings:
+        if at is None or user_of[request] is None:
+            continue
+        path = [s for s in searches if s[1] == user_of[request] and s[2] is not None and at - 2 * day <= s[2] <= at]
+        first = (min(s[2] for s in path) - datetime(1970, 1, 1, tzinfo=timezone.utc)) // tick if path else None
+        expected[booking] = (user_of[request], len(path), len({s[3] for s in path} - {None}), len({s[4:] for s in path}), first)
+    assert {r[0]: tuple(r)[1:] for r in got} == expected and len(got) == len(expected)

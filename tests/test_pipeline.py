@@ -44,6 +44,15 @@ def test_profile_lists_leaf_columns(spark, sf001):
     )
 
 
+def test_rows_are_counted_from_footers(spark, sf001):
+    path = posixpath.join(sf001, "flight_search.parquet")
+    stored = spark.read.parquet(path)
+    counted = ingest.stored_rows(spark, path, stored.schema)
+    assert "PushedAggregation: [COUNT(*)]" in counted._jdf.queryExecution().toString()
+    assert counted.first()[0] == stored.count()
+    assert "parquet" in spark.conf.get("spark.sql.sources.useV1SourceList")
+
+
 def test_land_then_load_preserves_rows_and_refuses_reuse(spark, scratch_dir, sf001):
     landing = posixpath.join(scratch_dir, "landing")
     manifest = [r.asDict() for r in ingest.land_run(spark, sf001, landing, "20260101T000000Z").collect()]

@@ -16,7 +16,6 @@ from tripweave.functions.temporal import (
     safe_date,
     truncate_micros,
     utc_date,
-    utc_date_of_nanos,
 )
 from tripweave.functions.text import (
     UNICODE_WHITESPACE,
@@ -47,5 +46,4 @@ __all__ = [
     "trim_whitespace",
     "truncate_micros",
     "utc_date",
-    "utc_date_of_nanos",
 ]

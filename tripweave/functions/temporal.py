@@ -70,11 +70,6 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(micros / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
-def utc_date_of_nanos(c: Column | str) -> Column:
-    """UTC calendar date of an epoch-nanosecond instant."""
-    return utc_date(epoch_nanos_to_timestamp(c))
-
-
 def truncate_micros(ts: Column | str, step_micros: int) -> Column:
     """Floor a timestamp to a multiple of ``step_micros`` since the epoch, zone-free."""
     micros = F.unix_micros(_col(ts))

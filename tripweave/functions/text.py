@@ -49,8 +49,3 @@ def blank_to_null(c: Column | str) -> Column:
 def is_blank(c: Column | str) -> Column:
     """True when the text is NULL or only white space."""
     return blank_to_null(c).isNull()
-
-
-def as_text(c: Column | str) -> Column:
-    """Render any scalar as text (ids become decimal digits)."""
-    return _col(c).cast("string")

@@ -28,6 +28,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripweave.session import fresh_workspace
+
 SUCCESS_MARKER = "_SUCCESS"
 VERSION_PREFIX = "v="
 PARTS_FILE = "parts.json"
@@ -105,6 +107,13 @@ def write_counted(df: DataFrame, path: str) -> int:
     return int(write_observed(df, path)["rows"])
 
 
+def stored_once(df: DataFrame, kind: str) -> DataFrame:
+    """``df`` written in the workspace and read back, for rows that a job needs more than once."""
+    path = fresh_workspace(df.sparkSession, kind)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @dataclass(frozen=True)
 class Part:
     """Rows of a version: a folder inside the table's folder and the bucket of keys it holds, if any."""

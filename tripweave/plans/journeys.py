@@ -1,19 +1,21 @@
 """How searches lead to bookings, and which destinations the same people look at.
 
-Searches that precede a booking are found with an equality join: time is cut into
+Searches of a booking's trip are found with an equality join: time is cut into
 slots as long as the wanted stretch, and a booking meets the searches of its own
-slot and the one before. The exact times are compared on those rows only.
+slot and the one before. The exact times are compared on those rows only. What only
+has to be counted, such as all searches of a month, is summed up over time instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripweave.functions import normalize_label
-from tripweave.functions.temporal import MICROS_PER_DAY
+from tripweave.functions.temporal import MICROS_PER_DAY, MICROS_PER_HOUR
+from tripweave.operators.tables import stored_once
 from tripweave.plans import staging
 from tripweave.sources.catalog import read_source
 
@@ -67,18 +69,87 @@ def recover_booking_links(booking_clean: DataFrame, searches: DataFrame) -> Data
     )
 
 
-def search_path_to_booking(booking_clean: DataFrame, search_clean: DataFrame) -> DataFrame:
-    """Searches, sessions and routes of a booking's user in the 30 days before the booking."""
+def path_changes(searches: DataFrame, days: int) -> DataFrame:
+    """How the number of searches, sessions and routes within the last ``days`` days changes, per user and moment.
+
+    ``user_id, at, turn, measure, change``: at ``at`` microseconds, before bookings of
+    the same moment (``turn`` 0) or after them (2). A search counts from its own time to
+    ``days`` days later. A session or route counts without a break while its searches
+    are at most that far apart, so of each stretch only the first and last one matter.
+    """
+    length = days * MICROS_PER_DAY
+    kinds = {"made": "long", "session_id": "string", "origin": "string", "destination": "string"}
+
+    def item(measure: str, *names: str) -> Column:
+        values = [(F.col(n) if n in names else F.lit(None)).cast(kind).alias(n) for n, kind in kinds.items()]
+        return F.struct(F.lit(measure).alias("measure"), *values)
+
+    items = F.array(item("searches", "made"), item("sessions", "session_id"), item("routes", "origin", "destination"))
+    stretches = (
+        searches.where(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
+        .withColumn("made", F.unix_micros("created_at"))
+        .select("user_id", "made", F.explode(items).alias("item"))
+        .where((F.col("item.measure") != "sessions") | F.col("item.session_id").isNotNull())
+        .groupBy("user_id", "item", F.floor(F.col("made") / F.lit(length)).alias("stretch"))
+        .agg(F.count(F.lit(1)).alias("n"), F.min("made").alias("first"), F.max("made").alias("last"))
+    )
+    of_item = Window.partitionBy("user_id", "item").orderBy("stretch")
+    joins = F.coalesce(F.col("first") - F.lag("last").over(of_item) > length, F.lit(True))
+    leaves = F.coalesce(F.lead("first").over(of_item) - F.col("last") > length, F.lit(True))
+    change = F.when(F.col("item.measure") == "searches", F.col("n")).otherwise(F.lit(1))
+    changes = F.array(
+        F.when(F.col("joins"), F.struct(F.col("first").alias("at"), F.lit(0).alias("turn"), change.alias("change"))),
+        F.when(F.col("leaves"), F.struct((F.col("last") + length).alias("at"), F.lit(2).alias("turn"), (-change).alias("change"))),
+    )
+    return (
+        stretches.withColumns({"joins": joins, "leaves": leaves})
+        .select("user_id", "item.measure", F.explode(changes).alias("c"))
+        .where(F.col("c").isNotNull())
+        .select("user_id", "c.at", "c.turn", "measure", "c.change")
+    )
+
+
+def search_path_to_booking(booking_clean: DataFrame, search_clean: DataFrame, days: int = PATH_DAYS) -> DataFrame:
+    """Searches, sessions and routes of a booking's user in the ``days`` days before the booking.
+
+    The counts at a booking are the sums of all changes before it. Whole hours of a
+    user are summed first; single changes are read only in the hours with a booking. The
+    work thus follows the number of searches and bookings, however many of both a user has.
+    """
     linked = booking_clean.where((F.col("request_id") != PLACEHOLDER_ID) & F.col("created_at").isNotNull())
     users = search_clean.where(F.col("user_id").isNotNull()).select("request_id", "user_id")
-    booked = linked.select("booking_id", "request_id", "created_at").join(users, "request_id").drop("request_id")
-    searches = search_clean.select(
-        "user_id", F.col("created_at").alias("searched_at"), "session_id", F.struct("origin", "destination").alias("route")
+    booked = linked.join(users, "request_id").select(
+        "user_id", F.unix_micros("created_at").alias("at"), F.lit(1).alias("turn"), "booking_id"
+    )
+    rows = path_changes(search_clean, days).unionByName(booked, allowMissingColumns=True)
+    rows = stored_once(rows.withColumn("hour", F.floor(F.col("at") / F.lit(MICROS_PER_HOUR))), "search-paths")
+
+    measures = ("searches", "sessions", "routes")
+    changed = {m: F.sum(F.when(F.col("measure") == m, F.col("change"))) for m in measures}
+    # The next search to leave the path is the earliest one on it.
+    leaving = F.min(F.when((F.col("measure") == "searches") & (F.col("turn") == 2), F.col("at")))
+    hours = rows.groupBy("user_id", "hour").agg(
+        *[total.alias(m) for m, total in changed.items()], leaving.alias("leaving"), F.max(F.col("turn") == 1).alias("booked")
     )
-    # Without a search the joined route is NULL; a found one is a value even if its airports are NULL.
-    return with_earlier_searches(booked, searches, ["user_id"], PATH_DAYS).groupBy("booking_id", "user_id").agg(
-        F.count("searched_at").alias("searches"), F.count_distinct("session_id").alias("sessions"),
-        F.count_distinct("route").alias("routes"), F.min("searched_at").alias("first_search_at"),
+    earlier = Window.partitionBy("user_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy("user_id").orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.select(
+        "user_id", "hour", "booked", *[F.coalesce(F.sum(m).over(earlier), F.lit(0)).alias(f"{m}_before") for m in measures],
+        F.min("leaving").over(later).alias("leaving_later"),
+    ).where("booked").drop("booked")
+
+    of_hour = Window.partitionBy("user_id", "hour")
+    until = of_hour.orderBy("at", "turn").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    after = of_hour.orderBy(F.desc("at"), F.desc("turn")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    first_left = F.coalesce(leaving.over(after), F.col("leaving_later"))
+    return (
+        rows.join(hours, ["user_id", "hour"])
+        .select("booking_id", "user_id", "turn", *[(F.col(f"{m}_before") + F.coalesce(c.over(until), F.lit(0))).alias(m) for m, c in changed.items()], first_left.alias("left"))
+        .where("turn = 1")
+        .select(
+            "booking_id", "user_id", *measures,
+            F.when(F.col("searches") > 0, F.timestamp_micros(F.col("left") - days * MICROS_PER_DAY)).alias("first_search_at"),
+        )
     )
 
 

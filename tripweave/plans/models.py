@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tripweave.functions import utc_date
 from tripweave.operators.enrich import guarded_broadcast
+from tripweave.operators.tables import stored_once
 from tripweave.plans import mart
 from tripweave.plans.analytics import with_booked_flag
 from tripweave.session import fresh_workspace
@@ -167,7 +168,7 @@ def booking_demand_forecast(booking_enriched: DataFrame, provider_clean: DataFra
         .groupBy(F.col("provider_id").alias("_pid"))
         .agg(F.min("provider_name").alias("provider_name"))
     )
-    counts = booking_counts(booking_enriched).cache()
+    counts = stored_once(booking_counts(booking_enriched), "booking-counts")
     last_day = counts.agg(F.max("day")).first()[0]
     if last_day is None:
         return booking_enriched.sparkSession.createDataFrame([], FORECAST_DDL)

@@ -36,7 +36,7 @@ from tripweave.plans.checks import STAGING_CHECKS, QualityGateError, quality_gat
 from tripweave.plans.steps import RUN_ALL_STEP, STEP_ORDER
 from tripweave.session import fresh_workspace, run_concurrently
 from tripweave.sources.catalog import REQUIRED_SOURCES
-from tripweave.sources.ingest import LandingError, land_run, load_raw, new_run_id, profile, scan_sources, verify_copies
+from tripweave.sources.ingest import LandingError, land_run, load_raw, new_run_id, profile_sources, scan_sources, verify_copies
 
 STAGING = "staging"
 MART = "mart"
@@ -233,7 +233,7 @@ def _run_steps(
         return {"run_id": run_id, "tables": [r.asDict() for r in rows], "versions": dict(pins)}
 
     def do_profile():
-        rows = profile(scan_sources(spark, source_dir))
+        rows = profile_sources(spark, source_dir)
         write_report(spark, report_dir, "profile_summary", {"sources": [r.asDict() for r in rows.collect()]})
         return None, None
 
@@ -310,7 +310,7 @@ def transform_replace_query(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def profile_sources_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Profile the four source datasets and write the profile report."""
-    rows = profile(scan_sources(spark, source_dir))
+    rows = profile_sources(spark, source_dir)
     write_report(spark, fresh_workspace(spark, "profile"), "profile_summary", {"sources": [r.asDict() for r in rows.collect()]})
     return rows
 

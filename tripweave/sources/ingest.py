@@ -60,24 +60,31 @@ def scan_sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return frames
 
 
-def _row_counts(frames: dict[str, DataFrame]) -> DataFrame:
-    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("dataset"), "row_count") for name, df in frames.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def stored_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """One row with the number of rows stored in Parquet under ``path``, added up from the files' footers.
 
+    Only Spark's newer Parquet reader answers counts from footers. It is chosen by
+    settings, so a session of its own asks for it and the caller's stays as it is.
+    """
+    counting = spark.newSession()
+    older = counting.conf.get("spark.sql.sources.useV1SourceList").split(",")
+    counting.conf.set("spark.sql.sources.useV1SourceList", ",".join(s for s in older if s.strip() != "parquet"))
+    counting.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+    return counting.read.schema(schema).parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
 
-def _sources_frame(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(
-        [(s.file_name, s.dataset, s.domain) for s in REQUIRED_SOURCES], "file_name string, dataset string, domain string"
-    )
+
+def _row_counts(spark: SparkSession, source_dir: str, frames: dict[str, DataFrame]) -> dict[str, int]:
+    def count(s: SourceDataset) -> int:
+        return stored_rows(spark, source_path(source_dir, s.file_name), frames[s.dataset].schema).first()[0]
+
+    return run_concurrently({s.dataset: (lambda s=s: count(s)) for s in REQUIRED_SOURCES})
 
 
 def source_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     """``file_name, dataset, row_count`` for the four required files."""
-    counts = _row_counts(scan_sources(spark, source_dir))
-    return _sources_frame(spark).join(counts, "dataset").select("file_name", "dataset", "row_count")
+    counts = _row_counts(spark, source_dir, scan_sources(spark, source_dir))
+    rows = [(s.file_name, s.dataset, counts[s.dataset]) for s in REQUIRED_SOURCES]
+    return spark.createDataFrame(rows, "file_name string, dataset string, row_count long")
 
 
 def classify_files(file_names: DataFrame) -> DataFrame:
@@ -113,28 +120,18 @@ def leaf_columns(schema: StructType) -> list[str]:
     return out
 
 
-def profile(frames: dict[str, DataFrame], sources: list[SourceDataset] | None = None) -> DataFrame:
-    """Per dataset: file, dataset, domain, rows, leaf column count and names, sorted by file name."""
-    sources = sources or list(REQUIRED_SOURCES)
-    spark = next(iter(frames.values())).sparkSession
-    layout = spark.createDataFrame(
-        [
-            (s.file_name, s.dataset, s.domain, len(leaf_columns(frames[s.dataset].schema)), leaf_columns(frames[s.dataset].schema))
-            for s in sources
-        ],
-        "file_name string, dataset string, domain string, column_count long, columns array<string>",
-    )
-    counts = _row_counts({s.dataset: frames[s.dataset] for s in sources})
-    return (
-        layout.join(counts, "dataset")
-        .select("file_name", "dataset", "domain", "row_count", "column_count", "columns")
-        .orderBy("file_name")
-    )
-
-
 def profile_sources(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Profile of the four required source datasets."""
-    return profile(scan_sources(spark, source_dir))
+    """Per required dataset: file, dataset, domain, rows, leaf column count and names, sorted by file name."""
+    frames = scan_sources(spark, source_dir)
+    counts = _row_counts(spark, source_dir, frames)
+    leaves = {name: leaf_columns(df.schema) for name, df in frames.items()}
+    rows = [
+        (s.file_name, s.dataset, s.domain, counts[s.dataset], len(leaves[s.dataset]), leaves[s.dataset])
+        for s in sorted(REQUIRED_SOURCES, key=lambda s: s.file_name)
+    ]
+    return spark.createDataFrame(
+        rows, "file_name string, dataset string, domain string, row_count long, column_count long, columns array<string>"
+    )
 
 
 def row_values(fields: Iterable[StructField], parent: str = "") -> list[Column]:
