@@ -109,6 +109,55 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mixture(rows.limit(0)).count() == 0
 
 
+def plain_targets(sizes, weights, max_copies):
+    """Share words by weight; give sources that get too much their cap, and share the rest anew."""
+    weight = {s: weights[i % len(weights)] for i, s in enumerate(sorted(sizes, key=lambda s: (s is None, s or "")))}
+    targets, open_sources, left = {}, set(sizes), sum(sizes.values())
+    while open_sources:
+        level = left / sum(weight[s] for s in open_sources)
+        full = {s for s in open_sources if level * weight[s] > max_copies * sizes[s]}
+        if not full:
+            return targets | {s: level * weight[s] for s in open_sources}
+        targets |= {s: max_copies * sizes[s] for s in full}
+        left -= sum(max_copies * sizes[s] for s in full)
+        open_sources -= full
+    return targets
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_targets_equal_sharing_step_by_step(spark, seed):
+    rng = random.Random(seed)
+    sizes = {name: rng.choice([0, 10, 500, 20_000, 300_000]) + rng.randrange(9) for name in rng.sample("abcdefgh", 6)} | {None: 70}
+    rows = spark.createDataFrame([(s, n, 1) for s, n in sizes.items()], "source string, source_size long, n long")
+    got = {r["source"]: r["target"] for r in mixing.source_targets(rows).collect()}
+    assert got == pytest.approx(plain_targets(sizes, mixing.WEIGHTS, mixing.MAX_COPIES))
+
+
+@pytest.mark.parametrize("shards_wanted", [2, 3, 7])
+def test_differencing_equals_combining_lists(shards_wanted):
+    rng = random.Random(shards_wanted)
+    sizes = [rng.randrange(1, 10**9) for _ in range(60)]
+    parts = [[0] * (shards_wanted - 1) + [size] for size in sizes]
+    while len(parts) > 1:
+        parts.sort(key=lambda p: max(p) - min(p))
+        a, b = parts.pop(), parts.pop()
+        parts.append([x + y for x, y in zip(sorted(a), sorted(b, reverse=True))])
+    got = [0] * shards_wanted
+    for size, shard in zip(sizes, shards.difference(sizes, shards_wanted)):
+        got[shard] += size
+    assert sorted(got) == sorted(parts[0])
+
+
+def test_slots_of_rows_that_share_an_id_are_counted_in_many_pieces(spark, monkeypatch):
+    monkeypatch.setattr(shards, "NUMBERED_ROWS", 20)
+    rows = documents(spark, sentences(300)).withColumn("doc_id", F.lit(None).cast("long"))
+    got = shards.balanced_shards(rows, shards=2, bundles=16).collect()
+    for shard in (0, 1):
+        slots = sorted(r["slot"] for r in got if r["shard"] == shard)
+        assert slots == list(range(len(slots)))
+    assert len(got) == 300
+
+
 def test_shards_are_balanced_and_keep_equal_texts_together(spark):
     texts = sentences(400) + ["the same text"] * 30 + [None, ""]
     rows = documents(spark, texts)
@@ -257,6 +306,17 @@ def test_context_spans_earlier_numbers_and_single_words(spark):
     assert got[22] == "our fax\n[PHONE]\n[PHONE]\n[PHONE]"
 
 
+def test_log_odds_equal_a_sum_over_all_pairs():
+    rng = np.random.default_rng(4)
+    weights, vectors = rng.normal(size=9), rng.normal(size=(9, toxicity.FACTORS))
+    machine = toxicity.FactorizationMachine({}, 0.3, weights, vectors)
+    rows = [[], [4], [0, 8], [1, 2, 3, 5, 7], list(range(9))]
+    expected = [
+        0.3 + sum(weights[i] for i in row) + sum(vectors[i] @ vectors[j] for i in row for j in row if i < j) for row in rows
+    ]
+    assert machine.margins(rows) == pytest.approx(expected)
+
+
 def test_toxicity_learns_pairs_that_single_terms_do_not_tell(spark):
     # Invented words: only the insult together with the group is toxic.
     rng = random.Random(5)

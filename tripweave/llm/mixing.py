@@ -117,7 +117,9 @@ def mixture(
     own. Columns in ``carried`` follow the others, to tell such rows apart; the
     rest are ignored.
     """
-    sized = materialized(documents.select("doc_id", *carried, "source", word_count(F.col("text")).alias("size")), "mixture")
+    # Rows that share an id, or have none, are spread by their texts.
+    mark = F.xxhash64("doc_id", "text").alias("mark")
+    sized = materialized(documents.select("doc_id", *carried, "source", word_count(F.col("text")).alias("size"), mark), "mixture")
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n"))
     targets = materialized(source_targets(sources, weights, max_copies), "mixture")
     groups = F.ceil(F.col("n") / group_rows)
@@ -126,7 +128,7 @@ def mixture(
     side = guarded_broadcast(targets.withColumnRenamed("source", "named"))
     level = (
         sized.join(side, F.col("source").eqNullSafe(F.col("named")))
-        .withColumns({"rate": rate, "mark": F.xxhash64("doc_id"), "groups": groups})
+        .withColumns({"rate": rate, "groups": groups})
         .select(
             "doc_id", *carried, "source", "size", "source_size", "target", "mark", "groups",
             whole.cast("long").alias("whole"), F.greatest(F.col("rate") - whole, F.lit(0.0)).alias("part"),

@@ -100,7 +100,8 @@ def balanced_shards(documents: DataFrame, shards: int = SHARDS, bundles: int = B
 def numbered(rows: DataFrame, n: int, shards: int) -> DataFrame:
     """``rows`` with a gapless ``slot`` per shard, counted in pieces of about ``NUMBERED_ROWS`` rows."""
     pieces = n // (shards * NUMBERED_ROWS) + 1
-    rows = materialized(rows.withColumn("piece", F.pmod(F.xxhash64("doc_id"), F.lit(pieces))), "shards")
+    # Rows that share an id, or have none, are spread by their texts.
+    rows = materialized(rows.withColumn("piece", F.pmod(F.xxhash64("doc_id", "text_crc32", "size"), F.lit(pieces))), "shards")
     before = Window.partitionBy("shard").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
     starts = rows.groupBy("shard", "piece").agg(F.count(F.lit(1)).alias("n")).select(
         "shard", "piece", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start")
