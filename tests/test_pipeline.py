@@ -212,7 +212,7 @@ def uninterrupted(spark, sf001, tmp_path_factory):
 def test_a_resumed_run_ends_like_an_uninterrupted_one(spark, scratch_dir, sf001, monkeypatch, uninterrupted, stopped_after):
     parted = posixpath.join(scratch_dir, "parted")
     # The step after the last good one fails in the first call.
-    name = ["profile", "land_run", "load_raw", "transform", "quality_gate"][stopped_after]
+    name = ["profile_sources", "land_run", "load_raw", "transform", "quality_gate"][stopped_after]
     with monkeypatch.context() as broken:
         broken.setattr(pipeline, name, lambda *_: 1 / 0)
         first = pipeline.run_all(spark, sf001, parted).collect()
