@@ -52,6 +52,11 @@ def test_hot_key_plan_limits_before_shuffle(spark, sf001):
     assert "WindowGroupLimit" in plan
 
 
+def test_hot_keys_are_taken_without_sorting_all_keys(spark, sf001):
+    plan = reports.hot_key_report_query(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("TakeOrderedAndProject") == len(reports.HOT_KEY_COLUMNS)
+
+
 def test_feed_lateness_quantiles(spark, sf001):
     from tripweave.plans.reports import feed_lateness_report_query
 
