@@ -3,6 +3,7 @@ from collections import defaultdict, deque
 import pytest
 
 from tests.oracle import duckdb_rows
+from tripweave.operators import graph
 from tripweave.operators.graph import connected_components, pagerank, shortest_hops
 from tripweave.plans import network
 from tripweave.plans.mart_sql import CLEAN_TABLES_CTE
@@ -133,3 +134,21 @@ def test_components_link_through_chains(spark):
     )
     got = {r["node"]: r["component"] for r in connected_components(memberships).collect()}
     assert got == {"u1": "u1", "u2": "u1", "u3": "u1", "u9": "u9", "u5": "u5"}
+
+
+def test_components_of_sorted_chains_take_few_rounds(spark, monkeypatch):
+    """Chains whose links join neighbours in order, two of them joined by a group."""
+    written = []
+    cut = graph._cut
+    monkeypatch.setattr(graph, "_cut", lambda df, *observe: written.append(df.columns) or cut(df, *observe))
+    rows = [(f"{chain:02d}-{i + k:03d}", f"{chain}/{i}") for chain in range(4) for i in range(49) for k in (0, 1)]
+    rows += [("00-020", "shared"), ("02-030", "shared")]
+    got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(rows, "node string, grp string")).collect()}
+    assert got == union_find(rows, {node for node, _ in rows})
+    assert len(written) < 30
+
+
+def test_clean_searches_are_shuffled_once_for_identity_clusters(spark, sf001):
+    """The clusters come from stored tables, not from a second pass over the raw searches."""
+    plan = network.user_identity_clusters_query(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "passenger_types" not in plan and "request_id" not in plan

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import itertools
 import posixpath
+import random
 import uuid
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -121,38 +122,40 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     """``node, component``: nodes linked through shared groups, labelled by their smallest node.
 
     ``memberships`` holds ``node, grp`` pairs; ``grp`` may be NULL for a node
-    that belongs to no group (it becomes its own component). Each round gives
-    every group the least label among its nodes, every node the least label
-    among its groups, then every node its label's label (pointer jumping),
-    until no label changes.
+    that belongs to no group (it becomes its own component). Nodes are numbered
+    and every group becomes links to one of its nodes. Each round moves every
+    node to the least of its neighbours and itself, and keeps only the links
+    between different nodes that are left. The links thus shrink from round to
+    round, and all rounds together move about as much data as the first few.
     """
-    pairs = memberships.where(F.col("grp").isNotNull()).select("node", "grp").distinct()
-    # Only groups with two or more nodes link anything; nodes outside them
-    # stay their own component and skip the rounds entirely.
-    linking = pairs.groupBy("grp").agg(F.count(F.lit(1)).alias("_size")).where(F.col("_size") > 1).select("grp")
-    pairs = _cut(pairs.join(linking, "grp", "left_semi"))
-    everyone = memberships.select("node").distinct()
-    linked = pairs.select("node").distinct()
-    labels = _cut(linked.withColumn("label", F.col("node")))
+    pairs = _cut(memberships.select("node", "grp").distinct())
+    nodes = _cut(pairs.select("node").distinct().withColumn("id", F.monotonically_increasing_id()))
+    members = pairs.where(F.col("grp").isNotNull()).join(nodes, "node").select("grp", "id")
+    first = members.groupBy("grp").agg(F.min("id").alias("first"))
+    links = members.join(first, "grp").where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
+    moves = []
+    order = random.Random(0)
     while True:
-        group_label = pairs.join(labels, "node").groupBy("grp").agg(F.min("label").alias("_glabel"))
-        offered = pairs.join(group_label, "grp").groupBy("node").agg(F.min("_glabel").alias("_offer"))
-        stepped = labels.join(offered, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_offer"), F.col("label"))).alias("label")
-        )
-        # Pointer jumping: a node's label is a node of the same component, so
-        # taking that node's label too halves the remaining distance.
-        parents = stepped.select(F.col("node").alias("_parent"), F.col("label").alias("_parent_label"))
-        jumped = stepped.join(parents, F.col("label") == F.col("_parent"), "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_parent_label"), F.col("label"))).alias("label")
-        )
-        labels, changed = _cut(
-            jumped.join(labels.select("node", F.col("label").alias("_before")), "node"),
-            F.count_if(F.col("label") < F.col("_before")),
-        )
-        labels = labels.drop("_before")
-        if changed == 0:
+        links, left = _cut(links, F.count(F.lit(1)))
+        if left == 0:
             break
-    return everyone.join(labels, "node", "left").select(
-        "node", F.coalesce(F.col("label"), F.col("node")).alias("component")
-    )
+        # Another order of the ids in every round, so that no long chain is sorted by it and loses one node a round.
+        mask = F.lit(order.getrandbits(63))
+        ends = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = ends.groupBy("a").agg(F.min(F.col("b").bitwiseXOR(mask)).alias("least"))
+        move = _cut(least.select(F.col("a").alias("id"), F.least("least", F.col("a").bitwiseXOR(mask)).bitwiseXOR(mask).alias("root")))
+        moves.append(move)
+        moved = links.join(move.select(F.col("id").alias("a"), F.col("root").alias("x")), "a").join(
+            move.select(F.col("id").alias("b"), F.col("root").alias("y")), "b"
+        )
+        links = moved.where("x <> y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+    rooted = nodes.withColumn("root", F.col("id"))
+    if moves:
+        roots = moves.pop()
+        for move in reversed(moves):
+            later = roots.select(F.col("id").alias("root"), F.col("root").alias("_later"))
+            roots = move.join(later, "root", "left").select("id", F.coalesce("_later", "root").alias("root"))
+        rooted = _cut(nodes.join(roots, "id", "left").select("node", F.coalesce("root", "id").alias("root")))
+    # Stored, so that the join shuffles it anew and a root with very many nodes can be split.
+    smallest = _cut(rooted.groupBy("root").agg(F.min("node").alias("component")))
+    return _cut(rooted.join(smallest, "root").select("node", "component"))
