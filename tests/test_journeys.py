@@ -62,3 +62,17 @@ def test_counts_of_a_path_equal_looking_at_every_search(spark):
         first = (min(s[2] for s in path) - datetime(1970, 1, 1, tzinfo=timezone.utc)) // tick if path else None
         expected[booking] = (user_of[request], len(path), len({s[3] for s in path} - {None}), len({s[4:] for s in path}), first)
     assert {r[0]: tuple(r)[1:] for r in got} == expected and len(got) == len(expected)
+
+
+def test_only_searches_of_users_with_bookings_are_followed(spark, monkeypatch):
+    followed = []
+    changes = journeys.path_changes
+    monkeypatch.setattr(journeys, "path_changes", lambda searches, days: followed.extend(searches.collect()) or changes(searches, days))
+    at = datetime(2026, 3, 1, tzinfo=timezone.utc)
+    searches = [(f"r{i}", f"u{i % 5}", at, "s", "A", "B") for i in range(20)]
+    got = journeys.search_path_to_booking(
+        spark.createDataFrame([("b", "r3", at)], "booking_id string, request_id string, created_at timestamp"),
+        spark.createDataFrame(searches, "request_id string, user_id string, created_at timestamp, session_id string, origin string, destination string"),
+    ).collect()
+    assert {r["user_id"] for r in followed} == {"u3"}
+    assert [(r["booking_id"], r["searches"]) for r in got] == [("b", 4)]

@@ -115,13 +115,17 @@ def search_path_to_booking(booking_clean: DataFrame, search_clean: DataFrame, da
     The counts at a booking are the sums of all changes before it. Whole hours of a
     user are summed first; single changes are read only in the hours with a booking. The
     work thus follows the number of searches and bookings, however many of both a user has.
+    Only searches of users with a booking can be on a path, so the others are left out first.
     """
     linked = booking_clean.where((F.col("request_id") != PLACEHOLDER_ID) & F.col("created_at").isNotNull())
-    users = search_clean.where(F.col("user_id").isNotNull()).select("request_id", "user_id")
-    booked = linked.join(users, "request_id").select(
+    known = search_clean.where(F.col("user_id").isNotNull())
+    known = stored_once(known.select("request_id", "user_id", "session_id", "created_at", "origin", "destination"), "known-searches")
+    booked = linked.join(known.select("request_id", "user_id"), "request_id").select(
         "user_id", F.unix_micros("created_at").alias("at"), F.lit(1).alias("turn"), "booking_id"
     )
-    rows = path_changes(search_clean, days).unionByName(booked, allowMissingColumns=True)
+    booked = stored_once(booked, "booked-searches")
+    searches = known.join(booked.select("user_id").distinct(), "user_id", "left_semi")
+    rows = path_changes(searches, days).unionByName(booked, allowMissingColumns=True)
     rows = stored_once(rows.withColumn("hour", F.floor(F.col("at") / F.lit(MICROS_PER_HOUR))), "search-paths")
 
     measures = ("searches", "sessions", "routes")
