@@ -4,6 +4,7 @@ import os
 import posixpath
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -130,3 +131,21 @@ def test_mart_stream_ends_at_batch_mart(spark, feed_dir, sf001, scratch_dir):
         scratch_dir,
     )
     assert_matches_sql(sink.current(spark, mart.MART_DDL), mart_sql.BOOKING_ENRICHED_SQL, sf001)
+
+
+@pytest.mark.parametrize("max_parts", [32, 2])
+def test_mart_stream_on_odd_rows_stores_each_version_a_few_times_at_most(spark, odd_feed_dir, odd, scratch_dir, monkeypatch, max_parts):
+    monkeypatch.setattr(mart_stream, "MAX_PARTS", max_parts)
+    feeds = [feed_stream(spark, odd_feed_dir, name) for name in ("booking", "search")]
+    sink = mart_stream.start_mart_stream(
+        spark,
+        *feeds,
+        staging.provider_clean(spark.read.parquet(f"{odd_feed_dir}/provider.parquet")),
+        staging.airport_reference_clean(spark.read.parquet(f"{odd_feed_dir}/airport_reference.parquet")),
+        scratch_dir,
+    )
+    assert_matches_sql(sink.current(spark, mart.MART_DDL), mart_sql.BOOKING_ENRICHED_SQL, odd)
+    fed = sum(spark.read.parquet(f"{odd_feed_dir}/{name}.parquet").count() for name in ("booking", "flight_search"))
+    files = [posixpath.join(folder, f) for folder, _, names in os.walk(f"{scratch_dir}/state") for f in names if f.endswith(".parquet")]
+    stored = sum(pq.ParquetFile(f).metadata.num_rows for f in files)
+    assert stored == fed if max_parts == 32 else fed < stored <= 2 * fed

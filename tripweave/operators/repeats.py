@@ -62,14 +62,18 @@ def repeated_hashes(df: DataFrame, hashed: Column) -> DataFrame:
     return packed.groupBy("range").applyInArrow(_repeated, "hash long")
 
 
+def hash_of_key(key: str | Column, rows: int) -> Column:
+    """The hash by which ``repeated_hashes`` tells the keys of about ``rows`` rows apart, but for 0.6 % of them."""
+    return F.pmod(F.xxhash64(key), F.lit(max(1, rows // RANGE_KEYS) << LOW_BITS))
+
+
 def repeated_key_count(df: DataFrame, key: str, rows: int, broadcast_hashes: int = BROADCAST_HASHES) -> int:
     """Number of values of ``key`` (NULL is one) that more than one row holds, counted exactly.
 
     ``rows`` is about the number of rows; it sets how finely hashes are split and
     doesn't affect the count. ``df`` is read twice, so it should be a stored table.
     """
-    ranges = max(1, rows // RANGE_KEYS)
-    hashed = F.pmod(F.xxhash64(key), F.lit(ranges << LOW_BITS))
+    hashed = hash_of_key(key, rows)
     marked = repeated_hashes(df, hashed).persist()
     try:
         found = marked.count()
