@@ -1,8 +1,8 @@
 """The whole flow as one Spark application: profile, land, load, transform, gate.
 
 ``transform`` rebuilds the six staging tables and the mart from the raw
-tables. Each fact feed is typed and ranked once; the typed and ranked frames are
-persisted and both halves of its clean/reject split are written from them. The mart is then built
+tables. Each fact feed is ranked once; the ranked rows are persisted and both
+halves of its clean/reject split are written from them. The mart is then built
 from the *stored* clean tables, which cuts the lineage back to the raw scans.
 The row checks of the clean tables are counted while these are written, so the
 gate only has to look for repeated keys.
@@ -88,10 +88,8 @@ def transform(
     metrics = {} if metrics is None else metrics
 
     def split(spec) -> list[tuple[str, str, int]]:
-        # Type once: the ranking aggregate and the join back both read the
-        # persisted rows, and both halves of the split read the flagged rows.
-        annotated = staging.annotated_with_ids(raw[spec.name], spec).persist(StorageLevel.MEMORY_AND_DISK_DESER)
-        flagged = staging.flag_annotated(annotated, spec).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        # Both halves of the split read the flagged rows.
+        flagged = staging.flagged_table(raw[spec.name], spec).persist(StorageLevel.MEMORY_AND_DISK_DESER)
         try:
             row_checks = [row_metric(c) for c in STAGING_CHECKS if isinstance(c, RowCheck) and c.table == f"{spec.name}_clean"]
             observed = store.replace_observed(STAGING, f"{spec.name}_clean", staging.split_clean(flagged, spec), *row_checks)
@@ -100,7 +98,6 @@ def transform(
             reject_rows = store.replace(STAGING, f"{spec.name}_reject", staging.split_reject(flagged, spec, stamp))
         finally:
             flagged.unpersist()
-            annotated.unpersist()
         return [(STAGING, f"{spec.name}_clean", clean_rows), (STAGING, f"{spec.name}_reject", reject_rows)]
 
     # The four staging builds are independent Spark jobs and run side by side.
