@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.oracle import assert_matches_sql
 from tripweave.operators.key_sets import KeySet, flag_repeated
 from tripweave.operators.tables import TableStore
-from tripweave.plans import mart_sql, pipeline, staging, staging_sql
+from tripweave.plans import mart, mart_sql, pipeline, staging, staging_sql
 from tripweave.sources.ingest import scan_sources
 
 
@@ -45,3 +45,12 @@ def test_transform_of_many_rows_shuffles_few_and_keeps_its_results(spark, tables
     assert kept == sources["booking"].count() + sources["search"].count()
     if tables == "sf001":
         assert sum(df.count() for df in ranked) < kept / 2
+
+
+def test_mart_of_many_searches_is_joined_to_few_of_them(spark, sf001, scratch_dir, monkeypatch):
+    monkeypatch.setattr(staging, "MANY_ROWS", 1)
+    joined = []
+    monkeypatch.setattr(mart, "booking_enriched_from", lambda clean, build=mart.booking_enriched_from: joined.append(clean) or build(clean))
+    store = TableStore(spark, scratch_dir)
+    pipeline.transform(spark, scan_sources(spark, sf001), store)
+    assert joined[0]["search_clean"].count() < store.read("staging", "search_clean").count() / 2

@@ -28,6 +28,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripweave.operators.key_sets import KeySet
 from tripweave.operators.quality import RowCheck, row_metric
 from tripweave.operators.tables import TableStore, path_exists, upsert
 from tripweave.plans import mart, staging
@@ -121,6 +122,11 @@ def transform(
         report.append((layer, table, store.replace(layer, table, df)))
 
     clean = {t: store.read(STAGING, t) for t in ("booking_clean", "search_clean", "provider_clean", "airport_reference_clean")}
+    rows = {table: count for _, table, count in report}
+    if rows["search_clean"] >= staging.MANY_ROWS:
+        # Few searches lead to a booking; only those are shuffled to the bookings.
+        booked = KeySet.of(clean["booking_clean"].select("request_id"), rows["booking_clean"])
+        clean["search_clean"] = booked.likely(clean["search_clean"], "request_id")
     fresh_mart = mart.booking_enriched_from(clean)
     if mode == UPSERT:
         merged = upsert(store, MART, MART_TABLE, fresh_mart, mart.MART_KEY, mart_schema(spark))
